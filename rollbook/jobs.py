@@ -235,3 +235,123 @@ def calendar_anomalies(spark: SparkSession, source: str) -> DataFrame:
 def current_academic_year(run_date: dt.date = RUN_DATE) -> int:
     """Academic-year label of a run date."""
     return academic_year_of(run_date)
+
+
+# ------------------------------------------------------- history table
+
+def _history_source(spark: SparkSession, source: str) -> DataFrame:
+    from rollbook.sources.tables import scan_attendance_history
+    return scan_attendance_history(spark, table_path(source, "attendance_history"))
+
+
+def _seeded_table(spark: SparkSession, source: str, label: str) -> str:
+    """A new history table in the work area holding the stored rows with NULL metrics."""
+    from rollbook.plans import history as hist
+    from rollbook.session import work_area
+    path = work_area(spark, label) + "/history"
+    hist.create_history_table(spark, path, seed=_history_source(spark, source))
+    return path
+
+
+def daily_attendance_run(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Run the daily load into a history table seeded from the stored rows; the run date's rows after it."""
+    from rollbook.plans import history as hist
+    from rollbook.plans.run import daily_attendance_run as run
+    table = _seeded_table(spark, source, "daily-run")
+    run(spark, _inputs(spark, source), table, run_date, as_of=run_date)
+    return hist.read_history(spark, table).where(F.col("school_date") == F.lit(run_date))
+
+
+def reload_attendance_day(spark: SparkSession, source: str,
+                          run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Run the daily load twice for the same date; the whole table afterwards."""
+    from rollbook.plans import history as hist
+    from rollbook.plans.run import daily_attendance_run as run
+    table = _seeded_table(spark, source, "reload")
+    inputs = _inputs(spark, source)
+    run(spark, inputs, table, run_date, as_of=run_date)
+    run(spark, inputs, table, run_date, as_of=run_date)
+    return hist.read_history(spark, table)
+
+
+def publish_view(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """After the daily load, the rows of the latest-day view."""
+    from rollbook.plans import history as hist
+    from rollbook.plans.run import daily_attendance_run as run
+    table = _seeded_table(spark, source, "view")
+    view = "daily_attendance_latest_" + table.rsplit("-", 1)[-1].split("/")[0]
+    run(spark, _inputs(spark, source), table, run_date, as_of=run_date, view_name=view)
+    return spark.table(view)
+
+
+def replace_day(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE,
+                also: tuple[dt.date, ...] = (dt.date(2024, 11, 15),)) -> DataFrame:
+    """Replace the run date and other listed dates with the run date's snapshot; the whole table."""
+    from rollbook.plans import history as hist
+    table = _seeded_table(spark, source, "replace")
+    inputs = _inputs(spark, source).with_history(hist.read_history_base(spark, table))
+    rows = _daily_attendance(inputs, run_date, as_of=run_date)
+    hist.replace_days(spark, rows, table, [run_date, *also])
+    return hist.read_history(spark, table)
+
+
+def append_rows(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Append the run date's snapshot to the stored rows without deduplication; the whole table."""
+    from rollbook.plans import history as hist
+    table = _seeded_table(spark, source, "append")
+    inputs = _inputs(spark, source).with_history(hist.read_history_base(spark, table))
+    rows = _daily_attendance(inputs, run_date, as_of=run_date)
+    hist.append_rows(hist.stage_rows(spark, rows), table)
+    return hist.read_history(spark, table)
+
+
+def delete_day(spark: SparkSession, source: str, day: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
+    """Remove one school date from a table of the stored rows; the twelve base columns afterwards."""
+    from rollbook.plans import history as hist
+    table = _seeded_table(spark, source, "delete")
+    hist.delete_days(spark, table, [day])
+    return hist.read_history_base(spark, table)
+
+
+def latest_attendance(spark: SparkSession, source: str) -> DataFrame:
+    """Stored rows of each visible site's latest school date."""
+    from rollbook.plans import history as hist
+    return hist.latest_rows(_history_source(spark, source))
+
+
+def exclude_sites(spark: SparkSession, source: str) -> DataFrame:
+    """Stored rows without the hidden site (and without rows of unknown site)."""
+    from rollbook.operators.latest import exclude_sites as exclude
+    return exclude(_history_source(spark, source))
+
+
+def last_day_per_site(spark: SparkSession, source: str) -> DataFrame:
+    """Latest stored school date of each site."""
+    from rollbook.operators.latest import last_day_per_site as last_day
+    return last_day(_history_source(spark, source))
+
+
+def scan_school_calendar(spark: SparkSession, source: str) -> DataFrame:
+    """The calendar read with its declared schema."""
+    from rollbook.sources.tables import scan_school_calendar as scan
+    return scan(spark, table_path(source, "school_calendar"))
+
+
+def scan_enrolment_roster(spark: SparkSession, source: str) -> DataFrame:
+    """The roster read with its declared schema."""
+    from rollbook.sources.tables import scan_enrolment_roster as scan
+    return scan(spark, table_path(source, "enrolment_roster"))
+
+
+def scan_period_attendance_for_run(spark: SparkSession, source: str,
+                                   run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Period rows of the dates one daily run needs: its academic year up to the run date."""
+    from rollbook.functions.dates import academic_year_start
+    return scan_period_attendance(spark, table_path(source, "period_attendance"),
+                                  start=academic_year_start(academic_year_of(run_date)),
+                                  end=run_date)
+
+
+def scan_attendance_history(spark: SparkSession, source: str) -> DataFrame:
+    """The twelve base columns of stored history (empty if none is stored)."""
+    return _history_source(spark, source)
