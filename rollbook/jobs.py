@@ -355,3 +355,33 @@ def scan_period_attendance_for_run(spark: SparkSession, source: str,
 def scan_attendance_history(spark: SparkSession, source: str) -> DataFrame:
     """The twelve base columns of stored history (empty if none is stored)."""
     return _history_source(spark, source)
+
+
+# --------------------------------------------------------------- backfill
+
+BACKFILL_START = dt.date(2024, 11, 18)
+BACKFILL_END = dt.date(2024, 12, 20)
+SPAN_START = dt.date(2024, 4, 1)
+SPAN_END = dt.date(2024, 12, 20)
+
+
+def attendance_backfill(spark: SparkSession, source: str, start: dt.date = BACKFILL_START,
+                        end: dt.date = BACKFILL_END) -> DataFrame:
+    """Backfill a range of run dates into a table seeded from the stored rows; the range's rows after it."""
+    from rollbook.plans import history as hist
+    from rollbook.plans.backfill import backfill
+    table = _seeded_table(spark, source, "backfill")
+    backfill(spark, _inputs(spark, source), table, start, end, view_name=None)
+    return hist.read_history(spark, table).where(
+        (F.col("school_date") >= F.lit(start)) & (F.col("school_date") <= F.lit(end)))
+
+
+def rebuild_history(spark: SparkSession, source: str, start: dt.date = SPAN_START,
+                    end: dt.date = SPAN_END) -> DataFrame:
+    """Rebuild the history table from nothing by loading every run date of the span in order."""
+    from rollbook.plans import history as hist
+    from rollbook.plans.backfill import backfill
+    from rollbook.session import work_area
+    table = work_area(spark, "rebuild") + "/history"
+    backfill(spark, _inputs(spark, source), table, start, end, view_name=None)
+    return hist.read_history(spark, table)
