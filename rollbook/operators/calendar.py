@@ -143,3 +143,46 @@ def calendar_anomalies(calendar: DataFrame) -> DataFrame:
     joined = spine.join(counts, ["site_id", "calendar_date"], "left")
     n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
     return joined.select("site_id", "calendar_date", n.alias("n_rows")).where(n != 1)
+
+
+class RunCalendar:
+    """Calendar-derived tables of a run, broadcast behind one size check.
+
+    Sessions, open sites and trailing cutoffs are all derived from the
+    calendar rows up to the last run date, so none has more rows than those.
+    That row count is checked once (a bounded count); when it is within
+    ``max_rows`` every derived table is marked for broadcast, otherwise they
+    are left to shuffled joins.
+    """
+
+    def __init__(self, calendar: DataFrame, dates: RunDates, run_date: dt.date | None = None,
+                 max_rows: int = 2_000_000):
+        self.calendar = calendar
+        self.dates = dates
+        self.run_date = run_date
+        upto = calendar.where(F.col("calendar_date") <= F.lit(dates.end))
+        self.small = upto.limit(max_rows + 1).count() <= max_rows
+
+    def _mark(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small else df
+
+    def sessions(self) -> DataFrame:
+        """In-session calendar rows of the run dates (copies kept): site, date, flags."""
+        rows = self.dates.restrict(self.calendar, "calendar_date").where(F.col("is_school_day"))
+        return self._mark(rows.select(
+            "site_id", F.col("calendar_date").alias("school_date"),
+            "is_ms_expeditions", "is_hs_expeditions"))
+
+    def open_sites(self) -> DataFrame:
+        """Distinct (site_id, school_date) in session on the run dates."""
+        return self._mark(open_sites(self.calendar, self.dates))
+
+    def cutoffs(self) -> DataFrame:
+        """Trailing-window cutoff of every site for the single run date."""
+        if self.run_date is None:
+            raise ValueError("cutoffs need a single run date")
+        return self._mark(trailing_cutoffs(self.calendar, self.run_date))
+
+    def mark(self, df: DataFrame) -> DataFrame:
+        """Broadcast another table bounded by the calendar, under the same check."""
+        return self._mark(df)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from rollbook import schemas
 from rollbook.functions.presence import STATE_FEEDS
 from rollbook.functions.rates import conditional_value
-from rollbook.operators.calendar import open_sites, schools_in_session
+from rollbook.operators.calendar import RunCalendar
 from rollbook.operators.dates import RunDates
-from rollbook.operators.joins import checked_broadcast, left_join_nonnull
+from rollbook.operators.joins import left_join_nonnull
 from rollbook.sources.feeds import ingest_sis_feeds
 from rollbook.sources.tables import AttendanceInputs
 
@@ -42,29 +42,27 @@ def sis_on_day(feeds: dict[str, DataFrame], dates: RunDates) -> DataFrame:
             .select("state", "sis_student_id", "school_date", "value", "is_present"))
 
 
-def first_period_attendance(periods: DataFrame, calendar: DataFrame,
-                            dates: RunDates) -> DataFrame:
+def first_period_attendance(periods: DataFrame, calendar: DataFrame, dates: RunDates,
+                            run_calendar: RunCalendar | None = None) -> DataFrame:
     """First-period rows of the run dates at sites in session (repeats kept)."""
+    rc = run_calendar or RunCalendar(calendar, dates)
     firsts = dates.restrict(periods, "school_date").where(F.col("period_order") == 1)
-    sites = checked_broadcast(open_sites(calendar, dates))
-    return firsts.join(sites, ["site_id", "school_date"], "left_semi")
+    return firsts.join(rc.open_sites(), ["site_id", "school_date"], "left_semi")
 
 
 def enrolled_in_session(roster: DataFrame, calendar: DataFrame, dates: RunDates,
-                        states: tuple[str, ...] = FED_STATES) -> DataFrame:
+                        states: tuple[str, ...] = FED_STATES,
+                        run_calendar: RunCalendar | None = None) -> DataFrame:
     """Roster rows paired with every in-session calendar row of their site and date."""
-    rows = dates.restrict(calendar, "calendar_date").where(F.col("is_school_day"))
-    sessions = checked_broadcast(rows.select(
-        "site_id", F.col("calendar_date").alias("school_date"),
-        "is_ms_expeditions", "is_hs_expeditions"))
+    rc = run_calendar or RunCalendar(calendar, dates)
     return (roster_on_day(roster, dates, states)
-            .join(sessions, ["site_id", "school_date"], "inner")
+            .join(rc.sessions(), ["site_id", "school_date"], "inner")
             .select(*ROSTER_COLUMNS, "is_ms_expeditions", "is_hs_expeditions"))
 
 
 def _enrolled_once(roster: DataFrame, calendar: DataFrame, dates: RunDates,
                    states: tuple[str, ...]) -> DataFrame:
-    sites = checked_broadcast(open_sites(calendar, dates))
+    sites = RunCalendar(calendar, dates).open_sites()
     return roster_on_day(roster, dates, states).join(sites, ["site_id", "school_date"],
                                                      "left_semi")
 
@@ -110,7 +108,8 @@ def _as_of_column(as_of: dt.date | str | None) -> Column:
 
 def daily_base(inputs: AttendanceInputs, dates: RunDates,
                as_of: dt.date | str | None = None,
-               states: tuple[str, ...] = FED_STATES) -> DataFrame:
+               states: tuple[str, ...] = FED_STATES,
+               run_calendar: RunCalendar | None = None) -> DataFrame:
     """The twelve day-level columns, plus ``state``, for every run date.
 
     ``as_of`` is the load date stamped on the rows: a date, ``"yesterday"``
@@ -122,7 +121,8 @@ def daily_base(inputs: AttendanceInputs, dates: RunDates,
     adds at most three variants per side instead of all pairs; the final
     DISTINCT makes the result identical to pairing every row.
     """
-    enrolled = enrolled_in_session(inputs.roster, inputs.calendar, dates, states)
+    rc = run_calendar or RunCalendar(inputs.calendar, dates)
+    enrolled = enrolled_in_session(inputs.roster, inputs.calendar, dates, states, rc)
     expeditions = conditional_value(F.col("school_type") == "middle_school",
                                     F.col("is_ms_expeditions"), F.col("is_hs_expeditions"))
     students = enrolled.select(
@@ -132,7 +132,7 @@ def daily_base(inputs: AttendanceInputs, dates: RunDates,
 
     presence = (sis_on_day(inputs.feeds, dates)
                 .select("state", "sis_student_id", "school_date", "is_present").distinct())
-    tardy = (first_period_attendance(inputs.periods, inputs.calendar, dates)
+    tardy = (first_period_attendance(inputs.periods, inputs.calendar, dates, rc)
              .select("student_id", "school_date", "is_tardy").distinct())
 
     with_presence = left_join_nonnull(students, presence,

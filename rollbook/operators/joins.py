@@ -23,19 +23,29 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
-def _null_columns(right: DataFrame, keys: list[str]) -> list:
-    return [F.lit(None).cast(f.dataType).alias(f.name)
-            for f in right.schema.fields if f.name not in keys]
-
-
-def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on ``keys`` in which rows with a NULL key bypass the shuffle.
-
-    A NULL key can match nothing, but a shuffled join would still send every
-    such row to the same task. Those rows are routed around the join and get
-    NULLs for the right side's columns, which is exactly the left-join result.
+# Buckets over which rows with a NULL join key are spread.
+NULL_KEY_BUCKETS = 1024
+
+
+def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str],
+                      buckets: int = NULL_KEY_BUCKETS) -> DataFrame:
+    """Left join on ``keys`` that spreads rows with a NULL key over many tasks.
+
+    A NULL key can match nothing, but a shuffled join hashes every such row
+    to the same task. Here each left row also carries a spread value: a
+    deterministic hash bucket of the whole row when a key is NULL, else 0;
+    every right row (NULL keys removed, as they can never match) carries 0.
+    Joining on the keys plus the spread gives exactly the left-join result,
+    while NULL-key rows hash to up to ``buckets`` different partitions. The
+    bucket is a hash of the row rather than a random number, so a recomputed
+    task after an executor loss sends every row to the same place again.
     """
-    has_keys = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    joined = left.where(has_keys).join(right, keys, "left")
-    bypass = left.where(~has_keys).select("*", *_null_columns(right, keys))
-    return joined.unionByName(bypass.select(*joined.columns))
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
+    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    spread_left = F.when(any_null, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
+    all_set = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    # Depends on the keys, so the optimizer keeps it as a join key instead of folding it.
+    spread_right = F.when(all_set, F.lit(0))
+    lhs = left.withColumn("_spread", spread_left.cast("long"))
+    rhs = right.where(all_set).withColumn("_spread", spread_right.cast("long"))
+    return lhs.join(rhs, [*keys, "_spread"], "left").drop("_spread")

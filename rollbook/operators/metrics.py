@@ -22,8 +22,8 @@ from rollbook.functions.classes import (
 )
 from rollbook.functions.dates import academic_year_of
 from rollbook.functions.rates import rounded_percent
-from rollbook.operators.calendar import in_trailing_window, trailing_cutoffs
-from rollbook.operators.joins import checked_broadcast
+from rollbook.operators.calendar import RunCalendar, in_trailing_window
+from rollbook.operators.dates import RunDates
 
 
 
@@ -41,12 +41,14 @@ def class_counts(prefix: str, within: Column | None = None,
         _count(within & preds[c], f"{prefix}_{c}") for c in classes]
 
 
-def with_cutoffs(df: DataFrame, calendar: DataFrame, run_date: dt.date) -> DataFrame:
+def with_cutoffs(df: DataFrame, calendar: DataFrame, run_date: dt.date,
+                 cutoffs: DataFrame | None = None) -> DataFrame:
     """Attach each row's site cutoff and an ``in_window`` flag for the trailing window.
 
     The cutoff table has one row per school, so it is broadcast after a size check.
     """
-    cutoffs = checked_broadcast(trailing_cutoffs(calendar, run_date))
+    if cutoffs is None:
+        cutoffs = RunCalendar(calendar, RunDates.one(run_date), run_date).cutoffs()
     return (df.join(cutoffs, "site_id", "left")
             .withColumn("in_window", in_trailing_window()))
 
@@ -107,7 +109,8 @@ def period_rates_trailing(periods: DataFrame, calendar: DataFrame,
         "student_id", *_rate_columns("w", "prior_5_school_days"))
 
 
-def period_metrics(periods: DataFrame, calendar: DataFrame, run_date: dt.date) -> DataFrame:
+def period_metrics(periods: DataFrame, calendar: DataFrame, run_date: dt.date,
+                   cutoffs: DataFrame | None = None) -> DataFrame:
     """All 18 period columns of the daily snapshot in one pass over the period rows.
 
     Reads rows dated the run date (any label) or labelled with its academic
@@ -121,7 +124,7 @@ def period_metrics(periods: DataFrame, calendar: DataFrame, run_date: dt.date) -
     rows = periods.where(F.col("student_id").isNotNull()
                          & (F.col("school_date") <= F.lit(run_date))
                          & (on_day | in_year))
-    rows = with_cutoffs(rows, calendar, run_date)
+    rows = with_cutoffs(rows, calendar, run_date, cutoffs)
     agg = rows.groupBy("student_id").agg(
         *class_counts("d", on_day),
         *class_counts("y", in_year, RATE_CLASSES),
@@ -149,7 +152,7 @@ def _day_counts(prefix: str, within: Column | None = None) -> list[Column]:
 
 
 def day_metrics(base: DataFrame, history: DataFrame, calendar: DataFrame,
-                run_date: dt.date) -> DataFrame:
+                run_date: dt.date, cutoffs: DataFrame | None = None) -> DataFrame:
     """Day rates per (state, student): year to date and over the trailing window.
 
     A student's day rows are the run date's distinct base rows of that state
@@ -162,7 +165,7 @@ def day_metrics(base: DataFrame, history: DataFrame, calendar: DataFrame,
                            & (F.col("academic_year") == F.lit(ay))
                            & F.col("student_id").isNotNull())
     stored = with_cutoffs(stored.select("student_id", "site_id", "school_date",
-                                        "is_present", "is_tardy"), calendar, run_date)
+                                        "is_present", "is_tardy"), calendar, run_date, cutoffs)
     stored_counts = stored.groupBy("student_id").agg(
         *_day_counts("hy"), *_day_counts("hw", F.col("in_window")))
     # Every base row is dated the run date, which is inside every site's window.

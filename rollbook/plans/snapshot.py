@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 
 from rollbook import schemas
+from rollbook.operators.calendar import RunCalendar
 from rollbook.operators.daily import FED_STATES, daily_base
 from rollbook.operators.dates import RunDates
 from rollbook.operators.joins import left_join_nonnull
@@ -27,10 +28,13 @@ def daily_attendance(inputs: AttendanceInputs, run_date: dt.date,
     the base rows' multiplicity. Rows with a NULL student bypass the joins and
     get NULL metrics.
     """
+    dates = RunDates.one(run_date)
+    rc = RunCalendar(inputs.calendar, dates, run_date)
     if base is None:
-        base = daily_base(inputs, RunDates.one(run_date), as_of=as_of, states=states)
-    days = day_metrics(base, inputs.history, inputs.calendar, run_date)
-    periods = period_metrics(inputs.periods, inputs.calendar, run_date)
+        base = daily_base(inputs, dates, as_of=as_of, states=states, run_calendar=rc)
+    cutoffs = rc.cutoffs()
+    days = day_metrics(base, inputs.history, inputs.calendar, run_date, cutoffs)
+    periods = period_metrics(inputs.periods, inputs.calendar, run_date, cutoffs)
     with_days = left_join_nonnull(base, days, ["state", "student_id"])
     full = left_join_nonnull(with_days, periods, ["student_id"])
     return full.select(*schemas.HISTORY_COLUMNS)
