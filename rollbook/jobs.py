@@ -385,3 +385,133 @@ def rebuild_history(spark: SparkSession, source: str, start: dt.date = SPAN_STAR
     table = work_area(spark, "rebuild") + "/history"
     backfill(spark, _inputs(spark, source), table, start, end, view_name=None)
     return hist.read_history(spark, table)
+
+
+# ------------------------------------------------------ quality reports
+
+def _typed_feeds(spark: SparkSession, source: str) -> DataFrame:
+    return feed_io.ingest_sis_feeds(_inputs(spark, source).feeds)
+
+
+def period_counts_all_days(spark: SparkSession, source: str) -> DataFrame:
+    """Daily period counts of every student and school date."""
+    from rollbook.operators.summaries import period_counts_all_days as counts
+    return counts(_inputs(spark, source).periods)
+
+
+def site_daily_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Per site and date period summary."""
+    from rollbook.operators.summaries import site_daily_summary as summary
+    return summary(_inputs(spark, source).periods)
+
+
+def history_site_daily_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Per site, date and expeditions flag day rates of stored history."""
+    from rollbook.operators.summaries import history_site_daily_rates as rates
+    return rates(_history_source(spark, source))
+
+
+def history_student_ytd_rates(spark: SparkSession, source: str) -> DataFrame:
+    """Stored day shares per student and academic year."""
+    from rollbook.operators.summaries import history_student_ytd_rates as rates
+    return rates(_history_source(spark, source))
+
+
+def student_period_rates_by_year(spark: SparkSession, source: str) -> DataFrame:
+    """Period shares per student and academic-year label."""
+    from rollbook.operators.summaries import student_period_rates_by_year as rates
+    return rates(_inputs(spark, source).periods)
+
+
+def latest_day_site_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Rows, students and present share of each visible site's latest stored day."""
+    from rollbook.operators.summaries import latest_day_site_summary as summary
+    from rollbook.plans import history as hist
+    return summary(hist.latest_rows(_history_source(spark, source)))
+
+
+def approx_students_per_site(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate distinct students with period rows per site."""
+    from rollbook.operators.summaries import approx_students_per_site as approx
+    return approx(_inputs(spark, source).periods)
+
+
+def approx_present_rate_quantiles(spark: SparkSession, source: str,
+                                  run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Approximate median and 90th percentile of students' present shares per site this year."""
+    from rollbook.operators.summaries import approx_present_rate_quantiles as quantiles
+    return quantiles(_inputs(spark, source).periods, academic_year_of(run_date))
+
+
+def sis_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """Feed student-days with disagreeing values."""
+    from rollbook.operators.quality import sis_conflicts as conflicts
+    return conflicts(_typed_feeds(spark, source))
+
+
+def roster_without_sis(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Enrolled students at open sites with no feed row on the run date."""
+    from rollbook.operators.quality import roster_without_sis as missing
+    inputs = _inputs(spark, source)
+    return missing(inputs.roster, inputs.calendar, feed_io.ingest_sis_feeds(inputs.feeds),
+                   run_date)
+
+
+def sis_orphans(spark: SparkSession, source: str) -> DataFrame:
+    """Feed rows that belong to no roster student."""
+    from rollbook.operators.quality import sis_orphans as orphans
+    inputs = _inputs(spark, source)
+    return orphans(feed_io.ingest_sis_feeds(inputs.feeds), inputs.roster)
+
+
+def periods_without_roster(spark: SparkSession, source: str) -> DataFrame:
+    """Per date, period rows whose student has no roster row that day."""
+    from rollbook.operators.quality import periods_without_roster as orphans
+    inputs = _inputs(spark, source)
+    return orphans(inputs.periods, inputs.roster)
+
+
+def duplicate_period_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Period rows loaded more than once."""
+    from rollbook.operators.quality import duplicate_period_rows as dups
+    return dups(_inputs(spark, source).periods)
+
+
+def late_period_rows(spark: SparkSession, source: str) -> DataFrame:
+    """Per date, late-loaded period rows and the largest delay."""
+    from rollbook.operators.quality import late_period_rows as late
+    return late(_inputs(spark, source).periods)
+
+
+def academic_year_mismatches(spark: SparkSession, source: str) -> DataFrame:
+    """Rows whose academic-year label disagrees with their date, per source table."""
+    from rollbook.operators.quality import academic_year_mismatches as mismatches
+    inputs = _inputs(spark, source)
+    return mismatches({"enrolment_roster": inputs.roster,
+                       "period_attendance": inputs.periods,
+                       "attendance_history": inputs.history})
+
+
+def roster_state_values(spark: SparkSession, source: str) -> DataFrame:
+    """Roster state texts that are not an exact known code."""
+    from rollbook.operators.quality import roster_state_values as values
+    return values(_inputs(spark, source).roster)
+
+
+def cross_state_enrolments(spark: SparkSession, source: str) -> DataFrame:
+    """Student-days enrolled in both fed states."""
+    from rollbook.operators.quality import cross_state_enrolments as cross
+    return cross(_inputs(spark, source).roster)
+
+
+def site_changes(spark: SparkSession, source: str) -> DataFrame:
+    """Changes of school between consecutive enrolment days."""
+    from rollbook.operators.quality import site_changes as changes
+    return changes(_inputs(spark, source).roster)
+
+
+def history_drift(spark: SparkSession, source: str,
+                  day: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
+    """Stored versus recomputed day tuples of a date."""
+    from rollbook.operators.quality import history_drift as drift
+    return drift(_inputs(spark, source), day)

@@ -28,7 +28,7 @@ NULL_KEY_BUCKETS = 1024
 
 
 def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str],
-                      buckets: int = NULL_KEY_BUCKETS) -> DataFrame:
+                      buckets: int = NULL_KEY_BUCKETS, how: str = "left") -> DataFrame:
     """Left join on ``keys`` that spreads rows with a NULL key over many tasks.
 
     A NULL key can match nothing, but a shuffled join hashes every such row
@@ -48,4 +48,10 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str],
     spread_right = F.when(all_set, F.lit(0))
     lhs = left.withColumn("_spread", spread_left.cast("long"))
     rhs = right.where(all_set).withColumn("_spread", spread_right.cast("long"))
-    return lhs.join(rhs, [*keys, "_spread"], "left").drop("_spread")
+    return lhs.join(rhs, [*keys, "_spread"], how).drop("_spread")
+
+
+def anti_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str],
+                      buckets: int = NULL_KEY_BUCKETS) -> DataFrame:
+    """Rows of ``left`` with no match in ``right`` on ``keys``; NULL-key rows are spread the same way."""
+    return left_join_nonnull(left, right.select(*keys).distinct(), keys, buckets, "left_anti")
