@@ -27,6 +27,24 @@ def attendance_classes(present: str = "is_present", tardy: str = "is_tardy",
     }
 
 
+# The same predicates as SQL text over the standard flag names.
+CLASS_CONDITIONS = {
+    "present": "is_present",
+    "present_tardy": "is_present AND is_tardy",
+    "present_not_tardy": "is_present AND (is_tardy IS NULL OR NOT is_tardy)",
+    "absent": "NOT is_present",
+    "absent_unreconciled": "NOT is_present AND is_unreconciled_absence",
+    "absent_excused": "NOT is_present AND is_excused",
+    "absent_unexcused": "NOT is_present AND NOT is_excused",
+}
+
+
+def count_in_class(cls: str, within: str | None = None) -> Column:
+    """count_if of a class, optionally within a further SQL condition, as a long."""
+    cond = CLASS_CONDITIONS[cls] if within is None else f"({within}) AND ({CLASS_CONDITIONS[cls]})"
+    return F.expr(f"CAST(count_if({cond}) AS BIGINT)")
+
+
 # Classes counted for the run date's periods, in output order.
 PERIOD_CLASSES = [
     "present",

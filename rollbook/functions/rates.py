@@ -15,8 +15,12 @@ def rounded_percent(k: Column | str, n: Column | str) -> Column:
 
     Floating point gets halves wrong (23 of 80 is exactly 28.75, which must
     round to 28.8), so the quotient is formed as floor((2000k + n) / 2n) / 10.
-    NULL when n is NULL or zero.
+    NULL when n is NULL or zero. Given column names, the expression is built
+    as one SQL expression.
     """
+    if isinstance(k, str) and isinstance(n, str):
+        return F.expr(f"CASE WHEN `{n}` > 0 THEN CAST((2000 * CAST(`{k}` AS BIGINT) + `{n}`) "
+                      f"DIV (2 * CAST(`{n}` AS BIGINT)) AS DOUBLE) / 10 END")
     kk, nn = _col(k).cast("long"), _col(n).cast("long")
     num = kk * 2000 + nn
     den = nn * 2

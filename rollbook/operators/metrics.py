@@ -18,7 +18,7 @@ from rollbook.functions.classes import (
     DAY_CLASSES,
     PERIOD_CLASSES,
     RATE_CLASSES,
-    attendance_classes,
+    count_in_class,
 )
 from rollbook.functions.dates import academic_year_of
 from rollbook.functions.rates import rounded_percent
@@ -27,18 +27,15 @@ from rollbook.operators.dates import RunDates
 
 
 
-def _count(condition: Column, alias: str) -> Column:
-    return F.count_if(condition).cast("long").alias(alias)
+def _count(condition: str, alias: str) -> Column:
+    return F.expr(f"CAST(count_if({condition}) AS BIGINT)").alias(alias)
 
 
-def class_counts(prefix: str, within: Column | None = None,
+def class_counts(prefix: str, within: str | None = None,
                  classes: list[str] = PERIOD_CLASSES) -> list[Column]:
-    """count_if terms: rows (``<prefix>_n``) and rows of each class within a condition."""
-    preds = attendance_classes()
-    if within is None:
-        within = F.lit(True)
-    return [_count(within, f"{prefix}_n")] + [
-        _count(within & preds[c], f"{prefix}_{c}") for c in classes]
+    """count_if terms: rows (``<prefix>_n``) and rows of each class, within a SQL condition."""
+    return [_count(within or "TRUE", f"{prefix}_n")] + [
+        count_in_class(c, within).alias(f"{prefix}_{c}") for c in classes]
 
 
 def with_cutoffs(df: DataFrame, calendar: DataFrame, run_date: dt.date,
@@ -74,10 +71,10 @@ def _count_columns(prefix: str) -> list[Column]:
 
 
 def _rate_columns(prefix: str, suffix: str, guard: Column | None = None) -> list[Column]:
-    if guard is None:
-        guard = F.lit(True)
-    return [F.when(guard, rounded_percent(f"{prefix}_{c}", f"{prefix}_n"))
-            .alias(f"pct_periods_{c}_{suffix}") for c in RATE_CLASSES]
+    def rate(c: str) -> Column:
+        pct = rounded_percent(f"{prefix}_{c}", f"{prefix}_n")
+        return pct if guard is None else F.when(guard, pct)
+    return [rate(c).alias(f"pct_periods_{c}_{suffix}") for c in RATE_CLASSES]
 
 
 def period_counts_today(periods: DataFrame, run_date: dt.date) -> DataFrame:
@@ -93,7 +90,7 @@ def period_rates_ytd(periods: DataFrame, run_date: dt.date) -> DataFrame:
     ytd = year_to_date_filter(periods, run_date).where(F.col("student_id").isNotNull())
     agg = ytd.groupBy("student_id").agg(
         *class_counts("y", classes=RATE_CLASSES),
-        _count(F.col("school_date") == F.lit(run_date), "on_day"))
+        _count(f"school_date = DATE '{run_date}'", "on_day"))
     return agg.where(F.col("on_day") > 0).select("student_id", *_rate_columns("y", "ytd"))
 
 
@@ -104,7 +101,7 @@ def period_rates_trailing(periods: DataFrame, calendar: DataFrame,
         .where(F.col("student_id").isNotNull())
     agg = rows.groupBy("student_id").agg(
         *class_counts("w", classes=RATE_CLASSES),
-        _count(F.col("school_date") == F.lit(run_date), "on_day"))
+        _count(f"school_date = DATE '{run_date}'", "on_day"))
     return agg.where(F.col("on_day") > 0).select(
         "student_id", *_rate_columns("w", "prior_5_school_days"))
 
@@ -119,17 +116,17 @@ def period_metrics(periods: DataFrame, calendar: DataFrame, run_date: dt.date,
     rows also carries the run date's academic year.
     """
     ay = academic_year_of(run_date)
-    on_day = F.col("school_date") == F.lit(run_date)
-    in_year = F.col("academic_year") == F.lit(ay)
+    on_day = f"school_date = DATE '{run_date}'"
+    in_year = f"academic_year = {ay}"
     rows = periods.where(F.col("student_id").isNotNull()
                          & (F.col("school_date") <= F.lit(run_date))
-                         & (on_day | in_year))
+                         & F.expr(f"{on_day} OR {in_year}"))
     rows = with_cutoffs(rows, calendar, run_date, cutoffs)
     agg = rows.groupBy("student_id").agg(
         *class_counts("d", on_day),
         *class_counts("y", in_year, RATE_CLASSES),
-        *class_counts("w", in_year & F.col("in_window"), RATE_CLASSES),
-        _count(in_year & on_day, "year_on_day"))
+        *class_counts("w", f"{in_year} AND in_window", RATE_CLASSES),
+        _count(f"{in_year} AND {on_day}", "year_on_day"))
     rated = F.col("year_on_day") > 0
     return agg.where(F.col("d_n") > 0).select(
         "student_id", *_count_columns("d"),
@@ -147,7 +144,7 @@ def union_today_with_history(base: DataFrame, history: DataFrame, run_date: dt.d
     return base.select(*schemas.BASE_COLUMNS, "state").unionByName(earlier)
 
 
-def _day_counts(prefix: str, within: Column | None = None) -> list[Column]:
+def _day_counts(prefix: str, within: str | None = None) -> list[Column]:
     return class_counts(prefix, within, DAY_CLASSES)
 
 
@@ -167,24 +164,18 @@ def day_metrics(base: DataFrame, history: DataFrame, calendar: DataFrame,
     stored = with_cutoffs(stored.select("student_id", "site_id", "school_date",
                                         "is_present", "is_tardy"), calendar, run_date, cutoffs)
     stored_counts = stored.groupBy("student_id").agg(
-        *_day_counts("hy"), *_day_counts("hw", F.col("in_window")))
+        *_day_counts("hy"), *_day_counts("hw", "in_window"))
     # Every base row is dated the run date, which is inside every site's window.
     own = (base.where(F.col("student_id").isNotNull())
            .groupBy("state", "student_id").agg(*_day_counts("b")))
     joined = own.join(stored_counts, "student_id", "left")
 
-    def total(prefix: str, cls: str | None) -> Column:
-        name = f"{prefix}_n" if cls is None else f"{prefix}_{cls}"
-        base_name = "b_n" if cls is None else f"b_{cls}"
-        return F.col(base_name) + F.coalesce(F.col(name), F.lit(0))
-
-    return joined.select(
+    totals = [F.expr(f"b_{c} + coalesce({p}_{c}, 0)").alias(f"t{p}_{c}")
+              for p in ("hy", "hw") for c in ["n", *DAY_CLASSES]]
+    return joined.select("state", "student_id", *totals).select(
         "state", "student_id",
-        rounded_percent(total("hy", "present"), total("hy", None)).alias("pct_days_present_ytd"),
-        rounded_percent(total("hy", "present_tardy"), total("hy", None))
-        .alias("pct_days_tardy_ytd"),
-        rounded_percent(total("hw", "present"), total("hw", None))
-        .alias("pct_days_present_prior_5_school_days"),
-        rounded_percent(total("hw", "present_tardy"), total("hw", None))
-        .alias("pct_days_tardy_prior_5_school_days"),
+        rounded_percent("thy_present", "thy_n").alias("pct_days_present_ytd"),
+        rounded_percent("thy_present_tardy", "thy_n").alias("pct_days_tardy_ytd"),
+        rounded_percent("thw_present", "thw_n").alias("pct_days_present_prior_5_school_days"),
+        rounded_percent("thw_present_tardy", "thw_n").alias("pct_days_tardy_prior_5_school_days"),
     )

@@ -32,11 +32,18 @@ from rollbook import schemas
 from rollbook.functions.classes import DAY_CLASSES, PERIOD_CLASSES, RATE_CLASSES, attendance_classes
 from rollbook.functions.dates import academic_year
 from rollbook.functions.rates import rounded_percent
-from rollbook.operators.calendar import WEEKEND, school_days, school_year_dates, skip_days
+from rollbook.operators.calendar import (
+    WEEKEND,
+    RunCalendar,
+    school_days,
+    school_year_dates,
+    skip_days,
+)
 from rollbook.operators.daily import FED_STATES, daily_base
 from rollbook.operators.dates import RunDates
 from rollbook.operators.joins import checked_broadcast, left_join_nonnull
 from rollbook.plans import history as hist
+from rollbook.session import materialise
 from rollbook.sources.tables import AttendanceInputs
 
 TRAILING_SCHOOL_DAYS = 5
@@ -48,31 +55,56 @@ PROGRESS_FOLDER = "_backfill_progress"
 _LEAVE, _PERIOD, _READ, _DAY = 0, 1, 2, 3
 
 
-def window_ends(calendar: DataFrame, points: DataFrame,
-                n: int = TRAILING_SCHOOL_DAYS) -> DataFrame:
-    """For each (site_id, school_date), the n-th school day of that site after the date.
+def window_ends(calendar: DataFrame, n: int = TRAILING_SCHOOL_DAYS) -> DataFrame:
+    """For every site and every date of its calendar span, the n-th school day after that date.
 
     A row dated ``school_date`` is inside the n-school-day window of a run
-    date R >= school_date exactly while R is before that day. NULL when the
-    site has fewer school days left. Computed with one window per site over
-    its school days and the requested dates, both bounded by the calendar.
+    date R >= school_date exactly while R is before that day; NULL when the
+    site has fewer school days left. The table has one row per site and day
+    of the calendar span, so it is bounded by the calendar, not by the data.
     """
     days = school_days(calendar)
     ordinal = Window.partitionBy("site_id").orderBy("calendar_date")
     numbered = days.withColumn("k", F.row_number().over(ordinal))
-    events = (numbered.select("site_id", F.col("calendar_date").alias("d"),
-                              F.lit(0).alias("kind"))
-              .unionByName(points.select("site_id", F.col("school_date").alias("d"),
-                                         F.lit(1).alias("kind"))))
+    spans = calendar.groupBy("site_id").agg(F.min("calendar_date").alias("first"),
+                                            F.max("calendar_date").alias("last"))
+    spine = spans.select("site_id", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY")))
+                         .alias("d"))
+    events = (numbered.select("site_id", F.col("calendar_date").alias("d"), F.lit(0).alias("kind"))
+              .unionByName(spine.select("site_id", "d", F.lit(1).alias("kind"))))
     running = (Window.partitionBy("site_id").orderBy("d", "kind")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = (events.withColumn("c", F.sum(1 - F.col("kind")).over(running))
                .where(F.col("kind") == 1)
-               .select("site_id", F.col("d").alias("school_date"),
-                       (F.col("c") + n).alias("k")))
+               .select("site_id", F.col("d").alias("school_date"), (F.col("c") + n).alias("k")))
     ends = numbered.select("site_id", "k", F.col("calendar_date").alias("window_end"))
-    return counted.join(ends, ["site_id", "k"], "left").select(
-        "site_id", "school_date", "window_end")
+    return counted.join(ends, ["site_id", "k"], "left").select("site_id", "school_date", "window_end")
+
+
+def site_window_bounds(calendar: DataFrame, n: int = TRAILING_SCHOOL_DAYS) -> DataFrame:
+    """Per site: its calendar span and the n-th school day of the span (for earlier dates)."""
+    days = school_days(calendar)
+    ordinal = Window.partitionBy("site_id").orderBy("calendar_date")
+    nth = (days.withColumn("k", F.row_number().over(ordinal)).where(F.col("k") == n)
+           .select("site_id", F.col("calendar_date").alias("first_window_end")))
+    spans = calendar.groupBy("site_id").agg(F.min("calendar_date").alias("span_first"),
+                                            F.max("calendar_date").alias("span_last"))
+    return spans.join(nth, "site_id", "left")
+
+
+def with_window_end(rows: DataFrame, ends: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Attach ``window_end`` to rows keyed by (site_id, school_date).
+
+    Dates inside a site's calendar span read it from ``ends``; earlier dates
+    leave at the span's n-th school day; later dates and unknown sites never
+    leave the window.
+    """
+    joined = (rows.join(ends, ["site_id", "school_date"], "left")
+              .join(bounds, "site_id", "left"))
+    before = F.col("school_date") < F.col("span_first")
+    end = F.coalesce(F.col("window_end"), F.when(before, F.col("first_window_end")))
+    return joined.withColumn("window_end", end).drop("span_first", "span_last",
+                                                       "first_window_end")
 
 
 def _sums(prefix: str, classes: list[str]) -> list[str]:
@@ -102,7 +134,8 @@ def _counts(classes: list[str]) -> list[Column]:
 
 def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
                          start: dt.date, end: dt.date,
-                         states: tuple[str, ...] = FED_STATES) -> DataFrame:
+                         states: tuple[str, ...] = FED_STATES,
+                         spark: SparkSession | None = None) -> DataFrame:
     """The 34-column snapshot of every run date in ``run_dates`` (column ``run_date``).
 
     ``inputs.history`` holds the stored base rows; stored rows of the run
@@ -110,7 +143,12 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
     run date as ``as_of``. Equals loading the run dates in ascending order.
     """
     dates = RunDates.table(run_dates, start, end)
-    base = daily_base(inputs, dates, as_of=None, states=states)
+    rc = RunCalendar(inputs.calendar, dates)
+    base = daily_base(inputs, dates, as_of=None, states=states, run_calendar=rc)
+    if spark is not None:
+        # Base rows feed four branches below; computing them once and reading
+        # them back keeps the joins that build them from running four times.
+        base = materialise(spark, base, "backfill-base")
 
     run_set = checked_broadcast(dates.frame)
     stored = inputs.history.where(F.col("school_date") <= F.lit(end))
@@ -126,12 +164,10 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
     period_parts = (periods.groupBy("student_id", "site_id", "school_date", "academic_year")
                     .agg(*_counts(PERIOD_CLASSES)))
 
-    points = (day_parts.select("site_id", "school_date")
-              .unionByName(period_parts.select("site_id", "school_date"))
-              .where(F.col("site_id").isNotNull()).distinct())
-    ends = checked_broadcast(window_ends(inputs.calendar, points))
-    day_parts = day_parts.join(ends, ["site_id", "school_date"], "left")
-    period_parts = period_parts.join(ends, ["site_id", "school_date"], "left")
+    ends = rc.mark(window_ends(inputs.calendar))
+    bounds = rc.mark(site_window_bounds(inputs.calendar))
+    day_parts = with_window_end(day_parts, ends, bounds)
+    period_parts = with_window_end(period_parts, ends, bounds)
 
     day_vals = {"n": F.col("n"), **{c: F.col(c) for c in DAY_CLASSES}}
     per_vals = {"n": F.col("n"), **{c: F.col(c) for c in RATE_CLASSES}}
@@ -265,7 +301,7 @@ def backfill(spark: SparkSession, inputs: AttendanceInputs, table: str,
         stored = hist.read_history_base(spark, table)
         frame = spark.createDataFrame([(d,) for d in chunk], "run_date date")
         rows = attendance_for_dates(inputs.with_history(stored), frame, chunk[0], chunk[-1],
-                                    states)
+                                    states, spark)
         hist.replace_days(spark, rows, table, chunk)
         _record(spark, table, start, end, chunk, "done")
         written.extend(chunk)

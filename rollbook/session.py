@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins from
 # runtime sizes (broadcasting a side only when its measured size is small) and
@@ -62,3 +62,15 @@ def work_area(spark: SparkSession, label: str) -> str:
     """A new, uniquely named folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/rollbook-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the written files, not
+    from the original inputs) and lets several later branches share one
+    computation.
+    """
+    path = work_area(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
