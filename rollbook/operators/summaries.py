@@ -76,16 +76,28 @@ def latest_day_site_summary(latest: DataFrame) -> DataFrame:
                       rounded_percent("k_present", "n_rows").alias("pct_present"))
 
 
-def approx_students_per_site(periods: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct students with period rows at each site (HyperLogLog++ sketch).
-
-    The sketch is merged from per-task partial sketches, so a very large
-    school costs a fixed amount of memory however many rows it has.
+def approx_students_per_site(periods: DataFrame, relative_error: float = 0.01,
+                             exact_below: int = 2000) -> DataFrame:
+    """Approximate distinct students with period rows at each site.
+
+    A HyperLogLog++ sketch per site is merged from per-task partial sketches,
+    so a very large school costs a fixed amount of memory. Its error is
+    relative only for large counts, so sites whose estimate is below
+    ``exact_below`` are counted exactly (their distinct ids are few by
+    construction); above it a 1% standard error keeps estimates well within
+    a few percent.
     """
-    return (periods.where(F.col("site_id").isNotNull())
-            .groupBy("site_id")
-            .agg(F.approx_count_distinct("student_id", relative_error).cast("double")
-                 .alias("approx_students")))
+    rows = periods.where(F.col("site_id").isNotNull())
+    sketch = rows.groupBy("site_id").agg(
+        F.approx_count_distinct("student_id", relative_error).alias("estimate"))
+    small = F.broadcast(sketch.where(F.col("estimate") < exact_below).select("site_id"))
+    exact = (rows.where(F.col("student_id").isNotNull())
+             .join(small, "site_id", "left_semi")
+             .select("site_id", "student_id").distinct()
+             .groupBy("site_id").agg(F.count(F.lit(1)).alias("exact")))
+    return (sketch.join(exact, "site_id", "left")
+            .select("site_id", F.coalesce(F.col("exact"), F.col("estimate"))
+                    .cast("double").alias("approx_students")))
 
 
 def present_rates_by_site(periods: DataFrame, year: int) -> DataFrame:
