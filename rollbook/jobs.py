@@ -515,3 +515,21 @@ def history_drift(spark: SparkSession, source: str,
     """Stored versus recomputed day tuples of a date."""
     from rollbook.operators.quality import history_drift as drift
     return drift(_inputs(spark, source), day)
+
+
+# ------------------------------------------------------------ absence risk
+
+def absence_risk_model(spark: SparkSession, source: str,
+                       split: dt.date = dt.date(2024, 10, 15)) -> DataFrame:
+    """Train the next-day absence model on stored days before ``split`` and score the latest stored day.
+
+    Returns one row per student with a stored row on the latest stored
+    school date: the student, that date and the modelled probability of
+    being absent on the next school day.
+    """
+    from rollbook.operators import risk
+    inputs = _inputs(spark, source)
+    model = risk.train(inputs.history, inputs.periods, split)
+    latest = inputs.history.agg(F.max("school_date")).first()[0]
+    following = latest + dt.timedelta(days=3 if latest.weekday() == 4 else 1)
+    return risk.score(model, inputs.history, inputs.periods, latest, following.weekday())
