@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook import schemas
@@ -179,3 +179,47 @@ def day_metrics(base: DataFrame, history: DataFrame, calendar: DataFrame,
         rounded_percent("thw_present", "thw_n").alias("pct_days_present_prior_5_school_days"),
         rounded_percent("thw_present_tardy", "thw_n").alias("pct_days_tardy_prior_5_school_days"),
     )
+
+
+def attach_day_rates(base: DataFrame, history: DataFrame, calendar: DataFrame,
+                     run_date: dt.date, cutoffs: DataFrame | None = None) -> DataFrame:
+    """Base rows with their four day rates, computed without evaluating the base rows twice.
+
+    The base rows' own counts per (state, student) are window counts over
+    the same rows; stored history is reduced to counts per student and
+    joined once. Rows with a NULL student get NULL rates; their window
+    partition is spread by a row hash so they do not gather in one task.
+    """
+    from rollbook.operators.joins import NULL_KEY_BUCKETS, left_join_nonnull
+
+    ay = academic_year_of(run_date)
+    stored = history.where((F.col("school_date") < F.lit(run_date))
+                           & (F.col("academic_year") == F.lit(ay))
+                           & F.col("student_id").isNotNull())
+    stored = with_cutoffs(stored.select("student_id", "site_id", "school_date",
+                                        "is_present", "is_tardy"), calendar, run_date, cutoffs)
+    stored_counts = stored.groupBy("student_id").agg(
+        *_day_counts("hy"), *_day_counts("hw", "in_window"))
+
+    spread = F.when(F.col("student_id").isNull(),
+                    F.pmod(F.xxhash64(*[F.col(c) for c in base.columns]), F.lit(NULL_KEY_BUCKETS))
+                    ).otherwise(F.lit(0))
+    own = Window.partitionBy("state", "student_id", "_own_spread")
+    counted = base.withColumn("_own_spread", spread).select(
+        *base.columns,
+        F.count(F.lit(1)).over(own).alias("b_n"),
+        F.count_if(F.col("is_present")).over(own).alias("b_present"),
+        F.count_if(F.col("is_present") & F.col("is_tardy")).over(own).alias("b_present_tardy"))
+    joined = left_join_nonnull(counted, stored_counts, ["student_id"])
+    totals = [F.expr(f"b_{c} + coalesce({p}_{c}, 0)").alias(f"t{p}_{c}")
+              for p in ("hy", "hw") for c in ["n", *DAY_CLASSES]]
+    known = F.col("student_id").isNotNull()
+    return joined.select(*base.columns, *totals).select(
+        *base.columns,
+        F.when(known, rounded_percent("thy_present", "thy_n")).alias("pct_days_present_ytd"),
+        F.when(known, rounded_percent("thy_present_tardy", "thy_n")).alias("pct_days_tardy_ytd"),
+        F.when(known, rounded_percent("thw_present", "thw_n"))
+        .alias("pct_days_present_prior_5_school_days"),
+        F.when(known, rounded_percent("thw_present_tardy", "thw_n"))
+        .alias("pct_days_tardy_prior_5_school_days"),
+    )

@@ -11,7 +11,7 @@ from rollbook.operators.calendar import RunCalendar
 from rollbook.operators.daily import FED_STATES, daily_base
 from rollbook.operators.dates import RunDates
 from rollbook.operators.joins import left_join_nonnull
-from rollbook.operators.metrics import day_metrics, period_metrics
+from rollbook.operators.metrics import attach_day_rates, period_metrics
 from rollbook.sources.tables import AttendanceInputs
 
 
@@ -21,20 +21,19 @@ def daily_attendance(inputs: AttendanceInputs, run_date: dt.date,
                      base: DataFrame | None = None) -> DataFrame:
     """Day rows of the run date with period counts and day and period rates.
 
-    The plan is the base rows left-joined to two per-student aggregates: day
-    rates per (state, student) over the base rows and this year's stored
-    history, and the 18 period columns per student from one pass over this
-    year's period rows. Both aggregates are unique per key, so the joins keep
-    the base rows' multiplicity. Rows with a NULL student bypass the joins and
-    get NULL metrics.
+    The plan is the base rows with their day rates (window counts of the
+    base rows per state and student plus this year's stored history reduced
+    to counts per student) left-joined to the 18 period columns per student
+    from one pass over this year's period rows. Both joined sides are unique
+    per key, so the joins keep the base rows' multiplicity. Rows with a NULL
+    student get NULL metrics and are spread over many tasks.
     """
     dates = RunDates.one(run_date)
     rc = RunCalendar(inputs.calendar, dates, run_date)
     if base is None:
         base = daily_base(inputs, dates, as_of=as_of, states=states, run_calendar=rc)
     cutoffs = rc.cutoffs()
-    days = day_metrics(base, inputs.history, inputs.calendar, run_date, cutoffs)
+    with_days = attach_day_rates(base, inputs.history, inputs.calendar, run_date, cutoffs)
     periods = period_metrics(inputs.periods, inputs.calendar, run_date, cutoffs)
-    with_days = left_join_nonnull(base, days, ["state", "student_id"])
     full = left_join_nonnull(with_days, periods, ["student_id"])
     return full.select(*schemas.HISTORY_COLUMNS)

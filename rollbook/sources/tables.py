@@ -111,16 +111,35 @@ class AttendanceInputs:
 
 
 def load_inputs(spark: SparkSession, source: str) -> AttendanceInputs:
-    """Read every input table from a source folder of ``<name>.parquet`` tables."""
+    """Read every input table from a source folder of ``<name>.parquet`` tables.
+
+    The tables' footers are read and validated concurrently; no data is read
+    until a query runs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from rollbook.functions.presence import STATE_FEEDS
     from rollbook.sources.feeds import read_feed
 
+    readers = {
+        "calendar": lambda: scan_school_calendar(spark, table_path(source, "school_calendar")),
+        "terms": lambda: scan_school_terms(spark, table_path(source, "school_terms")),
+        "roster": lambda: scan_enrolment_roster(spark, table_path(source, "enrolment_roster")),
+        "periods": lambda: scan_period_attendance(spark, table_path(source, "period_attendance")),
+        "history": lambda: scan_attendance_history(
+            spark, table_path(source, "attendance_history")),
+    }
+    for code, feed in STATE_FEEDS.items():
+        readers[f"feed:{code}"] = (
+            lambda feed=feed: read_feed(spark, table_path(source, feed.table), feed))
+    with ThreadPoolExecutor(max_workers=len(readers)) as pool:
+        futures = {name: pool.submit(read) for name, read in readers.items()}
+        frames = {name: future.result() for name, future in futures.items()}
     return AttendanceInputs(
-        calendar=scan_school_calendar(spark, table_path(source, "school_calendar")),
-        terms=scan_school_terms(spark, table_path(source, "school_terms")),
-        roster=scan_enrolment_roster(spark, table_path(source, "enrolment_roster")),
-        periods=scan_period_attendance(spark, table_path(source, "period_attendance")),
-        feeds={code: read_feed(spark, table_path(source, feed.table), feed)
-               for code, feed in STATE_FEEDS.items()},
-        history=scan_attendance_history(spark, table_path(source, "attendance_history")),
+        calendar=frames["calendar"],
+        terms=frames["terms"],
+        roster=frames["roster"],
+        periods=frames["periods"],
+        feeds={code: frames[f"feed:{code}"] for code in STATE_FEEDS},
+        history=frames["history"],
     )
