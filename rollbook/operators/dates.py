@@ -35,8 +35,12 @@ class RunDates:
 
     @classmethod
     def table(cls, frame: DataFrame, start: dt.date, end: dt.date) -> "RunDates":
-        """Run dates from a one-column table ``run_date`` lying in [start, end]."""
-        return cls(frame=frame.select("run_date").distinct(), start=start, end=end)
+        """Run dates from a one-column table ``run_date`` lying in [start, end].
+
+        The table is size-checked once here and marked for broadcast when small.
+        """
+        return cls(frame=checked_broadcast(frame.select("run_date").distinct()),
+                   start=start, end=end)
 
     def restrict(self, df: DataFrame, column: str | Column) -> DataFrame:
         """Rows of ``df`` whose date column is one of the run dates."""
@@ -44,5 +48,15 @@ class RunDates:
         if self.day is not None:
             return df.where(c == F.lit(self.day))
         bounded = df.where((c >= F.lit(self.start)) & (c <= F.lit(self.end)))
-        dates = checked_broadcast(self.frame)
-        return bounded.join(dates, c == dates["run_date"], "left_semi")
+        return bounded.join(self.frame, c == self.frame["run_date"], "left_semi")
+
+
+def date_table(spark, dates: list[dt.date]) -> DataFrame:
+    """A one-column ``run_date`` table of the given dates, built as a local plan.
+
+    An exploded array of date literals needs no distributed scan, unlike a
+    DataFrame made from a Python list.
+    """
+    literals = [F.lit(d) for d in dates]
+    return spark.range(1).select(F.explode(F.array(*literals)).alias("run_date")) if literals \
+        else spark.range(0).select(F.lit(None).cast("date").alias("run_date"))

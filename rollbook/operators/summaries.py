@@ -90,7 +90,7 @@ def approx_students_per_site(periods: DataFrame, relative_error: float = 0.01,
     rows = periods.where(F.col("site_id").isNotNull())
     sketch = rows.groupBy("site_id").agg(
         F.approx_count_distinct("student_id", relative_error).alias("estimate"))
-    small = F.broadcast(sketch.where(F.col("estimate") < exact_below).select("site_id"))
+    small = sketch.where(F.col("estimate") < exact_below).select("site_id")
     exact = (rows.where(F.col("student_id").isNotNull())
              .join(small, "site_id", "left_semi")
              .select("site_id", "student_id").distinct()

@@ -40,8 +40,8 @@ from rollbook.operators.calendar import (
     skip_days,
 )
 from rollbook.operators.daily import FED_STATES, daily_base
-from rollbook.operators.dates import RunDates
-from rollbook.operators.joins import checked_broadcast, left_join_nonnull
+from rollbook.operators.dates import RunDates, date_table
+from rollbook.operators.joins import left_join_nonnull
 from rollbook.plans import history as hist
 from rollbook.session import materialise
 from rollbook.sources.tables import AttendanceInputs
@@ -150,7 +150,7 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
         # them back keeps the joins that build them from running four times.
         base = materialise(spark, base, "backfill-base")
 
-    run_set = checked_broadcast(dates.frame)
+    run_set = dates.frame
     stored = inputs.history.where(F.col("school_date") <= F.lit(end))
     kept = stored.join(run_set, stored["school_date"] == run_set["run_date"], "left_anti")
     day_cols = ["student_id", "site_id", "school_date", "academic_year", "is_present", "is_tardy"]
@@ -168,6 +168,12 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
     bounds = rc.mark(site_window_bounds(inputs.calendar))
     day_parts = with_window_end(day_parts, ends, bounds)
     period_parts = with_window_end(period_parts, ends, bounds)
+    if spark is not None:
+        # Each partial table feeds several branches (rows entering and leaving
+        # the window, the run date's own counts); writing them once keeps the
+        # scans and aggregations behind them from running again.
+        day_parts = materialise(spark, day_parts, "backfill-day-parts")
+        period_parts = materialise(spark, period_parts, "backfill-period-parts")
 
     day_vals = {"n": F.col("n"), **{c: F.col(c) for c in DAY_CLASSES}}
     per_vals = {"n": F.col("n"), **{c: F.col(c) for c in RATE_CLASSES}}
@@ -299,7 +305,7 @@ def backfill(spark: SparkSession, inputs: AttendanceInputs, table: str,
     for i in range(0, len(todo), size):
         chunk = todo[i:i + size]
         stored = hist.read_history_base(spark, table)
-        frame = spark.createDataFrame([(d,) for d in chunk], "run_date date")
+        frame = date_table(spark, chunk)
         rows = attendance_for_dates(inputs.with_history(stored), frame, chunk[0], chunk[-1],
                                     states, spark)
         hist.replace_days(spark, rows, table, chunk)

@@ -158,15 +158,15 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str,
 def latest_rows(history: DataFrame, hidden_sites: tuple[int, ...] = HIDDEN_SITES) -> DataFrame:
     """Every row of each visible site's latest school date (ties and repeats kept).
 
-    The per-site maximum has one row per school and is joined back with a
-    broadcast semi join, so the table is scanned twice but shuffled once for
-    a tiny aggregate.
+    The per-site maximum has one row per school. It is joined back without
+    a hint: adaptive execution sees its measured size after the aggregate
+    and broadcasts it when small, and keeps a shuffled join otherwise.
     """
     visible = history.where(F.col("site_id").isNotNull()
                             & ~F.col("site_id").isin(list(hidden_sites)))
     latest = (visible.groupBy("site_id")
               .agg(F.max("school_date").alias("school_date")))
-    return visible.join(F.broadcast(latest), ["site_id", "school_date"], "left_semi") \
+    return visible.join(latest, ["site_id", "school_date"], "left_semi") \
         .select(*history.columns)
 
 
