@@ -73,3 +73,18 @@ def as_of_date(as_of: dt.date | str | None = None) -> Column:
     if as_of is None:
         return F.date_sub(F.current_date(), 1)
     return date_literal(as_of)
+
+
+def register_sql_functions(spark, rollover: tuple[int, int] = ROLLOVER) -> None:
+    """Register ``get_academic_year(date)`` as a session SQL function.
+
+    It is a SQL-bodied function, expanded into the calling query's plan like
+    any built-in expression, so SQL users get the same label as the
+    DataFrame operators without a Python UDF.
+    """
+    month, day = rollover
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION get_academic_year(d DATE)
+        RETURNS BIGINT
+        RETURN CAST(year(d) + CASE WHEN month(d) > {month}
+                                     OR (month(d) = {month} AND day(d) >= {day})
+                                   THEN 1 ELSE 0 END AS BIGINT)""")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import schemas
@@ -22,6 +22,7 @@ from rollbook.functions.classes import (
 )
 from rollbook.functions.dates import academic_year_of
 from rollbook.functions.rates import rounded_percent
+from rollbook.functions.windows import window_conditional_count, window_row_count
 from rollbook.operators.calendar import RunCalendar, in_trailing_window
 from rollbook.operators.dates import RunDates
 
@@ -204,12 +205,13 @@ def attach_day_rates(base: DataFrame, history: DataFrame, calendar: DataFrame,
     spread = F.when(F.col("student_id").isNull(),
                     F.pmod(F.xxhash64(*[F.col(c) for c in base.columns]), F.lit(NULL_KEY_BUCKETS))
                     ).otherwise(F.lit(0))
-    own = Window.partitionBy("state", "student_id", "_own_spread")
+    own = ["state", "student_id", "_own_spread"]
     counted = base.withColumn("_own_spread", spread).select(
         *base.columns,
-        F.count(F.lit(1)).over(own).alias("b_n"),
-        F.count_if(F.col("is_present")).over(own).alias("b_present"),
-        F.count_if(F.col("is_present") & F.col("is_tardy")).over(own).alias("b_present_tardy"))
+        window_row_count(own).alias("b_n"),
+        window_conditional_count(F.col("is_present"), own).alias("b_present"),
+        window_conditional_count(F.col("is_present") & F.col("is_tardy"), own)
+        .alias("b_present_tardy"))
     joined = left_join_nonnull(counted, stored_counts, ["student_id"])
     totals = [F.expr(f"b_{c} + coalesce({p}_{c}, 0)").alias(f"t{p}_{c}")
               for p in ("hy", "hw") for c in ["n", *DAY_CLASSES]]

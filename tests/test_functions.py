@@ -49,3 +49,22 @@ def test_state_presence_rules(spark):
     df = spark.createDataFrame(rows, "state string, value double")
     got = [r.p for r in df.select(state_presence().alias("p")).collect()]
     assert got == [False, True, None, False, True, None, None]
+
+
+def test_sql_function_matches_the_column_expression(spark):
+    from rollbook.functions.dates import register_sql_functions
+    register_sql_functions(spark)
+    got = spark.sql("SELECT get_academic_year(DATE '2024-06-30') AS a, "
+                    "get_academic_year(DATE '2024-07-01') AS b").first()
+    assert (got.a, got.b) == (2024, 2025)
+
+
+def test_window_helpers(spark):
+    from rollbook.functions.windows import (
+        window_conditional_count, window_non_null_count, window_row_count, window_share)
+    df = spark.createDataFrame([(1, True), (1, False), (1, None), (2, True)], "k long, p boolean")
+    rows = df.select("k", window_row_count(["k"]).alias("n"),
+                     window_non_null_count("p", ["k"]).alias("nn"),
+                     window_conditional_count(F.col("p"), ["k"]).alias("c"),
+                     window_share(F.col("p"), ["k"]).alias("s")).distinct().collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 3, 2, 1, 33.3), (2, 1, 1, 1, 100.0)]
