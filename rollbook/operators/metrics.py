@@ -20,7 +20,7 @@ from rollbook.functions.classes import (
     RATE_CLASSES,
     count_in_class,
 )
-from rollbook.functions.dates import academic_year_of
+from rollbook.functions.dates import academic_year_of, academic_year_start
 from rollbook.functions.rates import rounded_percent
 from rollbook.functions.windows import window_conditional_count, window_row_count
 from rollbook.operators.calendar import RunCalendar, in_trailing_window
@@ -108,13 +108,20 @@ def period_rates_trailing(periods: DataFrame, calendar: DataFrame,
 
 
 def period_metrics(periods: DataFrame, calendar: DataFrame, run_date: dt.date,
-                   cutoffs: DataFrame | None = None) -> DataFrame:
+                   cutoffs: DataFrame | None = None,
+                   year_start_bound: bool = False) -> DataFrame:
     """All 18 period columns of the daily snapshot in one pass over the period rows.
 
     Reads rows dated the run date (any label) or labelled with its academic
     year and dated up to it, groups them once by student and keeps students
     with a row on the run date. The ten rates stay NULL unless one of those
     rows also carries the run date's academic year.
+
+    Rows are chosen by their academic-year label, which says nothing about
+    their date, so by default every date up to the run date is scanned.
+    ``year_start_bound=True`` also bounds the scan below by the first day of
+    the academic year, pruning older date partitions; use it when labels
+    never run ahead of their dates.
     """
     ay = academic_year_of(run_date)
     on_day = f"school_date = DATE '{run_date}'"
@@ -122,6 +129,8 @@ def period_metrics(periods: DataFrame, calendar: DataFrame, run_date: dt.date,
     rows = periods.where(F.col("student_id").isNotNull()
                          & (F.col("school_date") <= F.lit(run_date))
                          & F.expr(f"{on_day} OR {in_year}"))
+    if year_start_bound:
+        rows = rows.where(F.col("school_date") >= F.lit(academic_year_start(ay)))
     rows = with_cutoffs(rows, calendar, run_date, cutoffs)
     agg = rows.groupBy("student_id").agg(
         *class_counts("d", on_day),
@@ -183,7 +192,8 @@ def day_metrics(base: DataFrame, history: DataFrame, calendar: DataFrame,
 
 
 def attach_day_rates(base: DataFrame, history: DataFrame, calendar: DataFrame,
-                     run_date: dt.date, cutoffs: DataFrame | None = None) -> DataFrame:
+                     run_date: dt.date, cutoffs: DataFrame | None = None,
+                     year_start_bound: bool = False) -> DataFrame:
     """Base rows with their four day rates, computed without evaluating the base rows twice.
 
     The base rows' own counts per (state, student) are window counts over
@@ -197,6 +207,8 @@ def attach_day_rates(base: DataFrame, history: DataFrame, calendar: DataFrame,
     stored = history.where((F.col("school_date") < F.lit(run_date))
                            & (F.col("academic_year") == F.lit(ay))
                            & F.col("student_id").isNotNull())
+    if year_start_bound:
+        stored = stored.where(F.col("school_date") >= F.lit(academic_year_start(ay)))
     stored = with_cutoffs(stored.select("student_id", "site_id", "school_date",
                                         "is_present", "is_tardy"), calendar, run_date, cutoffs)
     stored_counts = stored.groupBy("student_id").agg(

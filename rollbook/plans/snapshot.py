@@ -18,7 +18,8 @@ from rollbook.sources.tables import AttendanceInputs
 def daily_attendance(inputs: AttendanceInputs, run_date: dt.date,
                      as_of: dt.date | str | None = None,
                      states: tuple[str, ...] = FED_STATES,
-                     base: DataFrame | None = None) -> DataFrame:
+                     base: DataFrame | None = None,
+                     year_start_bound: bool = False) -> DataFrame:
     """Day rows of the run date with period counts and day and period rates.
 
     The plan is the base rows with their day rates (window counts of the
@@ -27,13 +28,19 @@ def daily_attendance(inputs: AttendanceInputs, run_date: dt.date,
     from one pass over this year's period rows. Both joined sides are unique
     per key, so the joins keep the base rows' multiplicity. Rows with a NULL
     student get NULL metrics and are spread over many tasks.
+
+    ``year_start_bound=True`` limits the stored-history and period scans to
+    the run date's academic year by date as well as by label, which prunes
+    older date partitions; it is exact when labels never run ahead of dates.
     """
     dates = RunDates.one(run_date)
     rc = RunCalendar(inputs.calendar, dates, run_date)
     if base is None:
         base = daily_base(inputs, dates, as_of=as_of, states=states, run_calendar=rc)
     cutoffs = rc.cutoffs()
-    with_days = attach_day_rates(base, inputs.history, inputs.calendar, run_date, cutoffs)
-    periods = period_metrics(inputs.periods, inputs.calendar, run_date, cutoffs)
+    with_days = attach_day_rates(base, inputs.history, inputs.calendar, run_date, cutoffs,
+                                 year_start_bound)
+    periods = period_metrics(inputs.periods, inputs.calendar, run_date, cutoffs,
+                             year_start_bound)
     full = left_join_nonnull(with_days, periods, ["student_id"])
     return full.select(*schemas.HISTORY_COLUMNS)
