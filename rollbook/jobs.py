@@ -23,8 +23,15 @@ from rollbook.functions.dates import academic_year_of
 from rollbook.operators import calendar as cal
 from rollbook.operators import daily, metrics
 from rollbook.operators.dates import RunDates
+from rollbook import session
+from rollbook.functions import dates as dates_fn
+from rollbook.operators import latest, quality, risk, summaries
+from rollbook.plans import backfill as bf
+from rollbook.plans import history as hist
+from rollbook.plans import run as runs
 from rollbook.plans.snapshot import daily_attendance as _daily_attendance
 from rollbook.sources import feeds as feed_io
+from rollbook.sources import tables
 from rollbook.sources.tables import load_inputs, scan_period_attendance, table_path
 
 RUN_DATE = dt.date(2024, 11, 18)
@@ -240,54 +247,45 @@ def current_academic_year(run_date: dt.date = RUN_DATE) -> int:
 # ------------------------------------------------------- history table
 
 def _history_source(spark: SparkSession, source: str) -> DataFrame:
-    from rollbook.sources.tables import scan_attendance_history
-    return scan_attendance_history(spark, table_path(source, "attendance_history"))
+    return tables.scan_attendance_history(spark, table_path(source, "attendance_history"))
 
 
 def _seeded_table(spark: SparkSession, source: str, label: str) -> str:
     """A new history table in the work area holding the stored rows with NULL metrics."""
-    from rollbook.plans import history as hist
-    from rollbook.session import work_area
-    path = work_area(spark, label) + "/history"
+    path = session.work_area(spark, label) + "/history"
     hist.create_history_table(spark, path, seed=_history_source(spark, source))
     return path
 
 
 def daily_attendance_run(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the daily load into a history table seeded from the stored rows; the run date's rows after it."""
-    from rollbook.plans import history as hist
-    from rollbook.plans.run import daily_attendance_run as run
     table = _seeded_table(spark, source, "daily-run")
-    run(spark, _inputs(spark, source), table, run_date, as_of=run_date)
+    runs.daily_attendance_run(spark, _inputs(spark, source), table, run_date, as_of=run_date)
     return hist.read_history(spark, table).where(F.col("school_date") == F.lit(run_date))
 
 
 def reload_attendance_day(spark: SparkSession, source: str,
                           run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the daily load twice for the same date; the whole table afterwards."""
-    from rollbook.plans import history as hist
-    from rollbook.plans.run import daily_attendance_run as run
     table = _seeded_table(spark, source, "reload")
     inputs = _inputs(spark, source)
-    run(spark, inputs, table, run_date, as_of=run_date)
-    run(spark, inputs, table, run_date, as_of=run_date)
+    runs.daily_attendance_run(spark, inputs, table, run_date, as_of=run_date)
+    runs.daily_attendance_run(spark, inputs, table, run_date, as_of=run_date)
     return hist.read_history(spark, table)
 
 
 def publish_view(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """After the daily load, the rows of the latest-day view."""
-    from rollbook.plans import history as hist
-    from rollbook.plans.run import daily_attendance_run as run
     table = _seeded_table(spark, source, "view")
     view = "daily_attendance_latest_" + table.rsplit("-", 1)[-1].split("/")[0]
-    run(spark, _inputs(spark, source), table, run_date, as_of=run_date, view_name=view)
+    runs.daily_attendance_run(spark, _inputs(spark, source), table, run_date, as_of=run_date,
+                              view_name=view)
     return spark.table(view)
 
 
 def replace_day(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE,
                 also: tuple[dt.date, ...] = (dt.date(2024, 11, 15),)) -> DataFrame:
     """Replace the run date and other listed dates with the run date's snapshot; the whole table."""
-    from rollbook.plans import history as hist
     table = _seeded_table(spark, source, "replace")
     inputs = _inputs(spark, source).with_history(hist.read_history_base(spark, table))
     rows = _daily_attendance(inputs, run_date, as_of=run_date)
@@ -297,7 +295,6 @@ def replace_day(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE,
 
 def append_rows(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Append the run date's snapshot to the stored rows without deduplication; the whole table."""
-    from rollbook.plans import history as hist
     table = _seeded_table(spark, source, "append")
     inputs = _inputs(spark, source).with_history(hist.read_history_base(spark, table))
     rows = _daily_attendance(inputs, run_date, as_of=run_date)
@@ -307,7 +304,6 @@ def append_rows(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE)
 
 def delete_day(spark: SparkSession, source: str, day: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
     """Remove one school date from a table of the stored rows; the twelve base columns afterwards."""
-    from rollbook.plans import history as hist
     table = _seeded_table(spark, source, "delete")
     hist.delete_days(spark, table, [day])
     return hist.read_history_base(spark, table)
@@ -315,40 +311,34 @@ def delete_day(spark: SparkSession, source: str, day: dt.date = dt.date(2024, 11
 
 def latest_attendance(spark: SparkSession, source: str) -> DataFrame:
     """Stored rows of each visible site's latest school date."""
-    from rollbook.plans import history as hist
     return hist.latest_rows(_history_source(spark, source))
 
 
 def exclude_sites(spark: SparkSession, source: str) -> DataFrame:
     """Stored rows without the hidden site (and without rows of unknown site)."""
-    from rollbook.operators.latest import exclude_sites as exclude
-    return exclude(_history_source(spark, source))
+    return latest.exclude_sites(_history_source(spark, source))
 
 
 def last_day_per_site(spark: SparkSession, source: str) -> DataFrame:
     """Latest stored school date of each site."""
-    from rollbook.operators.latest import last_day_per_site as last_day
-    return last_day(_history_source(spark, source))
+    return latest.last_day_per_site(_history_source(spark, source))
 
 
 def scan_school_calendar(spark: SparkSession, source: str) -> DataFrame:
     """The calendar read with its declared schema."""
-    from rollbook.sources.tables import scan_school_calendar as scan
-    return scan(spark, table_path(source, "school_calendar"))
+    return tables.scan_school_calendar(spark, table_path(source, "school_calendar"))
 
 
 def scan_enrolment_roster(spark: SparkSession, source: str) -> DataFrame:
     """The roster read with its declared schema."""
-    from rollbook.sources.tables import scan_enrolment_roster as scan
-    return scan(spark, table_path(source, "enrolment_roster"))
+    return tables.scan_enrolment_roster(spark, table_path(source, "enrolment_roster"))
 
 
 def scan_period_attendance_for_run(spark: SparkSession, source: str,
                                    run_date: dt.date = RUN_DATE) -> DataFrame:
     """Period rows of the dates one daily run needs: its academic year up to the run date."""
-    from rollbook.functions.dates import academic_year_start
     return scan_period_attendance(spark, table_path(source, "period_attendance"),
-                                  start=academic_year_start(academic_year_of(run_date)),
+                                  start=dates_fn.academic_year_start(academic_year_of(run_date)),
                                   end=run_date)
 
 
@@ -368,10 +358,8 @@ SPAN_END = dt.date(2024, 12, 20)
 def attendance_backfill(spark: SparkSession, source: str, start: dt.date = BACKFILL_START,
                         end: dt.date = BACKFILL_END) -> DataFrame:
     """Backfill a range of run dates into a table seeded from the stored rows; the range's rows after it."""
-    from rollbook.plans import history as hist
-    from rollbook.plans.backfill import backfill
     table = _seeded_table(spark, source, "backfill")
-    backfill(spark, _inputs(spark, source), table, start, end, view_name=None)
+    bf.backfill(spark, _inputs(spark, source), table, start, end, view_name=None)
     return hist.read_history(spark, table).where(
         (F.col("school_date") >= F.lit(start)) & (F.col("school_date") <= F.lit(end)))
 
@@ -379,11 +367,8 @@ def attendance_backfill(spark: SparkSession, source: str, start: dt.date = BACKF
 def rebuild_history(spark: SparkSession, source: str, start: dt.date = SPAN_START,
                     end: dt.date = SPAN_END) -> DataFrame:
     """Rebuild the history table from nothing by loading every run date of the span in order."""
-    from rollbook.plans import history as hist
-    from rollbook.plans.backfill import backfill
-    from rollbook.session import work_area
-    table = work_area(spark, "rebuild") + "/history"
-    backfill(spark, _inputs(spark, source), table, start, end, view_name=None)
+    table = session.work_area(spark, "rebuild") + "/history"
+    bf.backfill(spark, _inputs(spark, source), table, start, end, view_name=None)
     return hist.read_history(spark, table)
 
 
@@ -395,126 +380,106 @@ def _typed_feeds(spark: SparkSession, source: str) -> DataFrame:
 
 def period_counts_all_days(spark: SparkSession, source: str) -> DataFrame:
     """Daily period counts of every student and school date."""
-    from rollbook.operators.summaries import period_counts_all_days as counts
-    return counts(_inputs(spark, source).periods)
+    return summaries.period_counts_all_days(_inputs(spark, source).periods)
 
 
 def site_daily_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per site and date period summary."""
-    from rollbook.operators.summaries import site_daily_summary as summary
-    return summary(_inputs(spark, source).periods)
+    return summaries.site_daily_summary(_inputs(spark, source).periods)
 
 
 def history_site_daily_rates(spark: SparkSession, source: str) -> DataFrame:
     """Per site, date and expeditions flag day rates of stored history."""
-    from rollbook.operators.summaries import history_site_daily_rates as rates
-    return rates(_history_source(spark, source))
+    return summaries.history_site_daily_rates(_history_source(spark, source))
 
 
 def history_student_ytd_rates(spark: SparkSession, source: str) -> DataFrame:
     """Stored day shares per student and academic year."""
-    from rollbook.operators.summaries import history_student_ytd_rates as rates
-    return rates(_history_source(spark, source))
+    return summaries.history_student_ytd_rates(_history_source(spark, source))
 
 
 def student_period_rates_by_year(spark: SparkSession, source: str) -> DataFrame:
     """Period shares per student and academic-year label."""
-    from rollbook.operators.summaries import student_period_rates_by_year as rates
-    return rates(_inputs(spark, source).periods)
+    return summaries.student_period_rates_by_year(_inputs(spark, source).periods)
 
 
 def latest_day_site_summary(spark: SparkSession, source: str) -> DataFrame:
     """Rows, students and present share of each visible site's latest stored day."""
-    from rollbook.operators.summaries import latest_day_site_summary as summary
-    from rollbook.plans import history as hist
-    return summary(hist.latest_rows(_history_source(spark, source)))
+    return summaries.latest_day_site_summary(hist.latest_rows(_history_source(spark, source)))
 
 
 def approx_students_per_site(spark: SparkSession, source: str) -> DataFrame:
     """Approximate distinct students with period rows per site."""
-    from rollbook.operators.summaries import approx_students_per_site as approx
-    return approx(_inputs(spark, source).periods)
+    return summaries.approx_students_per_site(_inputs(spark, source).periods)
 
 
 def approx_present_rate_quantiles(spark: SparkSession, source: str,
                                   run_date: dt.date = RUN_DATE) -> DataFrame:
     """Approximate median and 90th percentile of students' present shares per site this year."""
-    from rollbook.operators.summaries import approx_present_rate_quantiles as quantiles
-    return quantiles(_inputs(spark, source).periods, academic_year_of(run_date))
+    return summaries.approx_present_rate_quantiles(_inputs(spark, source).periods, academic_year_of(run_date))
 
 
 def sis_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Feed student-days with disagreeing values."""
-    from rollbook.operators.quality import sis_conflicts as conflicts
-    return conflicts(_typed_feeds(spark, source))
+    return quality.sis_conflicts(_typed_feeds(spark, source))
 
 
 def roster_without_sis(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Enrolled students at open sites with no feed row on the run date."""
-    from rollbook.operators.quality import roster_without_sis as missing
     inputs = _inputs(spark, source)
-    return missing(inputs.roster, inputs.calendar, feed_io.ingest_sis_feeds(inputs.feeds),
+    return quality.roster_without_sis(inputs.roster, inputs.calendar, feed_io.ingest_sis_feeds(inputs.feeds),
                    run_date)
 
 
 def sis_orphans(spark: SparkSession, source: str) -> DataFrame:
     """Feed rows that belong to no roster student."""
-    from rollbook.operators.quality import sis_orphans as orphans
     inputs = _inputs(spark, source)
-    return orphans(feed_io.ingest_sis_feeds(inputs.feeds), inputs.roster)
+    return quality.sis_orphans(feed_io.ingest_sis_feeds(inputs.feeds), inputs.roster)
 
 
 def periods_without_roster(spark: SparkSession, source: str) -> DataFrame:
     """Per date, period rows whose student has no roster row that day."""
-    from rollbook.operators.quality import periods_without_roster as orphans
     inputs = _inputs(spark, source)
-    return orphans(inputs.periods, inputs.roster)
+    return quality.periods_without_roster(inputs.periods, inputs.roster)
 
 
 def duplicate_period_rows(spark: SparkSession, source: str) -> DataFrame:
     """Period rows loaded more than once."""
-    from rollbook.operators.quality import duplicate_period_rows as dups
-    return dups(_inputs(spark, source).periods)
+    return quality.duplicate_period_rows(_inputs(spark, source).periods)
 
 
 def late_period_rows(spark: SparkSession, source: str) -> DataFrame:
     """Per date, late-loaded period rows and the largest delay."""
-    from rollbook.operators.quality import late_period_rows as late
-    return late(_inputs(spark, source).periods)
+    return quality.late_period_rows(_inputs(spark, source).periods)
 
 
 def academic_year_mismatches(spark: SparkSession, source: str) -> DataFrame:
     """Rows whose academic-year label disagrees with their date, per source table."""
-    from rollbook.operators.quality import academic_year_mismatches as mismatches
     inputs = _inputs(spark, source)
-    return mismatches({"enrolment_roster": inputs.roster,
+    return quality.academic_year_mismatches({"enrolment_roster": inputs.roster,
                        "period_attendance": inputs.periods,
                        "attendance_history": inputs.history})
 
 
 def roster_state_values(spark: SparkSession, source: str) -> DataFrame:
     """Roster state texts that are not an exact known code."""
-    from rollbook.operators.quality import roster_state_values as values
-    return values(_inputs(spark, source).roster)
+    return quality.roster_state_values(_inputs(spark, source).roster)
 
 
 def cross_state_enrolments(spark: SparkSession, source: str) -> DataFrame:
     """Student-days enrolled in both fed states."""
-    from rollbook.operators.quality import cross_state_enrolments as cross
-    return cross(_inputs(spark, source).roster)
+    return quality.cross_state_enrolments(_inputs(spark, source).roster)
 
 
 def site_changes(spark: SparkSession, source: str) -> DataFrame:
     """Changes of school between consecutive enrolment days."""
-    from rollbook.operators.quality import site_changes as changes
-    return changes(_inputs(spark, source).roster)
+    return quality.site_changes(_inputs(spark, source).roster)
 
 
 def history_drift(spark: SparkSession, source: str,
                   day: dt.date = dt.date(2024, 11, 15)) -> DataFrame:
     """Stored versus recomputed day tuples of a date."""
-    from rollbook.operators.quality import history_drift as drift
-    return drift(_inputs(spark, source), day)
+    return quality.history_drift(_inputs(spark, source), day)
 
 
 # ------------------------------------------------------------ absence risk
@@ -527,7 +492,6 @@ def absence_risk_model(spark: SparkSession, source: str,
     school date: the student, that date and the modelled probability of
     being absent on the next school day.
     """
-    from rollbook.operators import risk
     inputs = _inputs(spark, source)
     model = risk.train(inputs.history, inputs.periods, split)
     latest = inputs.history.agg(F.max("school_date")).first()[0]
