@@ -497,3 +497,8 @@ def absence_risk_model(spark: SparkSession, source: str,
     latest = inputs.history.agg(F.max("school_date")).first()[0]
     following = latest + dt.timedelta(days=3 if latest.weekday() == 4 else 1)
     return risk.score(model, inputs.history, inputs.periods, latest, following.weekday())
+
+
+def chronic_absence(spark: SparkSession, source: str) -> DataFrame:
+    """Chronically absent students (present under 90% of stored days) per site and academic year."""
+    return summaries.chronic_absence(_history_source(spark, source))

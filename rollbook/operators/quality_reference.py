@@ -132,3 +132,14 @@ HISTORY_DRIFT_SQL = f"""WITH {BASE.replace(RUN_DATE, "DATE '2024-11-15'")}, stor
 (SELECT 'stored' AS side, * FROM (SELECT * FROM stored EXCEPT SELECT * FROM fresh))
 UNION ALL
 (SELECT 'recomputed' AS side, * FROM (SELECT * FROM fresh EXCEPT SELECT * FROM stored))"""
+
+CHRONIC_ABSENCE_SQL = f"""WITH per_student AS (
+    SELECT site_id, academic_year, student_id, COUNT(*) AS n,
+        COUNT(*) FILTER (WHERE is_present) AS k
+    FROM attendance_history WHERE student_id IS NOT NULL AND site_id IS NOT NULL
+    GROUP BY site_id, academic_year, student_id
+)
+SELECT site_id, academic_year, COUNT(*) AS n_students,
+    COUNT(*) FILTER (WHERE k * 100 < n * 90) AS n_chronic,
+    {_pct("COUNT(*) FILTER (WHERE k * 100 < n * 90)", "COUNT(*)")} AS pct_chronic
+FROM per_student GROUP BY site_id, academic_year"""

@@ -120,3 +120,22 @@ def approx_present_rate_quantiles(periods: DataFrame, year: int, accuracy: int =
         F.percentile_approx("rate", [0.5, 0.9], accuracy).alias("q"))
     return q.select("site_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
+
+
+def chronic_absence(history: DataFrame, threshold_pct: int = 90) -> DataFrame:
+    """Per site and academic year: students, chronically absent students and their share.
+
+    A student is chronically absent at a site in a year when they were
+    present on under ``threshold_pct`` percent of their stored days there
+    (days with unknown presence count as not present), tested exactly in
+    integers. Students are first reduced to one row per site and year, then
+    counted per site and year.
+    """
+    per_student = (history.where(F.col("student_id").isNotNull() & F.col("site_id").isNotNull())
+                   .groupBy("site_id", "academic_year", "student_id")
+                   .agg(_n(), F.count_if(F.col("is_present")).alias("k")))
+    chronic = F.col("k") * 100 < F.col("n") * threshold_pct
+    per_site = per_student.groupBy("site_id", "academic_year").agg(
+        F.count(F.lit(1)).alias("n_students"),
+        F.count_if(chronic).cast("long").alias("n_chronic"))
+    return per_site.withColumn("pct_chronic", rounded_percent("n_chronic", "n_students"))
