@@ -41,7 +41,7 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str],
     task after an executor loss sends every row to the same place again.
     """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
+    row_hash = F.expr("xxhash64(*)")
     spread_left = F.when(any_null, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
     all_set = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
     # Depends on the keys, so the optimizer keeps it as a join key instead of folding it.

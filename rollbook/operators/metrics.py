@@ -215,7 +215,7 @@ def attach_day_rates(base: DataFrame, history: DataFrame, calendar: DataFrame,
         *_day_counts("hy"), *_day_counts("hw", "in_window"))
 
     spread = F.when(F.col("student_id").isNull(),
-                    F.pmod(F.xxhash64(*[F.col(c) for c in base.columns]), F.lit(NULL_KEY_BUCKETS))
+                    F.pmod(F.expr("xxhash64(*)"), F.lit(NULL_KEY_BUCKETS))
                     ).otherwise(F.lit(0))
     own = ["state", "student_id", "_own_spread"]
     counted = base.withColumn("_own_spread", spread).select(
