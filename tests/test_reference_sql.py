@@ -16,7 +16,7 @@ _JOBS = {name: getattr(jobs, name) for name in _SQL if hasattr(jobs, name)}
 
 # Slower write-path jobs run on the smallest folder only.
 _WRITES = {"daily_attendance_run", "reload_attendance_day", "publish_view", "replace_day",
-           "append_rows", "delete_day"}
+           "append_rows", "delete_day", "attendance_backfill", "rebuild_history"}
 
 
 @pytest.fixture(scope="module")
