@@ -37,7 +37,8 @@ def sis_on_day(feeds: dict[str, DataFrame], dates: RunDates) -> DataFrame:
 
     Columns: state, sis_student_id, school_date, value, is_present.
     """
-    typed = ingest_sis_feeds(feeds)
+    narrowed = {state: dates.restrict_text(raw, "_calendardate") for state, raw in feeds.items()}
+    typed = ingest_sis_feeds(narrowed)
     return (dates.restrict(typed, "school_date")
             .select("state", "sis_student_id", "school_date", "value", "is_present"))
 

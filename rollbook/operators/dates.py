@@ -42,6 +42,20 @@ class RunDates:
         return cls(frame=checked_broadcast(frame.select("run_date").distinct()),
                    start=start, end=end)
 
+    def restrict_text(self, df: DataFrame, column: str) -> DataFrame:
+        """Rows whose date text could name a run date, as a filter Parquet can push down.
+
+        Every accepted feed layout starts with the ISO date, so the text of a
+        matching row starts with a run date's ISO text: a prefix test for one
+        date, a string range for many. This only narrows the rows; parsing
+        still decides.
+        """
+        c = F.col(column)
+        if self.day is not None:
+            return df.where(c.startswith(self.day.isoformat()))
+        after_end = (self.end + dt.timedelta(days=1)).isoformat()
+        return df.where((c >= F.lit(self.start.isoformat())) & (c < F.lit(after_end)))
+
     def restrict(self, df: DataFrame, column: str | Column) -> DataFrame:
         """Rows of ``df`` whose date column is one of the run dates."""
         c = F.col(column) if isinstance(column, str) else column

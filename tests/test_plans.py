@@ -13,6 +13,7 @@ def test_snapshot_plan_stays_in_the_jvm(spark, data_dir):
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan
     assert "PushedFilters: [IsNotNull(school_date), EqualTo(school_date,2024-11-18)" in plan
+    assert "StringStartsWith(_calendardate,2024-11-18)" in plan
 
 
 def test_period_scan_is_pruned_to_needed_columns(spark, data_dir):
