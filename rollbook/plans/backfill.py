@@ -43,7 +43,7 @@ from rollbook.operators.daily import FED_STATES, daily_base
 from rollbook.operators.dates import RunDates, date_table
 from rollbook.operators.joins import left_join_nonnull
 from rollbook.plans import history as hist
-from rollbook.session import materialise
+from rollbook.session import materialise, remove_made
 from rollbook.sources.tables import AttendanceInputs
 
 TRAILING_SCHOOL_DAYS = 5
@@ -135,7 +135,8 @@ def _counts(classes: list[str]) -> list[Column]:
 def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
                          start: dt.date, end: dt.date,
                          states: tuple[str, ...] = FED_STATES,
-                         spark: SparkSession | None = None) -> DataFrame:
+                         spark: SparkSession | None = None,
+                         made: list[str] | None = None) -> DataFrame:
     """The 34-column snapshot of every run date in ``run_dates`` (column ``run_date``).
 
     ``inputs.history`` holds the stored base rows; stored rows of the run
@@ -148,7 +149,7 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
     if spark is not None:
         # Base rows feed four branches below; computing them once and reading
         # them back keeps the joins that build them from running four times.
-        base = materialise(spark, base, "backfill-base")
+        base = materialise(spark, base, "backfill-base", made)
 
     run_set = dates.frame
     stored = inputs.history.where(F.col("school_date") <= F.lit(end))
@@ -172,8 +173,8 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
         # Each partial table feeds several branches (rows entering and leaving
         # the window, the run date's own counts); writing them once keeps the
         # scans and aggregations behind them from running again.
-        day_parts = materialise(spark, day_parts, "backfill-day-parts")
-        period_parts = materialise(spark, period_parts, "backfill-period-parts")
+        day_parts = materialise(spark, day_parts, "backfill-day-parts", made)
+        period_parts = materialise(spark, period_parts, "backfill-period-parts", made)
 
     day_vals = {"n": F.col("n"), **{c: F.col(c) for c in DAY_CLASSES}}
     per_vals = {"n": F.col("n"), **{c: F.col(c) for c in RATE_CLASSES}}
@@ -306,9 +307,11 @@ def backfill(spark: SparkSession, inputs: AttendanceInputs, table: str,
         chunk = todo[i:i + size]
         stored = hist.read_history_base(spark, table)
         frame = date_table(spark, chunk)
+        made: list[str] = []
         rows = attendance_for_dates(inputs.with_history(stored), frame, chunk[0], chunk[-1],
-                                    states, spark)
+                                    states, spark, made)
         hist.replace_days(spark, rows, table, chunk)
+        remove_made(spark, made)
         _record(spark, table, start, end, chunk, "done")
         written.extend(chunk)
         if on_written is not None:

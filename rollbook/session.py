@@ -64,13 +64,26 @@ def work_area(spark: SparkSession, label: str) -> str:
     return f"{base}/rollbook-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialise(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+def materialise(spark: SparkSession, df: DataFrame, label: str,
+                made: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     Cuts the lineage (a lost executor recomputes from the written files, not
     from the original inputs) and lets several later branches share one
-    computation.
+    computation. The folder is appended to ``made`` so the caller can remove
+    it with ``remove_made`` once everything reading it has run.
     """
     path = work_area(spark, label)
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_made(spark: SparkSession, made: list[str]) -> None:
+    """Delete folders this run created with ``materialise`` (and only those)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while made:
+        jpath = jvm.org.apache.hadoop.fs.Path(made.pop())
+        jpath.getFileSystem(conf).delete(jpath, True)

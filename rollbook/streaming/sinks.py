@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.session import materialise
+from rollbook.session import materialise, remove_made
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -28,9 +28,11 @@ def upsert_partitioned(batch: DataFrame, path: str, keys: list[str], partition:
     overwrite; other partitions are not read or written.
     """
     spark = batch.sparkSession
-    staged = materialise(spark, batch, "stream-batch")
+    made: list[str] = []
+    staged = materialise(spark, batch, "stream-batch", made)
     touched = [r[0] for r in staged.select(partition).distinct().collect()]
     if not touched:
+        remove_made(spark, made)
         return
     merged = staged
     if _exists(spark, path):
@@ -40,9 +42,10 @@ def upsert_partitioned(batch: DataFrame, path: str, keys: list[str], partition:
             in_touched = in_touched | F.col(partition).isNull()
         kept = stored.where(in_touched).join(staged.select(*keys), keys, "left_anti")
         merged = kept.unionByName(staged)
-    (materialise(spark, merged, "stream-merged")
+    (materialise(spark, merged, "stream-merged", made)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
+    remove_made(spark, made)
 
 
 def upsert_snapshot(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> None:
