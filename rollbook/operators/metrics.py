@@ -158,6 +158,27 @@ def _day_counts(prefix: str, within: str | None = None) -> list[Column]:
     return class_counts(prefix, within, DAY_CLASSES)
 
 
+def stored_day_counts(history: DataFrame, calendar: DataFrame, run_date: dt.date,
+                      cutoffs: DataFrame | None = None,
+                      year_start_bound: bool = False) -> DataFrame:
+    """This year's earlier stored day rows reduced to counts per student.
+
+    Columns: student_id, then rows, present and present-tardy counts for the
+    year (``hy_*``) and for the trailing window (``hw_*``). Partial counts
+    are combined before the shuffle.
+    """
+    ay = academic_year_of(run_date)
+    stored = history.where((F.col("school_date") < F.lit(run_date))
+                           & (F.col("academic_year") == F.lit(ay))
+                           & F.col("student_id").isNotNull())
+    if year_start_bound:
+        stored = stored.where(F.col("school_date") >= F.lit(academic_year_start(ay)))
+    stored = with_cutoffs(stored.select("student_id", "site_id", "school_date",
+                                        "is_present", "is_tardy"), calendar, run_date, cutoffs)
+    return stored.groupBy("student_id").agg(
+        *_day_counts("hy"), *_day_counts("hw", "in_window"))
+
+
 def day_metrics(base: DataFrame, history: DataFrame, calendar: DataFrame,
                 run_date: dt.date, cutoffs: DataFrame | None = None) -> DataFrame:
     """Day rates per (state, student): year to date and over the trailing window.
@@ -167,14 +188,7 @@ def day_metrics(base: DataFrame, history: DataFrame, calendar: DataFrame,
     or state. Stored rows are reduced to counts per student once (partial
     aggregation before the shuffle) and then added to each state's own counts.
     """
-    ay = academic_year_of(run_date)
-    stored = history.where((F.col("school_date") < F.lit(run_date))
-                           & (F.col("academic_year") == F.lit(ay))
-                           & F.col("student_id").isNotNull())
-    stored = with_cutoffs(stored.select("student_id", "site_id", "school_date",
-                                        "is_present", "is_tardy"), calendar, run_date, cutoffs)
-    stored_counts = stored.groupBy("student_id").agg(
-        *_day_counts("hy"), *_day_counts("hw", "in_window"))
+    stored_counts = stored_day_counts(history, calendar, run_date, cutoffs)
     # Every base row is dated the run date, which is inside every site's window.
     own = (base.where(F.col("student_id").isNotNull())
            .groupBy("state", "student_id").agg(*_day_counts("b")))
@@ -203,16 +217,7 @@ def attach_day_rates(base: DataFrame, history: DataFrame, calendar: DataFrame,
     """
     from rollbook.operators.joins import NULL_KEY_BUCKETS, left_join_nonnull
 
-    ay = academic_year_of(run_date)
-    stored = history.where((F.col("school_date") < F.lit(run_date))
-                           & (F.col("academic_year") == F.lit(ay))
-                           & F.col("student_id").isNotNull())
-    if year_start_bound:
-        stored = stored.where(F.col("school_date") >= F.lit(academic_year_start(ay)))
-    stored = with_cutoffs(stored.select("student_id", "site_id", "school_date",
-                                        "is_present", "is_tardy"), calendar, run_date, cutoffs)
-    stored_counts = stored.groupBy("student_id").agg(
-        *_day_counts("hy"), *_day_counts("hw", "in_window"))
+    stored_counts = stored_day_counts(history, calendar, run_date, cutoffs, year_start_bound)
 
     spread = F.when(F.col("student_id").isNull(),
                     F.pmod(F.expr("xxhash64(*)"), F.lit(NULL_KEY_BUCKETS))
