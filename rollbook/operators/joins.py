@@ -44,8 +44,9 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str],
     row_hash = F.expr("xxhash64(*)")
     spread_left = F.when(any_null, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
     all_set = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    # Depends on the keys, so the optimizer keeps it as a join key instead of folding it.
-    spread_right = F.when(all_set, F.lit(0))
+    # Always 0, but computed from the keys (bucket of a one-bucket hash), so the
+    # optimizer cannot fold it into a constant and drop it from the join keys.
+    spread_right = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(1))
     lhs = left.withColumn("_spread", spread_left.cast("long"))
     rhs = right.where(all_set).withColumn("_spread", spread_right.cast("long"))
     return lhs.join(rhs, [*keys, "_spread"], how).drop("_spread")
