@@ -132,17 +132,35 @@ def _counts(classes: list[str]) -> list[Column]:
         F.count_if(preds[c]).cast("long").alias(c) for c in classes]
 
 
+def period_partials(periods: DataFrame, calendar: DataFrame, end: dt.date,
+                    run_calendar: RunCalendar | None = None) -> DataFrame:
+    """Period rows up to ``end`` reduced to class counts per student, site, date and year,
+    with the date each contribution leaves the trailing window.
+
+    They depend only on the period table, so one backfill computes them once
+    for all of its chunks.
+    """
+    rc = run_calendar or RunCalendar(calendar, RunDates.one(end))
+    rows = periods.where((F.col("school_date") <= F.lit(end)) & F.col("student_id").isNotNull())
+    parts = (rows.groupBy("student_id", "site_id", "school_date", "academic_year")
+             .agg(*_counts(PERIOD_CLASSES)))
+    return with_window_end(parts, rc.mark(window_ends(calendar)),
+                           rc.mark(site_window_bounds(calendar)))
+
+
 def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
                          start: dt.date, end: dt.date,
                          states: tuple[str, ...] = FED_STATES,
                          spark: SparkSession | None = None,
-                         made: list[str] | None = None) -> DataFrame:
+                         made: list[str] | None = None,
+                         period_parts: DataFrame | None = None) -> DataFrame:
     """The 34-column snapshot of every run date in ``run_dates`` (column ``run_date``).
 
     ``inputs.history`` holds the stored base rows; stored rows of the run
     dates themselves are treated as replaced. Each run date's rows carry the
     run date as ``as_of``. Equals loading the run dates in ascending order.
     """
+    shared_periods = period_parts is not None
     dates = RunDates.table(run_dates, start, end)
     rc = RunCalendar(inputs.calendar, dates)
     base = daily_base(inputs, dates, as_of=None, states=states, run_calendar=rc)
@@ -160,21 +178,18 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
     day_parts = (day_rows.groupBy("student_id", "site_id", "school_date", "academic_year")
                  .agg(*_counts(DAY_CLASSES)))
 
-    periods = inputs.periods.where((F.col("school_date") <= F.lit(end))
-                                   & F.col("student_id").isNotNull())
-    period_parts = (periods.groupBy("student_id", "site_id", "school_date", "academic_year")
-                    .agg(*_counts(PERIOD_CLASSES)))
-
     ends = rc.mark(window_ends(inputs.calendar))
     bounds = rc.mark(site_window_bounds(inputs.calendar))
     day_parts = with_window_end(day_parts, ends, bounds)
-    period_parts = with_window_end(period_parts, ends, bounds)
+    if period_parts is None:
+        period_parts = period_partials(inputs.periods, inputs.calendar, end, rc)
     if spark is not None:
         # Each partial table feeds several branches (rows entering and leaving
         # the window, the run date's own counts); writing them once keeps the
         # scans and aggregations behind them from running again.
         day_parts = materialise(spark, day_parts, "backfill-day-parts", made)
-        period_parts = materialise(spark, period_parts, "backfill-period-parts", made)
+        if not shared_periods:
+            period_parts = materialise(spark, period_parts, "backfill-period-parts", made)
 
     day_vals = {"n": F.col("n"), **{c: F.col(c) for c in DAY_CLASSES}}
     per_vals = {"n": F.col("n"), **{c: F.col(c) for c in RATE_CLASSES}}
@@ -303,19 +318,27 @@ def backfill(spark: SparkSession, inputs: AttendanceInputs, table: str,
     todo = [d for d in eligible if d not in done]
     size = dates_per_write or max(len(todo), 1)
     written = []
+    shared: list[str] = []
+    periods = None
+    if len(todo) > size:
+        # Several chunks: the period partials do not depend on the table, so
+        # they are computed once for the whole range.
+        periods = materialise(spark, period_partials(inputs.periods, inputs.calendar, todo[-1]),
+                              "backfill-periods", shared)
     for i in range(0, len(todo), size):
         chunk = todo[i:i + size]
         stored = hist.read_history_base(spark, table)
         frame = date_table(spark, chunk)
         made: list[str] = []
         rows = attendance_for_dates(inputs.with_history(stored), frame, chunk[0], chunk[-1],
-                                    states, spark, made)
+                                    states, spark, made, periods)
         hist.replace_days(spark, rows, table, chunk)
         remove_made(spark, made)
         _record(spark, table, start, end, chunk, "done")
         written.extend(chunk)
         if on_written is not None:
             on_written(chunk)
+    remove_made(spark, shared)
     _record(spark, table, start, end, [], "finished")
     if view_name:
         hist.publish_view(spark, table, view_name)
