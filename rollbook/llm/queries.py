@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.decontamination import is_contaminated, with_benchmark_hits
+from rollbook.llm.language_model import fit_language_model, perplexity, score_documents
 from rollbook.llm.lines import LineIndex
 from rollbook.llm.mixing import with_copies, word_count
 from rollbook.llm.quality import fit_quality, quality_score
+from rollbook.llm.rules import with_quality_rules
 from rollbook.llm.secret_scan import secret_spans
+from rollbook.llm.sharding import with_shards
 from rollbook.llm.simhash import near_duplicates
 from rollbook.llm.toxicity import fit_toxicity, toxicity_score
 
@@ -85,3 +88,27 @@ def near_duplicate_components(spark: SparkSession, source: str) -> DataFrame:
     """Fingerprint and group of near-duplicates of every document."""
     found = near_duplicates(table(spark, source, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def quality_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Counts and verdicts of the quality rules for every document."""
+    judged = with_quality_rules(table(spark, source, "documents").select("doc_id", "text"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "character_distance", "word_distance")
+
+
+def even_shards(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal bytes."""
+    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    documents = table(spark, source, "documents").select("doc_id", "source", "text", crc.alias("text_crc32"))
+    return with_shards(documents, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def text_probability(spark: SparkSession, source: str) -> DataFrame:
+    """Log10 probability of every document under a language model learnt from those not held out."""
+    documents, held_out = table(spark, source, "documents").select("doc_id", "text"), fold("doc_id", 7) == 2
+    model = fit_language_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score", perplexity("score", "n_tokens").alias("perplexity"))
