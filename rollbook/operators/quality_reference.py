@@ -133,11 +133,15 @@ HISTORY_DRIFT_SQL = f"""WITH {BASE.replace(RUN_DATE, "DATE '2024-11-15'")}, stor
 UNION ALL
 (SELECT 'recomputed' AS side, * FROM (SELECT * FROM fresh EXCEPT SELECT * FROM stored))"""
 
-CHRONIC_ABSENCE_SQL = f"""WITH per_student AS (
+CHRONIC_ABSENCE_SQL = f"""WITH per_day AS (
+    SELECT site_id, academic_year, student_id, school_date, bool_or(is_present) AS is_present
+    FROM attendance_history
+    WHERE student_id IS NOT NULL AND site_id IS NOT NULL AND is_present IS NOT NULL
+    GROUP BY ALL
+), per_student AS (
     SELECT site_id, academic_year, student_id, COUNT(*) AS n,
         COUNT(*) FILTER (WHERE is_present) AS k
-    FROM attendance_history WHERE student_id IS NOT NULL AND site_id IS NOT NULL
-    GROUP BY site_id, academic_year, student_id
+    FROM per_day GROUP BY site_id, academic_year, student_id
 )
 SELECT site_id, academic_year, COUNT(*) AS n_students,
     COUNT(*) FILTER (WHERE k * 100 < n * 90) AS n_chronic,

@@ -76,28 +76,16 @@ def latest_day_site_summary(latest: DataFrame) -> DataFrame:
                       rounded_percent("k_present", "n_rows").alias("pct_present"))
 
 
-def approx_students_per_site(periods: DataFrame, relative_error: float = 0.01,
-                             exact_below: int = 2000) -> DataFrame:
+def approx_students_per_site(periods: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Approximate distinct students with period rows at each site.
 
-    A HyperLogLog++ sketch per site is merged from per-task partial sketches,
-    so a very large school costs a fixed amount of memory. Its error is
-    relative only for large counts, so sites whose estimate is below
-    ``exact_below`` are counted exactly (their distinct ids are few by
-    construction); above it a 1% standard error keeps estimates well within
-    a few percent.
+    Each task sends one HyperLogLog sketch per site, so a very large school
+    costs a fixed amount of memory. With 2**14 buckets the standard error is
+    under 1%, and small sites are counted exactly.
     """
-    rows = periods.where(F.col("site_id").isNotNull())
-    sketch = rows.groupBy("site_id").agg(
-        F.approx_count_distinct("student_id", relative_error).alias("estimate"))
-    small = sketch.where(F.col("estimate") < exact_below).select("site_id")
-    exact = (rows.where(F.col("student_id").isNotNull())
-             .join(small, "site_id", "left_semi")
-             .select("site_id", "student_id").distinct()
-             .groupBy("site_id").agg(F.count(F.lit(1)).alias("exact")))
-    return (sketch.join(exact, "site_id", "left")
-            .select("site_id", F.coalesce(F.col("exact"), F.col("estimate"))
-                    .cast("double").alias("approx_students")))
+    return (periods.where(F.col("site_id").isNotNull()).groupBy("site_id")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("student_id", log2_buckets))
+                 .cast("double").alias("approx_students")))
 
 
 def present_rates_by_site(periods: DataFrame, year: int) -> DataFrame:
@@ -126,13 +114,16 @@ def chronic_absence(history: DataFrame, threshold_pct: int = 90) -> DataFrame:
     """Per site and academic year: students, chronically absent students and their share.
 
     A student is chronically absent at a site in a year when they were
-    present on under ``threshold_pct`` percent of their stored days there
-    (days with unknown presence count as not present), tested exactly in
-    integers. Students are first reduced to one row per site and year, then
-    counted per site and year.
+    present on under ``threshold_pct`` percent of the stored days there on
+    which their presence is known, tested exactly in integers. A day counts
+    once however many rows it has, as present if any of them says so.
+    Students without a known day are left out.
     """
-    per_student = (history.where(F.col("student_id").isNotNull() & F.col("site_id").isNotNull())
-                   .groupBy("site_id", "academic_year", "student_id")
+    per_day = (history.where(F.col("student_id").isNotNull() & F.col("site_id").isNotNull()
+                             & F.col("is_present").isNotNull())
+               .groupBy("site_id", "academic_year", "student_id", "school_date")
+               .agg(F.max("is_present").alias("is_present")))
+    per_student = (per_day.groupBy("site_id", "academic_year", "student_id")
                    .agg(_n(), F.count_if(F.col("is_present")).alias("k")))
     chronic = F.col("k") * 100 < F.col("n") * threshold_pct
     per_site = per_student.groupBy("site_id", "academic_year").agg(

@@ -1,9 +1,7 @@
 """Reference SQL (DuckDB) for the daily snapshot and the history-table jobs.
 
 Statements run over the input tables registered under their own names, for
-run date 2024-11-18 loaded the same day. The snapshot is the base rows
-left-joined to six per-student metric relations, each computed with window
-counts, as the metrics were first written.
+run date 2024-11-18 loaded the same day.
 """
 
 from rollbook.operators.reference import (
@@ -16,28 +14,15 @@ from rollbook.operators.reference import (
     PERIODS_YTD,
 )
 
-METRIC_SELECT = """
-    pt.num_periods_today, pt.num_periods_present_today, pt.num_periods_present_tardy_today,
-    pt.num_periods_present_not_tardy_today, pt.num_periods_absent_today,
-    pt.num_periods_absent_unreconciled_today, pt.num_periods_absent_excused_today,
-    pt.num_periods_absent_unexcused_today,
-    dr.pct_days_present_ytd, dr.pct_days_tardy_ytd,
-    dw.pct_days_present_prior_5_school_days, dw.pct_days_tardy_prior_5_school_days,
-    py.pct_periods_present_ytd, py.pct_periods_present_tardy_ytd, py.pct_periods_absent_ytd,
-    py.pct_periods_absent_excused_ytd, py.pct_periods_absent_unexcused_ytd,
-    pw.pct_periods_present_prior_5_school_days, pw.pct_periods_present_tardy_prior_5_school_days,
-    pw.pct_periods_absent_prior_5_school_days, pw.pct_periods_absent_excused_prior_5_school_days,
-    pw.pct_periods_absent_unexcused_prior_5_school_days"""
-
+# The day rows, widened by one relation of metrics after another.
 SNAPSHOT = f"""{BASE}, {CUTOFFS}, {DAY_ROWS}, {PERIODS_TODAY}, {PERIODS_YTD}, {PERIODS_TRAILING},
-snapshot AS (
-    SELECT {", ".join("b." + c.strip() for c in BASE_COLUMNS.split(","))}, {METRIC_SELECT}
-    FROM base b
-    LEFT JOIN periods_today pt ON pt.student_id = b.student_id
-    LEFT JOIN day_rates dr ON dr.state = b.state AND dr.student_id = b.student_id
-    LEFT JOIN day_rates_window dw ON dw.state = b.state AND dw.student_id = b.student_id
-    LEFT JOIN periods_ytd py ON py.student_id = b.student_id
-    LEFT JOIN periods_window pw ON pw.student_id = b.student_id
+by_student AS (
+    FROM periods_today FULL JOIN periods_ytd USING (student_id) FULL JOIN periods_window USING (student_id)
+), by_state AS (
+    FROM day_rates FULL JOIN day_rates_window USING (state, student_id)
+), snapshot AS (
+    SELECT {BASE_COLUMNS}, COLUMNS('^num_periods.*'), COLUMNS('^pct_days.*'), COLUMNS('^pct_periods.*')
+    FROM base LEFT JOIN by_student USING (student_id) LEFT JOIN by_state USING (state, student_id)
 )"""
 
 DAILY_ATTENDANCE_SQL = f"WITH {SNAPSHOT} SELECT * FROM snapshot"
@@ -100,6 +85,19 @@ def _year(d: str) -> str:
     return f"(year({d}) + CASE WHEN month({d}) >= 7 THEN 1 ELSE 0 END)"
 
 
+METRIC_SELECT = """
+    pt.num_periods_today, pt.num_periods_present_today, pt.num_periods_present_tardy_today,
+    pt.num_periods_present_not_tardy_today, pt.num_periods_absent_today,
+    pt.num_periods_absent_unreconciled_today, pt.num_periods_absent_excused_today,
+    pt.num_periods_absent_unexcused_today,
+    dr.pct_days_present_ytd, dr.pct_days_tardy_ytd,
+    dw.pct_days_present_prior_5_school_days, dw.pct_days_tardy_prior_5_school_days,
+    py.pct_periods_present_ytd, py.pct_periods_present_tardy_ytd, py.pct_periods_absent_ytd,
+    py.pct_periods_absent_excused_ytd, py.pct_periods_absent_unexcused_ytd,
+    pw.pct_periods_present_prior_5_school_days, pw.pct_periods_present_tardy_prior_5_school_days,
+    pw.pct_periods_absent_prior_5_school_days, pw.pct_periods_absent_excused_prior_5_school_days,
+    pw.pct_periods_absent_unexcused_prior_5_school_days"""
+
 def backfill_sql(start: str, end: str, seeded: bool) -> str:
     """The history rows dated in [start, end] after loading every run date of the range in order.
 

@@ -36,28 +36,19 @@ def _start(agg: DataFrame, sink, checkpoint: str, available_now: bool) -> Stream
 
 def period_counts_stream(spark: SparkSession, landing: str, table: str, checkpoint: str,
                          files_per_batch: int | None = None,
-                         available_now: bool = True,
-                         max_lateness: str | None = None) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Per-student, per-date period counts, updated as period rows (late ones too) arrive.
 
     The table at ``table`` is partitioned by school date; a batch rewrites
     only the dates whose counts it changed.
 
-    By default every key's running count stays in the state store, so a
-    correction is counted however late it comes. ``max_lateness`` (such as
-    ``"21 days"``) instead sets a watermark on the school date: state of
-    dates older than the latest date seen minus that delay is dropped, which
-    bounds the state, and rows arriving later than that are ignored.
+    Every key's running count stays in the state store, so a correction is
+    counted however late it comes.
     """
     rows = _read(spark, landing, schemas.PERIOD_ATTENDANCE, files_per_batch)
     rows = rows.where(F.col("student_id").isNotNull())
-    keys = ["student_id", "school_date"]
-    if max_lateness:
-        rows = (rows.withColumn("school_time", F.col("school_date").cast("timestamp"))
-                .withWatermark("school_time", max_lateness))
-        keys = ["student_id", "school_date", "school_time"]
     agg = (rows
-           .groupBy(*keys)
+           .groupBy("student_id", "school_date")
            .agg(F.count(F.lit(1)).alias("num_periods_today"),
                 *[count_in_class(c).alias(f"num_periods_{c}_today") for c in PERIOD_CLASSES]))
     def sink(batch: DataFrame, _batch_id: int) -> None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.summaries import (
     approx_present_rate_quantiles,
     approx_students_per_site,
+    chronic_absence,
     present_rates_by_site,
 )
 from rollbook.sources.tables import load_inputs
@@ -37,3 +38,14 @@ def test_quantiles_have_ranks_near_the_targets(spark, data_dir):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= slack, (site, q)
+
+
+def test_absence_counts_known_days_once(spark):
+    days = [(f"2024-09-{day:02}", True) for day in range(2, 11)]  # nine days present
+    rows = [(1, 7, 2025, date, present) for date, present in days]
+    repeated_absence = [(1, 7, 2025, "2024-09-11", False)] * 3
+    unknown = [(1, 7, 2025, "2024-09-12", None), (2, 7, 2025, "2024-09-12", None)]
+    often_absent = [(3, 7, 2025, "2024-09-02", True), (3, 7, 2025, "2024-09-03", False)]
+    history = spark.createDataFrame(rows + repeated_absence + unknown + often_absent,
+                                    "student_id long, site_id long, academic_year long, school_date string, is_present boolean")
+    assert [tuple(row) for row in chronic_absence(history).collect()] == [(7, 2025, 2, 1, 50.0)]

@@ -14,14 +14,13 @@ from tests.compare import normalise
 CUT = dt.date(2024, 10, 1)
 
 
-def _run_two_waves(spark, periods, **options):
+def _run_two_waves(spark, periods):
     area = work_area(spark, "test-stream")
     landing, table, checkpoint = f"{area}/landing", f"{area}/table", f"{area}/checkpoint"
     early = F.col("as_of") < F.lit(CUT)
     for wave in (early, ~early):
         periods.where(wave).repartition(3).write.mode("append").parquet(landing)
-        tallies.period_counts_stream(spark, landing, table, checkpoint, files_per_batch=2,
-                                     **options).awaitTermination()
+        tallies.period_counts_stream(spark, landing, table, checkpoint, files_per_batch=2).awaitTermination()
     return normalise(tuple(r) for r in tallies.read_period_counts(spark, table).collect())
 
 
@@ -29,12 +28,3 @@ def test_counts_survive_a_restart(spark, data_dir):
     periods = load_inputs(spark, str(data_dir / "sf0.001")).periods
     want = normalise(tuple(r) for r in period_counts_all_days(periods).collect())
     assert _run_two_waves(spark, periods) == want
-
-
-def test_bounded_lateness_gives_the_same_counts_when_no_row_is_too_late(spark, data_dir):
-    periods = load_inputs(spark, str(data_dir / "sf0.001")).periods
-    want = normalise(tuple(r) for r in period_counts_all_days(periods).collect())
-    # A bound longer than the whole span of school dates lets no row fall behind the
-    # watermark, whatever order the files are read in.
-    span = periods.agg(F.datediff(F.max("school_date"), F.min("school_date"))).first()[0]
-    assert _run_two_waves(spark, periods, max_lateness=f"{span + 1} days") == want
