@@ -21,15 +21,16 @@ class StateFeed:
     value_column: str
     schema: T.StructType
     rule: Callable[[Column], Column]
+    full_day: float
 
 
 # California reports the percent of the day attended: present when above 0.
 # Washington reports the fraction of the day: present from a half day on.
 STATE_FEEDS = {
     "CA": StateFeed("CA", "sis_ca_attendance", "_pctdayposattpct",
-                    schemas.SIS_CA_ATTENDANCE, lambda v: v > 0),
+                    schemas.SIS_CA_ATTENDANCE, lambda v: v > 0, 100.0),
     "WA": StateFeed("WA", "sis_wa_attendance", "_attendancevalue",
-                    schemas.SIS_WA_ATTENDANCE, lambda v: v >= 0.5),
+                    schemas.SIS_WA_ATTENDANCE, lambda v: v >= 0.5, 1.0),
 }
 
 
@@ -46,3 +47,9 @@ def state_presence(state: Column | str = "state", value: Column | str = "value",
         expr = (F.when(s == code, feed.rule(v)) if expr is None
                 else expr.when(s == code, feed.rule(v)))
     return expr
+
+
+def attended_share(state: str = "state", value: str = "value") -> Column:
+    """Attended share of the day, from 0 to 1, that a feed value of a state stands for."""
+    full_days = [F.when(F.col(state) == code, feed.full_day) for code, feed in STATE_FEEDS.items()]
+    return F.col(value) / F.coalesce(*full_days)

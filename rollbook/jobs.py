@@ -25,7 +25,7 @@ from rollbook.operators import daily, metrics
 from rollbook.operators.dates import RunDates
 from rollbook import session
 from rollbook.functions import dates as dates_fn
-from rollbook.operators import latest, quality, risk, summaries
+from rollbook.operators import absence, latest, quality, risk, summaries
 from rollbook.plans import backfill as bf
 from rollbook.plans import history as hist
 from rollbook.plans import run as runs
@@ -486,19 +486,47 @@ def history_drift(spark: SparkSession, source: str,
 
 def absence_risk_model(spark: SparkSession, source: str,
                        split: dt.date = dt.date(2024, 10, 15)) -> DataFrame:
-    """Train the next-day absence model on stored days before ``split`` and score the latest stored day.
+    """Risk of being absent on the next school day for each student enrolled on the latest stored day.
 
-    Returns one row per student with a stored row on the latest stored
-    school date: the student, that date and the modelled probability of
-    being absent on the next school day.
+    The model learns from stored days before ``split``.
     """
     inputs = _inputs(spark, source)
-    model = risk.train(inputs.history, inputs.periods, split)
+    rows = session.materialise(spark, risk.features(inputs.history, inputs.periods), "risk-features")
     latest = inputs.history.agg(F.max("school_date")).first()[0]
-    following = latest + dt.timedelta(days=3 if latest.weekday() == 4 else 1)
-    return risk.score(model, inputs.history, inputs.periods, latest, following.weekday())
+    enrolled = daily.roster_on_day(inputs.roster, RunDates.one(latest))
+    return risk.score(risk.train(rows, split), rows, enrolled, inputs.calendar, latest)
 
 
 def chronic_absence(spark: SparkSession, source: str) -> DataFrame:
     """Chronically absent students (present under 90% of stored days) per site and academic year."""
     return summaries.chronic_absence(_history_source(spark, source))
+
+
+# ------------------------------------------- absences and attended days
+
+def absence_streaks(spark: SparkSession, source: str) -> DataFrame:
+    """Every unbroken run of absent school days of each student, and whether it still goes on."""
+    return absence.absence_streaks(_history_source(spark, source))
+
+
+def average_daily_attendance(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly average daily attendance per school and for each whole state."""
+    inputs = _inputs(spark, source)
+    return absence.average_daily_attendance(
+        inputs.roster, inputs.calendar, feed_io.ingest_sis_feeds(inputs.feeds), list(inputs.feeds)).select(
+        "state", "site_id", "month", "n_school_days", "n_enrolled_days", "n_without_value", "days_attended",
+        "average_daily_attendance")
+
+
+def feed_period_contradictions(spark: SparkSession, source: str) -> DataFrame:
+    """Student-days on which the state feed and all class periods say the opposite."""
+    inputs = _inputs(spark, source)
+    return absence.feed_period_contradictions(inputs.roster, inputs.periods, feed_io.ingest_sis_feeds(inputs.feeds))
+
+
+def history_backfill_audit(spark: SparkSession, source: str, start: dt.date = SPAN_START,
+                           end: dt.date = SPAN_END) -> DataFrame:
+    """Rebuild the history table, then set what was written for each date and state beside the inputs."""
+    inputs = _inputs(spark, source)
+    return absence.backfill_audit(rebuild_history(spark, source, start, end), inputs.roster, inputs.calendar,
+                                  inputs.terms, start, end, list(inputs.feeds))

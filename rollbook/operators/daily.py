@@ -61,6 +61,14 @@ def enrolled_in_session(roster: DataFrame, calendar: DataFrame, dates: RunDates,
             .select(*ROSTER_COLUMNS, "is_ms_expeditions", "is_hs_expeditions"))
 
 
+def sites_without_periods(inputs: AttendanceInputs, dates: RunDates,
+                          states: tuple[str, ...] = FED_STATES) -> DataFrame:
+    """Distinct (site_id, school_date) with enrolled students in session but no class-period row."""
+    enrolled = _enrolled_once(inputs.roster, inputs.calendar, dates, states).select("site_id", "school_date").distinct()
+    landed = dates.restrict(inputs.periods, "school_date").select("site_id", "school_date").distinct()
+    return enrolled.join(landed, ["site_id", "school_date"], "left_anti")
+
+
 def _enrolled_once(roster: DataFrame, calendar: DataFrame, dates: RunDates,
                    states: tuple[str, ...]) -> DataFrame:
     sites = RunCalendar(calendar, dates).open_sites()

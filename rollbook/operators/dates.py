@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.dates import FEED_DATE_FORMATS
 from rollbook.operators.joins import checked_broadcast
 
 
@@ -45,11 +46,13 @@ class RunDates:
     def restrict_text(self, df: DataFrame, column: str) -> DataFrame:
         """Rows whose date text could name a run date, as a filter Parquet can push down.
 
-        Every accepted feed layout starts with the ISO date, so the text of a
+        While every accepted feed layout starts with the ISO date, the text of a
         matching row starts with a run date's ISO text: a prefix test for one
         date, a string range for many. This only narrows the rows; parsing
-        still decides.
+        still decides. With any other layout all rows are kept.
         """
+        if not all(layout.startswith("yyyy-MM-dd") for layout in FEED_DATE_FORMATS):
+            return df
         c = F.col(column)
         if self.day is not None:
             return df.where(c.startswith(self.day.isoformat()))

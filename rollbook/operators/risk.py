@@ -22,6 +22,9 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.calendar import school_days
+from rollbook.operators.joins import checked_broadcast
+
 FEATURES = ["present_today", "tardy_today", "present_last5", "tardy_last5", "present_ytd",
             "absent_periods_today"]
 
@@ -76,27 +79,36 @@ class RiskModel:
     held_out_auc: float | None
 
 
-def train(history: DataFrame, periods: DataFrame, split: dt.date) -> RiskModel:
-    """Fit on examples dated before ``split``; report AUC on labelled examples from ``split`` on."""
-    rows = features(history, periods).where(F.col("label").isNotNull())
+def train(rows: DataFrame, split: dt.date, evaluate: bool = False) -> RiskModel:
+    """Fit on feature rows dated before ``split``; with ``evaluate``, report the AUC on those from ``split`` on."""
+    rows = rows.where(F.col("label").isNotNull())
     fitted = _pipeline().fit(rows.where(F.col("school_date") < F.lit(split)))
-    held_out = rows.where(F.col("school_date") >= F.lit(split))
     auc = None
-    if held_out.limit(1).count():
-        scored = fitted.transform(held_out)
-        auc = BinaryClassificationEvaluator(labelCol="label",
-                                            rawPredictionCol="rawPrediction").evaluate(scored)
+    if evaluate:
+        scored = fitted.transform(rows.where(F.col("school_date") >= F.lit(split)))
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     return RiskModel(fitted, auc)
 
 
-def score(model: RiskModel, history: DataFrame, periods: DataFrame, day: dt.date,
-          next_weekday: int) -> DataFrame:
-    """Absence risk on the next school day for every student with a stored row on ``day``."""
-    rows = (features(history, periods).where(F.col("school_date") == F.lit(day))
-            .withColumn("next_weekday", F.lit(next_weekday)))
-    scored = model.model.transform(rows)
-    return scored.select("student_id", "school_date",
-                         F.element_at(_to_array("probability"), 2).alias("absence_risk"))
+def score(model: RiskModel, rows: DataFrame, enrolled: DataFrame, calendar: DataFrame, day: dt.date) -> DataFrame:
+    """Each enrolled student's risk of being absent on the first school day after ``day`` of their school.
+
+    ``enrolled`` has (student_id, site_id). Students are scored by their latest
+    feature row up to ``day``, or by neutral features if they have none. With
+    several schools the earliest next school day counts; it is NULL, and taken
+    as a Monday, when the calendar holds none.
+    """
+    following = (school_days(calendar).where(F.col("calendar_date") > F.lit(day))
+                 .groupBy("site_id").agg(F.min("calendar_date").alias("next_school_day")))
+    students = (enrolled.where(F.col("student_id").isNotNull()).join(checked_broadcast(following), "site_id", "left")
+                .groupBy("student_id").agg(F.min("next_school_day").alias("next_school_day")))
+    latest = (rows.where(F.col("school_date") <= F.lit(day)).groupBy("student_id")
+              .agg(F.max_by(F.struct(*FEATURES), "school_date").alias("latest")))
+    known = (students.join(latest, "student_id", "left").select("student_id", "next_school_day", "latest.*")
+             .na.fill(0.5, FEATURES)
+             .withColumn("next_weekday", F.coalesce(F.weekday("next_school_day"), F.lit(0))))
+    return model.model.transform(known).select("student_id", "next_school_day",
+                                               F.element_at(_to_array("probability"), 2).alias("absence_risk"))
 
 
 def _to_array(column: str):

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from rollbook import schemas
 from rollbook.functions.classes import DAY_CLASSES, PERIOD_CLASSES, RATE_CLASSES, attendance_classes
-from rollbook.functions.dates import academic_year
+from rollbook.functions.dates import academic_year, academic_year_of
 from rollbook.functions.rates import rounded_percent
 from rollbook.operators.calendar import (
     WEEKEND,
@@ -39,7 +39,7 @@ from rollbook.operators.calendar import (
     school_year_dates,
     skip_days,
 )
-from rollbook.operators.daily import FED_STATES, daily_base
+from rollbook.operators.daily import FED_STATES, daily_base, sites_without_periods
 from rollbook.operators.dates import RunDates, date_table
 from rollbook.operators.joins import left_join_nonnull
 from rollbook.plans import history as hist
@@ -132,16 +132,22 @@ def _counts(classes: list[str]) -> list[Column]:
         F.count_if(preds[c]).cast("long").alias(c) for c in classes]
 
 
-def period_partials(periods: DataFrame, calendar: DataFrame, end: dt.date,
+def _of_run_years(start: dt.date, end: dt.date) -> Column:
+    """Rows labelled with an academic year of the run dates; sums never cross years."""
+    return F.col("academic_year").between(academic_year_of(start), academic_year_of(end))
+
+
+def period_partials(periods: DataFrame, calendar: DataFrame, start: dt.date, end: dt.date,
                     run_calendar: RunCalendar | None = None) -> DataFrame:
-    """Period rows up to ``end`` reduced to class counts per student, site, date and year,
+    """Period rows that run dates from ``start`` to ``end`` need, reduced to class counts per student, site, date and year,
     with the date each contribution leaves the trailing window.
 
     They depend only on the period table, so one backfill computes them once
     for all of its chunks.
     """
     rc = run_calendar or RunCalendar(calendar, RunDates.one(end))
-    rows = periods.where((F.col("school_date") <= F.lit(end)) & F.col("student_id").isNotNull())
+    needed = _of_run_years(start, end) | (F.col("school_date") >= F.lit(start))
+    rows = periods.where((F.col("school_date") <= F.lit(end)) & needed & F.col("student_id").isNotNull())
     parts = (rows.groupBy("student_id", "site_id", "school_date", "academic_year")
              .agg(*_counts(PERIOD_CLASSES)))
     return with_window_end(parts, rc.mark(window_ends(calendar)),
@@ -170,7 +176,7 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
         base = materialise(spark, base, "backfill-base", made)
 
     run_set = dates.frame
-    stored = inputs.history.where(F.col("school_date") <= F.lit(end))
+    stored = inputs.history.where((F.col("school_date") <= F.lit(end)) & _of_run_years(start, end))
     kept = stored.join(run_set, stored["school_date"] == run_set["run_date"], "left_anti")
     day_cols = ["student_id", "site_id", "school_date", "academic_year", "is_present", "is_tardy"]
     day_rows = (kept.select(*day_cols).unionByName(base.select(*day_cols))
@@ -182,7 +188,7 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
     bounds = rc.mark(site_window_bounds(inputs.calendar))
     day_parts = with_window_end(day_parts, ends, bounds)
     if period_parts is None:
-        period_parts = period_partials(inputs.periods, inputs.calendar, end, rc)
+        period_parts = period_partials(inputs.periods, inputs.calendar, start, end, rc)
     if spark is not None:
         # Each partial table feeds several branches (rows entering and leaving
         # the window, the run date's own counts); writing them once keeps the
@@ -297,6 +303,40 @@ def _record(spark: SparkSession, table: str, start: dt.date, end: dt.date,
      .write.mode("append").parquet(_progress_path(table)))
 
 
+def _replace_dates(spark: SparkSession, inputs: AttendanceInputs, table: str, dates: list[dt.date],
+                   states: tuple[str, ...] = FED_STATES, period_parts: DataFrame | None = None) -> None:
+    """Replace the rows of ascending run dates, all at once; intermediate tables go even after a failure."""
+    stored = hist.read_history_base(spark, table)
+    made: list[str] = []
+    try:
+        rows = attendance_for_dates(inputs.with_history(stored), date_table(spark, dates), dates[0], dates[-1],
+                                    states, spark, made, period_parts)
+        hist.replace_days(spark, rows, table, dates)
+    finally:
+        remove_made(spark, made)
+
+
+def load_ready_dates(spark: SparkSession, inputs: AttendanceInputs, table: str, start: dt.date, end: dt.date,
+                     skip_weekdays: tuple[int, ...] = WEEKEND) -> dict[dt.date, list[int]]:
+    """Load the run dates in [start, end] whose schools have all sent class periods.
+
+    Other dates keep their stored rows. Returns each of those with the schools
+    it waits for.
+    """
+    hist.create_history_table(spark, table)
+    dates = sorted(row.run_date for row in
+                   run_dates_between(spark, inputs.terms, start, end, skip_weekdays).collect())
+    if not dates:
+        return {}
+    missing = sites_without_periods(inputs, RunDates.table(date_table(spark, dates), dates[0], dates[-1]))
+    waiting: dict[dt.date, list[int]] = {}
+    for row in missing.orderBy("school_date", "site_id").collect():  # at most one row per school and date
+        waiting.setdefault(row.school_date, []).append(row.site_id)
+    if ready := [day for day in dates if day not in waiting]:
+        _replace_dates(spark, inputs, table, ready)
+    return waiting
+
+
 def backfill(spark: SparkSession, inputs: AttendanceInputs, table: str,
              start: dt.date, end: dt.date, dates_per_write: int | None = None,
              states: tuple[str, ...] = FED_STATES,
@@ -320,25 +360,21 @@ def backfill(spark: SparkSession, inputs: AttendanceInputs, table: str,
     written = []
     shared: list[str] = []
     periods = None
-    if len(todo) > size:
-        # Several chunks: the period partials do not depend on the table, so
-        # they are computed once for the whole range.
-        periods = materialise(spark, period_partials(inputs.periods, inputs.calendar, todo[-1]),
-                              "backfill-periods", shared)
-    for i in range(0, len(todo), size):
-        chunk = todo[i:i + size]
-        stored = hist.read_history_base(spark, table)
-        frame = date_table(spark, chunk)
-        made: list[str] = []
-        rows = attendance_for_dates(inputs.with_history(stored), frame, chunk[0], chunk[-1],
-                                    states, spark, made, periods)
-        hist.replace_days(spark, rows, table, chunk)
-        remove_made(spark, made)
-        _record(spark, table, start, end, chunk, "done")
-        written.extend(chunk)
-        if on_written is not None:
-            on_written(chunk)
-    remove_made(spark, shared)
+    try:
+        if len(todo) > size:
+            # Several chunks: the period partials do not depend on the table, so
+            # they are computed once for the whole range.
+            periods = materialise(spark, period_partials(inputs.periods, inputs.calendar, todo[0], todo[-1]),
+                                  "backfill-periods", shared)
+        for i in range(0, len(todo), size):
+            chunk = todo[i:i + size]
+            _replace_dates(spark, inputs, table, chunk, states, periods)
+            _record(spark, table, start, end, chunk, "done")
+            written.extend(chunk)
+            if on_written is not None:
+                on_written(chunk)
+    finally:
+        remove_made(spark, shared)
     _record(spark, table, start, end, [], "finished")
     if view_name:
         hist.publish_view(spark, table, view_name)

@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook import schemas
+from rollbook.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
+from rollbook.operators.latest import HIDDEN_SITES, exclude_sites
 from rollbook.session import work_area
 
 PARTITION_COLUMN = "school_date"
+UNDATED = f"{PARTITION_COLUMN}=__HIVE_DEFAULT_PARTITION__"
 LATEST_VIEW = "daily_attendance"
-HIDDEN_SITES = (1,)
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -63,13 +65,15 @@ def create_history_table(spark: SparkSession, path: str,
     """Create the 34-column table at ``path`` if it is absent; True if it was created.
 
     An existing table is never altered. ``seed`` (twelve base columns) fills a
-    new table with stored day rows whose metrics are unknown.
+    new table with stored day rows whose metrics are unknown. A file without
+    rows keeps the columns readable while the table holds no dates.
     """
     if table_exists(spark, path):
         return False
     rows = (with_null_metrics(seed.select(*schemas.BASE_COLUMNS)) if seed is not None
             else spark.createDataFrame([], schemas.HISTORY))
     _write_partitions(rows, path, "errorifexists")
+    spark.createDataFrame([], schemas.HISTORY).drop(PARTITION_COLUMN).write.mode("append").parquet(f"{path}/{UNDATED}")
     return True
 
 
@@ -104,12 +108,15 @@ def delete_days(spark: SparkSession, path: str, dates: list[dt.date]) -> None:
     overwrite, which empties exactly that date; deleting a date with no rows
     changes nothing.
     """
+    fs, table = _fs_path(spark, path)
+    stored = {status.getPath().getName() for status in fs.listStatus(table)} if fs.exists(table) else set()
+    dates = [day for day in sorted(set(dates)) if f"{PARTITION_COLUMN}={day}" in stored]
     if not dates:
         return
     name = _register(spark, path)
     others = [f for f in schemas.HISTORY.fields if f.name != PARTITION_COLUMN]
     empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in others)
-    for day in sorted(set(dates)):
+    for day in dates:
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION_COLUMN} = DATE '{day}') "
                   f"SELECT {empty} WHERE 1 = 0")
 
@@ -162,48 +169,32 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str,
 def latest_rows(history: DataFrame, hidden_sites: tuple[int, ...] = HIDDEN_SITES) -> DataFrame:
     """Every row of each visible site's latest school date (ties and repeats kept).
 
-    The per-site maximum has one row per school. It is joined back without
-    a hint: adaptive execution sees its measured size after the aggregate
-    and broadcasts it when small, and keeps a shuffled join otherwise.
+    The latest dates, one row per school, are broadcast after a check of their
+    number, so the stored rows themselves are not shuffled.
     """
-    visible = history.where(F.col("site_id").isNotNull()
-                            & ~F.col("site_id").isin(list(hidden_sites)))
-    latest = (visible.groupBy("site_id")
-              .agg(F.max("school_date").alias("school_date")))
-    return visible.join(latest, ["site_id", "school_date"], "left_semi") \
-        .select(*history.columns)
-
-
-def _has_dates(spark: SparkSession, path: str) -> bool:
-    if not table_exists(spark, path):
-        return False
-    fs, jpath = _fs_path(spark, path)
-    prefix = PARTITION_COLUMN + "="
-    return any(status.getPath().getName().startswith(prefix)
-               for status in fs.listStatus(jpath))
+    visible = exclude_sites(history, hidden_sites)
+    latest = visible.groupBy("site_id").agg(F.max("school_date").alias("school_date"))
+    return visible.join(checked_broadcast(latest), ["site_id", "school_date"], "left_semi").select(*history.columns)
 
 
 def publish_view(spark: SparkSession, path: str, name: str = LATEST_VIEW,
                  hidden_sites: tuple[int, ...] = HIDDEN_SITES) -> None:
-    """Create or replace a view of each visible site's latest day in the table.
+    """Create or replace a catalog view of each visible site's latest day in the table.
 
     The view is defined over the table's location, so every query against it
-    lists the files again and sees the table as it is when read. A table with
-    no dates yet gets an empty view of the same columns.
+    lists the files again and sees the table as it is when read, in any session
+    that shares the catalog. The table is created if it is absent. The latest
+    dates are broadcast to readers if the table's schools are few enough.
     """
+    create_history_table(spark, path)
+    sites = read_history(spark, path).select("site_id").distinct()
+    few = sites.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
     hidden = ", ".join(str(int(s)) for s in hidden_sites)
-    columns = ", ".join(f"h.{c}" for c in schemas.HISTORY_COLUMNS)
-    if _has_dates(spark, path):
-        table = f"parquet.`{path}`"
-    else:
-        table = "(SELECT " + ", ".join(
-            f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
-            for f in schemas.HISTORY.fields) + " WHERE 1 = 0)"
-    source = (f"(SELECT {', '.join(schemas.HISTORY_COLUMNS)} FROM {table} "
-              f"WHERE site_id IS NOT NULL AND site_id NOT IN ({hidden}))")
-    spark.sql(f"""CREATE OR REPLACE TEMPORARY VIEW {name} AS
-        SELECT {columns}
-        FROM {source} h
-        JOIN (SELECT site_id, MAX(school_date) AS last_school_day FROM {source} s
-              GROUP BY site_id) m
-          ON h.site_id = m.site_id AND h.school_date = m.last_school_day""")
+    columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.HISTORY.fields)
+    visible = "site_id IS NOT NULL" + (f" AND site_id NOT IN ({hidden})" if hidden else "")
+    spark.sql(f"""CREATE OR REPLACE VIEW {name} AS
+        WITH visible AS (SELECT {columns} FROM parquet.`{path}` WHERE {visible}),
+             latest AS (SELECT site_id, MAX(school_date) AS school_date FROM visible GROUP BY site_id)
+        SELECT {"/*+ BROADCAST(latest) */" if few else ""} visible.*
+        FROM visible LEFT SEMI JOIN latest
+          ON visible.site_id = latest.site_id AND visible.school_date = latest.school_date""")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.calendar import WEEKEND
-from rollbook.operators.daily import FED_STATES
+from rollbook.operators.daily import FED_STATES, sites_without_periods
+from rollbook.operators.dates import RunDates
 from rollbook.plans import history as hist
 from rollbook.plans.snapshot import daily_attendance
 from rollbook.sources.tables import AttendanceInputs
@@ -35,17 +36,25 @@ def daily_attendance_run(spark: SparkSession, inputs: AttendanceInputs, table: s
                          run_date: dt.date, as_of: dt.date | str | None = None,
                          view_name: str = hist.LATEST_VIEW,
                          states: tuple[str, ...] = FED_STATES,
-                         skip_weekdays: tuple[int, ...] = WEEKEND) -> RunOutcome:
+                         skip_weekdays: tuple[int, ...] = WEEKEND,
+                         wait_for_periods: bool = False) -> RunOutcome:
     """Load one run date into the history table at ``table``.
 
     Outside the school year or on a skipped weekday nothing changes.
     Otherwise the table is created if absent, the date's rows for every state
     are replaced by the snapshot of all fed states in one write (a date with
     no school in session ends up empty), and the latest-day view is replaced.
-    Day rates read the table's own earlier rows.
+    Day rates read the table's own earlier rows. With ``wait_for_periods``
+    nothing changes until every school with enrolled students in session has
+    class-period rows for the date.
     """
     if not is_run_date(inputs.terms, run_date, skip_weekdays):
         return RunOutcome(run_date, False, "not a run date")
+    if wait_for_periods:
+        missing = sites_without_periods(inputs, RunDates.one(run_date), states).orderBy("site_id").collect()
+        if missing:
+            sites = ", ".join(str(row.site_id) for row in missing)
+            return RunOutcome(run_date, False, f"no class periods yet from schools {sites}")
     hist.create_history_table(spark, table)
     stored = hist.read_history_base(spark, table)
     rows = daily_attendance(inputs.with_history(stored), run_date, as_of=as_of, states=states)

@@ -36,6 +36,23 @@ def test_first_run_creates_an_empty_table(spark):
     assert hist.read_history(spark, path).columns == schemas.HISTORY_COLUMNS
     hist.publish_view(spark, path, "empty_latest")
     assert spark.table("empty_latest").count() == 0
+    hist.append_rows(_rows(spark, [(D1, 1, 2)]), path)
+    assert [r.student_id for r in spark.newSession().table("empty_latest").collect()] == [1]
+    hist.delete_days(spark, path, [D1])
+    hist.publish_view(spark, path, "empty_latest")
+    assert spark.table("empty_latest").count() == 0
+
+
+def test_latest_rows_are_found_without_shuffling_the_history(spark):
+    history = hist.read_history(spark, _table(spark, [(D1, 1, 2), (D2, 2, 2), (D2, 3, 1)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        latest = hist.latest_rows(history)
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [r.student_id for r in latest.collect()] == [2]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_replace_keeps_other_dates_and_empties_listed_dates_without_rows(spark):
