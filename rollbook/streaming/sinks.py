@@ -40,7 +40,9 @@ def upsert_partitioned(batch: DataFrame, path: str, keys: list[str], partition:
         in_touched = F.col(partition).isin([t for t in touched if t is not None])
         if None in touched:
             in_touched = in_touched | F.col(partition).isNull()
-        kept = stored.where(in_touched).join(staged.select(*keys), keys, "left_anti")
+        changed = staged.select(*[F.col(k).alias(f"changed_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"changed_{k}")) for k in keys]  # a NULL key is a key as well
+        kept = stored.where(in_touched).join(changed, same, "left_anti")
         merged = kept.unionByName(staged)
     (materialise(spark, merged, "stream-merged", made)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 
 from rollbook import work_area
 from rollbook.operators.summaries import period_counts_all_days
+from rollbook.plans import history as hist
+from rollbook.plans.backfill import backfill
 from rollbook.sources.tables import load_inputs
 from rollbook.streaming import tallies
+from rollbook.streaming.loads import daily_attendance_stream
+from rollbook.streaming.sinks import upsert_partitioned
 
 from tests.compare import normalise
 
@@ -28,3 +32,35 @@ def test_counts_survive_a_restart(spark, data_dir):
     periods = load_inputs(spark, str(data_dir / "sf0.001")).periods
     want = normalise(tuple(r) for r in period_counts_all_days(periods).collect())
     assert _run_two_waves(spark, periods) == want
+
+
+def test_new_totals_replace_old_ones_of_a_null_key(spark):
+    path = work_area(spark, "test-upsert") + "/table"
+    for total in (1, 2):
+        batch = spark.createDataFrame([("CA", None, total), ("WA", "2024-09-02", total)], "state string, day string, n long")
+        upsert_partitioned(batch, path, ["state", "day"], "day")
+    assert sorted(r.n for r in spark.read.parquet(path).collect()) == [2, 2]
+
+
+def test_halves_and_late_corrections_end_as_one_backfill(spark, data_dir):
+    inputs = load_inputs(spark, str(data_dir / "odd"))
+    start, end = dt.date(2024, 11, 18), dt.date(2024, 11, 21)
+    area = work_area(spark, "test-loads")
+    landings = {source: f"{area}/{source}" for source in ("periods", "CA", "WA")}
+    inputs.periods = inputs.periods.where(F.col("school_date") <= F.lit(end))
+    inputs.feeds = {state: feed.where(F.col("_calendardate") < "2024-11-22") for state, feed in inputs.feeds.items()}
+    for table in ("streamed", "whole"):
+        hist.create_history_table(spark, f"{area}/{table}", seed=inputs.history)
+    # Half of the students' periods land first, the others with corrections of earlier weeks later.
+    def part(student, first):
+        return F.coalesce(F.col(student) % 2 == 0, F.lit(False)) == first
+
+    for first in (True, False):
+        inputs.periods.where(part("student_id", first)).write.mode("append").parquet(landings["periods"])
+        for state, feed in inputs.feeds.items():
+            feed.where(part("_studentid", first)).write.mode("append").parquet(landings[state])
+        daily_attendance_stream(spark, inputs, landings, f"{area}/streamed", f"{area}/checkpoint", start).awaitTermination()
+    backfill(spark, inputs, f"{area}/whole", start, end)
+    streamed, whole = (normalise(tuple(r) for r in hist.read_history(spark, f"{area}/{table}").collect())
+                       for table in ("streamed", "whole"))
+    assert streamed == whole
