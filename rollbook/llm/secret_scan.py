@@ -37,7 +37,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 #: Strings that aren't secrets: words and names without digits, UUIDs, dates and times, paths of plain words.
 ALLOWED = [
-    re.compile(r"[A-Z]?[a-z]+(?:[A-Z_/+=-]+[a-z]*)*|[A-Z_/+=-]+"),
+    re.compile(r"[A-Z]?[a-z][A-Za-z_/+=-]*|[A-Z_/+=-]+"),
     re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"),
     re.compile(r"[0-9TZ_/+=-]+"),
     re.compile(r"(?:[a-z]+|[0-9]{1,4})(?:[/_=-]+(?:[a-z]+|[0-9]{1,4}))*"),
