@@ -31,8 +31,15 @@ HEXADECIMAL = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 WINDOW = 20
 
-#: Character classes of candidates, each with the entropy in bits from which a window counts as random.
-CLASSES = {"hexadecimal": (re.compile(r"[0-9A-Fa-f]+"), 3.2), "base64": (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9)}
+#: Character classes of candidates; the first that fits counts, with the entropy in bits from which a window is random.
+#: Smaller alphabets repeat characters sooner. Of random strings of one window, 97 to 99% reach the limits, as do some
+#: long names with digits in them.
+CLASSES = {
+    "hexadecimal": (re.compile(r"[0-9A-Fa-f]+"), 2.9),
+    "base32": (re.compile(r"[A-Z2-7]+|[a-z2-7]+"), 3.35),
+    "single case": (re.compile(r"[A-Z0-9]+|[a-z0-9]+"), 3.4),
+    "base64": (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.65),
+}
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 #: Strings that aren't secrets: words and names without digits, UUIDs, dates and times, paths of plain words.
