@@ -14,8 +14,8 @@ member, never as pairs, and the stars are joined into components.
 
 Equal fingerprints are joined before, so large groups of copies cost no more
 than single documents. Null and empty texts have fingerprint 0 and are linked
-like others. Rows that repeat a doc_id are taken as one document where they
-have the same text.
+like others. Every row is a document of its own, also where doc_ids repeat or
+are null.
 """
 
 from __future__ import annotations
@@ -162,21 +162,35 @@ def linked_fingerprints(distinct: DataFrame, budget: int) -> DataFrame:
     return dealt.repartition("choice", "shared").mapInArrow(join, "a long, b long").distinct()
 
 
-def near_duplicates(documents: DataFrame, size: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row (doc_id, fingerprint, component_id) for each document; a component is named by its smallest doc_id."""
-    spark = documents.sparkSession
-    marked = materialise(spark, documents.select("doc_id", fingerprints(size)("text").alias("fingerprint")), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    links = materialise(spark, linked_fingerprints(distinct, max_bits), "fingerprint-links")
+def _with_components(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """Add to distinct fingerprints the component each belongs to, named by one of its fingerprints."""
+    links = materialise(distinct.sparkSession, linked_fingerprints(distinct, max_bits), "fingerprint-links")
     roots = connected_components(links)
     rooted = distinct.join(roots, distinct["fingerprint"] == roots["node"], "left")
-    rooted = rooted.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
+    return rooted.withColumn("component", F.coalesce("component", "fingerprint")).drop("node")
+
+
+def near_duplicates(documents: DataFrame, size: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row (doc_id, fingerprint, component_id) for each document; a component is named by its smallest doc_id."""
+    marked = documents.select("doc_id", fingerprints(size)("text").alias("fingerprint"))
+    marked = materialise(documents.sparkSession, marked, "fingerprints")
+    rooted = _with_components(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), max_bits)
     names = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(names, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def remove_near_duplicates(documents: DataFrame, size: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest doc_id of each component, unchanged."""
-    first = near_duplicates(documents, size, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(first, "doc_id", "left_semi")
+    """One row of each component, unchanged: the one with the smallest doc_id, or any of those if several have it.
+
+    Rows are numbered and written with their numbers, as ids may repeat or be
+    null. A row without an id is kept only where no other of its component has one.
+    """
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), fingerprints(size)("text").alias("fingerprint"),
+                                F.struct("*").alias("document"))
+    numbered = materialise(documents.sparkSession, numbered, "numbered-documents")
+    doc_id = F.col("document.doc_id")
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row")
+    rooted = _with_components(numbered.groupBy("fingerprint").agg(F.min(place).alias("first")), max_bits)
+    first = rooted.groupBy("component").agg(F.min("first").alias("first")).select("first.row")
+    return numbered.join(first, "row", "left_semi").select("document.*")

@@ -64,6 +64,13 @@ def test_near_duplicates(make, odd):
     assert near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_one_row_is_kept_of_each_group_whatever_its_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcde"]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[4]), (4, texts[4])]
+    kept = remove_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, texts[0]), (3, texts[1]), (3, texts[2]), (None, texts[3]), (4, texts[4])])
+
+
 def test_mix_meets_its_targets(make, odd):
     draw = random.Random(3)
     documents = make(["w " * draw.randint(1, 40) for _ in range(900)], sources=("a", "b", "b", "b", "b", "b", None))
