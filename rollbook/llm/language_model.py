@@ -1,24 +1,27 @@
 """Perplexity under a hierarchical Pitman-Yor language model of words.
 
-Each context is a restaurant whose customers are the words seen in it and whose
-tables each serve one word; the context of a word is how the word before it
-ends (its last byte). The tables of all contexts are the customers of the one
-parent they share, so a word that is rare in a context gets its chance from how
-many contexts know it. The parent's base is spread over endless words: what it
-leaves for new ones is the chance of a word that training never saw.
+Each word is a context, a restaurant whose customers are the words seen after
+it and whose tables each serve one word. The tables of all contexts are the
+customers of the one parent they share, so a word that is rare in a context
+gets its chance from how many contexts know it. The parent's base is spread
+over endless words: what it leaves for new ones is the chance of a word that
+training never saw.
 
 Seating is drawn by Gibbs sweeps. In each, the customers of a dish leave and
 come back one by one, given all other tables. Of several such seatings one is
 chosen by its true odds (an independence Metropolis step), as the order in
 which customers come back would else matter. After the first sweeps, predictive
-probabilities are averaged over the rest.
+probabilities are averaged over the rest. A pair of words seen once has one
+table in every seating, so sweeps pass over pairs seen more often only.
 
-Counts, seating and scores stay in tables that grow with the corpus. Only the
-contexts' totals (256 at most) and a bounded number of frequent words are sent
-to the tasks; rarer words of the texts are looked up by a join.
+Pairs, words and contexts stay in tables that grow with the corpus, one row for
+each, so a context with very many followers is spread over many tasks. Only a
+bounded number of frequent pairs is sent to the tasks that read the texts; the
+other tokens are looked up by joins.
 
 A text's tokens are its words, A-Z lower-cased, and one end, so null and empty
-texts have one token. Repeated rows count and score as often as they occur.
+texts have one token; a text's first token follows an end. Repeated rows count
+and score as often as they occur.
 """
 
 from __future__ import annotations
@@ -35,44 +38,43 @@ from rollbook.llm.words import Words, mix, text_pieces
 from rollbook.session import materialise, remove_made
 
 END = np.uint64(1)
-CONTEXTS = 256
 
 SWEEPS, DISCARDED = 4, 1
 STRENGTH = 1.0
 
-#: Words whose probabilities are sent to all tasks, in every context.
-MAX_SENT_WORDS = 40_000
+#: Pairs of words whose probabilities are sent to all tasks.
+MAX_SENT_PAIRS = 500_000
 
-PAIRS = "array<struct<context: int, n: long, tables: long, own: double>>"
-_PAIR = pa.struct([("context", pa.int32()), ("n", pa.int64()), ("tables", pa.int64()), ("own", pa.float64())])
+#: Rows of totals up to which they are broadcast to a join.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed tokens, their contexts, and the position of each one's text."""
     words = Words(texts)
     text_of = words.text_of
-    places = np.arange(len(words)) + text_of
-    ends = words.bounds[1:] + np.arange(len(texts))
     found = np.full(len(words) + len(texts), END)
-    found[places] = words.hashes()
-    contexts = np.zeros(len(found) + 1, np.int64)
-    contexts[places + 1] = words.data[words.ends - 1]
-    contexts[ends + 1] = 0  # the next text starts afresh
-    return found, contexts[:-1], np.repeat(np.arange(len(texts)), words.counts + 1)
+    found[np.arange(len(words)) + text_of] = words.hashes()
+    return found, np.concatenate(([END], found[:-1])), np.repeat(np.arange(len(texts)), words.counts + 1)
+
+
+def pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """One hash for each word in its context."""
+    return mix(words + mix(contexts))
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word follows each context, added up over many texts at a time."""
     def added(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
         words, contexts, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
-        order = np.argsort(mix(words + contexts.astype(np.uint64)))
+        order = np.argsort(pair_keys(words, contexts))
         words, contexts, counts = words[order], contexts[order], counts[order]
         new = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1]))))
         return words[new], contexts[new], np.add.reduceat(counts, new)
 
     def batch(part: tuple[np.ndarray, ...]) -> pa.RecordBatch:
         words, contexts, counts = part
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(contexts.astype(np.int32)), pa.array(counts)],
+        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(contexts.view(np.int64)), pa.array(counts)],
                                           ["word", "context", "n"])
 
     parts, held = [], 0
@@ -87,29 +89,6 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch(added(parts))
 
 
-@dataclass(frozen=True)
-class Seating:
-    """Totals of a state: tables and customers of each context, words with a table, and the discount."""
-
-    tables: np.ndarray
-    customers: np.ndarray
-    words: int
-    discount: float
-
-    @property
-    def parent(self) -> float:
-        return STRENGTH + self.tables.sum()
-
-    @property
-    def to_parent(self) -> np.ndarray:
-        """The chance of each context to ask its parent for a word."""
-        return (STRENGTH + self.discount * self.tables) / (STRENGTH + self.customers)
-
-    @property
-    def new_word(self) -> float:
-        return (STRENGTH + self.discount * self.words) / self.parent
-
-
 def seat(customers: np.ndarray, others: np.ndarray, weight: np.ndarray, discount: float, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
     """Seat each dish's customers anew: its tables, and the log of the seating's odds over its chance to be drawn.
 
@@ -130,126 +109,149 @@ def seat(customers: np.ndarray, others: np.ndarray, weight: np.ndarray, discount
     return tables, odds
 
 
-def _sweep(state: Seating, keep: bool, again: bool, seed: int):
-    """A step over the words' rows: record their chances in the present state if kept, then seat them anew."""
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words, pairs, roots = (batch.column(name) for name in ("word", "pairs", "roots"))
-            offsets = pairs.offsets.to_numpy() - pairs.offsets[0].as_py()
-            context, n, tables, own = (part.to_numpy(zero_copy_only=False) for part in pairs.flatten().flatten())
-            word_of = np.repeat(np.arange(len(words)), np.diff(offsets))
-            known = np.bincount(word_of, tables, len(words))
-            if keep:
-                own = own + (n - state.discount * tables) / (STRENGTH + state.customers[context])
-                root = (known - state.discount) / state.parent
-                roots = pa.array([[*before, now] for before, now in zip(roots.to_pylist(), root.tolist(), strict=True)], pa.list_(pa.float64()))
-            if again and len(words):
-                draw = np.random.default_rng([seed, words[0].as_py() % (1 << 63)])
-                weight = (STRENGTH + state.discount * state.tables[context]) / state.parent
-                seats = (n, known[word_of] - tables, weight, state.discount, draw)
-                tables, odds = seat(*seats)
-                for _ in range(2):
-                    other, other_odds = seat(*seats)
-                    better = np.log(draw.random(len(n))) < other_odds - odds
-                    tables, odds = np.where(better, other, tables), np.where(better, other_odds, odds)
-            changed = pa.StructArray.from_arrays([pa.array(context), pa.array(n), pa.array(tables), pa.array(own)], fields=list(_PAIR))
-            listed = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), changed)
-            yield pa.RecordBatch.from_arrays([words, batch.column("count"), listed, roots], ["word", "count", "pairs", "roots"])
-
-    return step
+def _seat_anew(discount: float, parent: float, sweep: int):
+    """A column function: new tables of each pair, given its count, its word's other tables and all tables of its context."""
+
+    @F.arrow_udf("long")
+    def tables(word: pa.Array, n: pa.Array, others: pa.Array, held: pa.Array) -> pa.Array:
+        if not len(n):
+            return pa.array([], pa.int64())
+        draw = np.random.default_rng([sweep, word[0].as_py() % (1 << 63), len(n)])
+        weight = (STRENGTH + discount * held.to_numpy(zero_copy_only=False)) / parent
+        seats = (n.to_numpy(zero_copy_only=False), others.to_numpy(zero_copy_only=False), weight, discount, draw)
+        found, odds = seat(*seats)
+        for _ in range(2):
+            other, other_odds = seat(*seats)
+            better = np.log(draw.random(len(n))) < other_odds - odds
+            found, odds = np.where(better, other, found), np.where(better, other_odds, odds)
+        return pa.array(found)
+
+    return tables
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """rows: (word, count, pairs with what is known of a word in its contexts, roots with its parent's chances).
+    """What is known of words, contexts and pairs, for each of the seatings kept.
 
-    to_parent: for each kept sweep, the chance of each context to ask the
-    parent. new_word: the chance of an unseen word in each context.
+    words: (word, count, known), known being its tables in all contexts.
+    contexts: (context, customers, held), held being all its tables.
+    pairs: (word, context, n, seen), seen being n less the mean discount.
+    parents: the parent's customers and strength.
     """
 
-    rows: DataFrame
-    to_parent: np.ndarray
-    new_word: np.ndarray
+    words: DataFrame
+    contexts: DataFrame
+    pairs: DataFrame
+    parents: list[float]
+    discount: float
     tokens: int
-    words: int
+    n_words: int
 
-    def base(self, count: Column | np.ndarray):
+    def base(self, count: Column):
         """The chance of a word by its count alone, with one added to each."""
-        return (count + 1) / float(self.tokens + self.words + 1)
+        return (count + 1) / float(self.tokens + self.n_words + 1)
+
+    def chance(self) -> Column:
+        """The chance of a word in its context, from the columns of all three tables; null where one has no row."""
+        customers = STRENGTH + F.coalesce("customers", F.lit(0))
 
+        def asked(place: int, parent: float) -> Column:
+            tables = F.when(F.col("known").isNull(), STRENGTH + self.discount * self.n_words).otherwise(F.col("known")[place] - self.discount)
+            return (STRENGTH + self.discount * F.coalesce(F.col("held")[place], F.lit(0))) * tables / parent
 
-def _seating(rows: DataFrame, discount: float | None) -> Seating:
-    """Totals over all words; the discount, if not given, by how many pairs occur once and twice."""
-    pair = rows.select(F.explode("pairs").alias("pair"))
-    once, twice = (F.sum((F.col("pair.n") == times).cast("long")) for times in (1, 2))
-    found = pair.groupBy("pair.context").agg(F.sum("pair.tables"), F.sum("pair.n"), once, twice).collect()
-    totals = np.zeros((4, CONTEXTS))
-    for context, *values in found:
-        totals[:, context] = values
-    if discount is None:
-        discount = float(np.clip(totals[2].sum() / max(totals[2].sum() + 2 * totals[3].sum(), 1), 0.1, 0.9))
-    return Seating(totals[0], totals[1], rows.count(), discount)
+        from_parent = sum((asked(*seating) for seating in enumerate(self.parents)), F.lit(0.0)) / len(self.parents)
+        return (F.coalesce("seen", F.lit(0.0)) + from_parent) / customers
+
+
+def _totals(pairs: DataFrame, key: str, total: str) -> DataFrame:
+    """For each word or context: its count, its pairs seen once and those seen more often."""
+    once, more = F.count_if(F.col("n") == 1), F.count_if(F.col("n") > 1)
+    return pairs.groupBy(key).agg(F.sum("n").alias(total), once.alias(f"{key}_once"), more.alias("more"))
 
 
 def fit_language_model(documents: DataFrame) -> LanguageModel:
     """Learn from all given texts."""
     spark, made = documents.sparkSession, []
-    pairs = documents.select("text").mapInArrow(_count_pairs, "word long, context int, n long")
-    pairs = pairs.groupBy("word", "context").agg(F.sum("n").alias("n"))
-    pair = F.struct("context", "n", F.lit(1).cast("long").alias("tables"), F.lit(0.0).alias("own"))
-    rows = pairs.groupBy("word").agg(F.sum("n").alias("count"), F.collect_list(pair).alias("pairs"))
-    rows = materialise(spark, rows.withColumn("roots", F.array().cast("array<double>")), "seating", made)
-    state, to_parent, new_word = _seating(rows, None), [], []
-    for sweep in range(SWEEPS + 1):
-        keep = sweep > DISCARDED
-        if keep:
-            to_parent.append(state.to_parent)
-            new_word.append(state.to_parent * state.new_word)
-        step = _sweep(state, keep, sweep < SWEEPS, sweep)
+    pairs = documents.select("text").mapInArrow(_count_pairs, "word long, context long, n long")
+    pairs = materialise(spark, pairs.groupBy("word", "context").agg(F.sum("n").alias("n")), "word-pairs")
+    words = materialise(spark, _totals(pairs, "word", "count"), "words")
+    contexts = materialise(spark, _totals(pairs, "context", "customers"), "contexts")
+    n_words, n_tokens, once, again = words.agg(F.count("*"), F.sum("count"), F.sum("word_once"), F.count_if(F.col("more") > 0)).first()
+    twice = pairs.where("n = 2").count()
+    discount = float(np.clip((once or 0) / max((once or 0) + 2 * twice, 1), 0.1, 0.9))
+    small = {"word": again <= MAX_BROADCAST_ROWS, "context": contexts.where("more > 0").count() <= MAX_BROADCAST_ROWS}
+
+    def joined(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+        return rows.join(F.broadcast(totals) if small[key] else totals, key)
+
+    rows = pairs.where("n > 1")
+    for key, totals in (("word", words), ("context", contexts)):
+        rows = joined(rows, totals.where("more > 0").select(key, f"{key}_once"), key)
+    rows = materialise(spark, rows.withColumns({"tables": F.lit(1).cast("long"), "kept": F.array().cast("array<long>")}), "seating", made)
+    parents = []
+    for sweep in range(SWEEPS):
+        parent = STRENGTH + (once or 0) + (rows.agg(F.sum("tables")).first()[0] or 0)
+        if sweep > DISCARDED:
+            parents.append(parent)
+        seated = rows
+        for key, name in (("word", "known"), ("context", "held")):
+            totals = rows.groupBy(key).agg((F.sum("tables") + F.first(f"{key}_once")).alias(name))
+            seated = joined(seated, totals, key)
+        seated = seated.withColumn("tables", _seat_anew(discount, parent, sweep)("word", "n", F.col("known") - F.col("tables"), "held"))
+        if sweep >= DISCARDED:
+            seated = seated.withColumn("kept", F.concat("kept", F.array("tables")))
         old, made = made, []
-        rows = materialise(spark, rows.mapInArrow(step, f"word long, count long, pairs {PAIRS}, roots array<double>"), "seating", made)
+        rows = materialise(spark, seated.select(rows.columns), "seating", made)
         remove_made(spark, old)
-        if sweep < SWEEPS:
-            state = _seating(rows, state.discount)
-    return LanguageModel(rows, np.array(to_parent), np.mean(new_word, axis=0), int(state.customers.sum()), state.words)
-
-
-def _sent_words(model: LanguageModel) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """The least count of the words sent, their sorted hashes and counts, and log10 of their chances by context."""
-    sizes = dict(model.rows.groupBy(F.floor(F.log2("count") * 4).alias("size")).count().collect())
-    least, words = max(sizes, default=0) + 1, 0
-    while least > 0 and words + sizes.get(least - 1, 0) <= MAX_SENT_WORDS:
+    parents.append(STRENGTH + (once or 0) + (rows.agg(F.sum("tables")).first()[0] or 0))
+
+    def with_tables(totals: DataFrame, key: str, name: str, total: str) -> DataFrame:
+        sums = rows.groupBy(key).agg(*(F.sum(F.col("kept")[place]).alias(f"kept_{place}") for place in range(len(parents))))
+        tables = [F.col(f"{key}_once") + F.coalesce(f"kept_{place}", F.lit(0)) for place in range(len(parents))]
+        return materialise(spark, totals.join(sums, key, "left").select(key, total, F.array(*tables).alias(name)), name)
+
+    mean = F.aggregate("kept", F.lit(0).cast("long"), lambda total, tables: total + tables) / len(parents)
+    seen = rows.select("word", "context", "n", (F.col("n") - discount * mean).alias("seen"))
+    seen = seen.unionByName(pairs.where("n = 1").withColumn("seen", F.lit(1 - discount)))
+    return LanguageModel(with_tables(words, "word", "known", "count"), with_tables(contexts, "context", "held", "customers"),
+                         seen, parents, discount, n_tokens or 0, n_words)
+
+
+def _sent_pairs(model: LanguageModel) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The least count of the pairs sent, their sorted keys, and log10 of their words' base chances and of their own."""
+    size = F.floor(F.log2("n") * 4)
+    sizes = dict(model.pairs.where("n > 1").groupBy(size.alias("size")).count().collect())
+    least, pairs = max(sizes, default=4) + 1, 0
+    while least > 4 and pairs + sizes.get(least - 1, 0) <= MAX_SENT_PAIRS:
         least -= 1
-        words += sizes.get(least, 0)
+        pairs += sizes.get(least, 0)
     limit = int(np.ceil(2 ** (least / 4) - 1e-9))
-    sent = model.rows.where(F.floor(F.log2("count") * 4) >= least).select(
-        "word", "count", "roots", "pairs.context", "pairs.own").toArrow().combine_chunks()
-    hashes = sent["word"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    roots = np.array(sent["roots"].to_pylist()).reshape(len(hashes), len(model.to_parent))
-    chances = roots @ model.to_parent / len(model.to_parent)
-    for row, (contexts, own) in enumerate(zip(sent["context"].to_pylist(), sent["own"].to_pylist(), strict=True)):
-        chances[row, contexts] += np.array(own) / len(model.to_parent)
-    return limit, hashes[order], sent["count"].to_numpy()[order], np.log10(np.maximum(chances[order], 1e-300)).astype(np.float32)
+    sent = model.pairs.where(F.col("n") >= limit).join(model.words, "word").join(model.contexts, "context").select(
+        "word", "context", F.log10(model.base(F.col("count"))).alias("base"), F.log10(model.chance()).alias("chance")).toArrow()
+    word, context, base, chance = (column.to_numpy() for column in sent.columns)
+    keys = pair_keys(word.view(np.uint64), context.view(np.uint64))
+    order = np.argsort(keys)
+    return limit, keys[order], base[order], chance[order]
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row for each document: doc_id, n_tokens, n_known, base_score and score (log10 of the text's probability)."""
-    spark, places = documents.sparkSession, len(model.to_parent)
-    limit, hashes, counts, chances = _sent_words(model)
-    sent = spark.sparkContext.broadcast((hashes, np.log10(model.base(counts)), chances))
+    spark = documents.sparkSession
+    limit, *frequent = _sent_pairs(model)
+    sent = spark.sparkContext.broadcast(frequent)
 
-    @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, rest array<struct<word: long, context: int>>")
+    @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, rest array<struct<word: long, context: long>>")
     def partly(texts: pa.Array) -> pa.Array:
-        hashes, bases, chances = sent.value
+        keys, bases, chances = sent.value
         parts = []
         for piece in text_pieces(texts):
             words, contexts, text_of = tokens(piece)
-            rows = np.minimum(np.searchsorted(hashes, words), max(len(hashes) - 1, 0))
-            known = hashes[rows] == words if len(hashes) else np.zeros(len(words), bool)
-            sums = [np.bincount(text_of[known], values, len(piece)) for values in
-                    (None, bases[rows[known]], chances[rows[known], contexts[known]])]
-            left = pa.StructArray.from_arrays([pa.array(words[~known].view(np.int64)), pa.array(contexts[~known].astype(np.int32))], ["word", "context"])
+            wanted = pair_keys(words, contexts)
+            rows = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+            known = keys[rows] == wanted if len(keys) else np.zeros(len(words), bool)
+            sums = [np.bincount(text_of[known], values, len(piece)) for values in (None, bases[rows[known]], chances[rows[known]])] if len(
+                keys) else [np.zeros(len(piece))] * 3
+            left = pa.StructArray.from_arrays([pa.array(part[~known].view(np.int64)) for part in (words, contexts)], ["word", "context"])
             ends = np.concatenate(([0], np.cumsum(np.bincount(text_of[~known], minlength=len(piece)))))
             columns = [pa.array(np.bincount(text_of, minlength=len(piece))), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]),
                        pa.array(sums[2]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), left)]
@@ -259,15 +261,12 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     # Rows are numbered, as ids may repeat.
     scored = documents.select("doc_id", partly("text").alias("part")).select(F.monotonically_increasing_id().alias("row"), "doc_id", "part.*")
     scored = materialise(spark, scored, "partly-scored")
-    rare = model.rows.where(F.col("count") < limit).select("word", "count", "pairs", "roots")
-    left = scored.select("row", F.explode("rest").alias("token")).select("row", "token.*").join(rare, "word", "left")
-    own = F.aggregate(F.filter("pairs", lambda pair: pair["context"] == F.col("context")), F.lit(0.0), lambda total, pair: total + pair["own"])
-    asked = [F.array(*map(F.lit, chance.tolist()))[F.col("context")] * F.col("roots")[place] for place, chance in enumerate(model.to_parent)]
-    chance = F.when(F.col("count").isNull(), F.array(*map(F.lit, model.new_word.tolist()))[F.col("context")]).otherwise(
-        sum(asked, own) / places)
+    left = scored.select("row", F.explode("rest").alias("token")).select("row", "token.*")
+    left = left.join(model.pairs.where(F.col("n") < limit).select("word", "context", "seen"), ["word", "context"], "left")
+    left = left.join(model.words, "word", "left").join(model.contexts, "context", "left")
     sums = left.groupBy("row").agg(
         F.count("count").alias("more_known"), F.sum(F.log10(model.base(F.coalesce("count", F.lit(0))))).alias("more_base"),
-        F.sum(F.log10(chance)).alias("more_score"))
+        F.sum(F.log10(model.chance())).alias("more_score"))
 
     def total(name: str, more: str) -> Column:
         return (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)

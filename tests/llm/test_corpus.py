@@ -111,6 +111,19 @@ def test_language_model_beats_counts(make, odd):
     assert score_documents(odd, fit_language_model(odd.limit(0))).count() == len(ODD)
 
 
+def test_language_model_learns_which_word_follows_which(make, monkeypatch):
+    # All words end in the same letter.
+    model = fit_language_model(make(["ra sa", "ta ua"] * 40 + ["va", "wa"]))
+    for limit in (500_000, 0):
+        monkeypatch.setattr("rollbook.llm.language_model.MAX_SENT_PAIRS", limit)
+        seen, crossed = (row["score"] for row in score_documents(make(["ra sa", "ra ua"]), model).orderBy("doc_id").collect())
+        assert seen > crossed + 1
+    every = model.words.crossJoin(model.contexts).join(model.pairs, ["word", "context"], "left").select("context", model.chance().alias("chance"))
+    new = model.contexts.withColumns({"known": F.lit(None).cast("array<long>"), "seen": F.lit(0.0)}).select("context", model.chance().alias("chance"))
+    sums = every.unionByName(new).groupBy("context").agg(F.sum("chance").alias("chance")).collect()
+    assert len(sums) == 7 and all(abs(row["chance"] - 1) < 1e-9 for row in sums)
+
+
 def test_seating_opens_as_many_tables_as_one_by_one():
     many, draw = np.full(4000, 60), np.random.default_rng(6)
     tables, _ = seat(many, np.full(4000, 5.0), np.full(4000, 0.2), 0.5, draw)
