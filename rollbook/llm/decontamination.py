@@ -7,9 +7,10 @@ removed. A benchmark too large to send at once is taken in slices of bounded
 size, one after another.
 
 Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased.
-Items without words match nothing; items that repeat an id count as one. Null
-and empty texts have no words and are never contaminated. Columns named like
-the added ones are replaced.
+Items without words match nothing; items that repeat an id count as one, and
+those without an id are found but not listed. Null and empty texts have no
+words and are never contaminated. Columns named like the added ones are
+replaced.
 """
 
 from __future__ import annotations
@@ -38,13 +39,13 @@ _MARKS = 20
 class WindowSet:
     """Windows of some benchmark items: hashes for a quick probe, words and item ids to verify hits."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
         self.windows: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
         for item, text in items:
             words = text.lower().translate(bytes.maketrans(SEPARATORS, b" " * len(SEPARATORS))).split()
             length = min(window, len(words))
             for start in range(len(words) - length + 1 if length else 0):
-                self.windows[length][tuple(words[start : start + length])].add(item)
+                self.windows[length][tuple(words[start : start + length])].update([] if item is None else [item])
         self.windows = {length: dict(found) for length, found in self.windows.items()}
         self.hashes, self.marks = {}, {}
         for length, found in self.windows.items():
@@ -64,7 +65,7 @@ class WindowSet:
             starts = starts[words.text_of[starts] == words.text_of[starts + length - 1]]
             for start in starts.tolist():
                 items = windows.get(tuple(words.word(i) for i in range(start, start + length)))
-                if items:
+                if items is not None:
                     found.append((start, start + length, items))
         return sorted(found, key=lambda hit: hit[:2])
 
@@ -111,7 +112,7 @@ def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int
     """Add n_words, runs (words hit), n_hit (their number) and items (ids of the items found) to documents."""
     spark = documents.sparkSession
     documents = documents.drop("n_words", "runs", "n_hit", "items")
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("item_id is not null and text is not null")
+    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = 1 + size // MAX_SLICE_BYTES
     for number in range(slices):
