@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.decontamination import remove_documents
 from rollbook.llm.mixing import mix_sources
-from rollbook.llm.quality import fit_quality, quality_score
+from rollbook.llm.quality import LEAST_GOOD_SCORE, fit_quality, quality_score
 from rollbook.llm.queries import table
 from rollbook.llm.sharding import with_shards
 from rollbook.llm.simhash import remove_near_duplicates
@@ -20,9 +20,9 @@ SHARD_BYTES = 64 << 20
 
 
 def keep_good(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:
-    """Drop documents that the quality classifier finds more likely bad than good."""
+    """Drop documents that the quality classifier doesn't count as good."""
     model = fit_quality(documents, table(spark, source, "labels"))
-    return documents.where(quality_score("text", model) >= 0.5)
+    return documents.where(quality_score("text", model) >= LEAST_GOOD_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, source: str) -> DataFrame:

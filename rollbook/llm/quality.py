@@ -25,6 +25,9 @@ from rollbook.llm.words import byte_ngrams, text_pieces
 
 SIZE, BITS = 3, 18
 
+#: The score from which a document counts as good.
+LEAST_GOOD_SCORE = 0.7
+
 
 @dataclass(frozen=True)
 class QualityModel:

@@ -12,7 +12,7 @@ from rollbook.llm.decontamination import is_contaminated, with_benchmark_hits
 from rollbook.llm.language_model import fit_language_model, perplexity, score_documents
 from rollbook.llm.lines import LineIndex
 from rollbook.llm.mixing import with_copies, word_count
-from rollbook.llm.quality import fit_quality, quality_score
+from rollbook.llm.quality import LEAST_GOOD_SCORE, fit_quality, quality_score
 from rollbook.llm.rules import with_quality_rules
 from rollbook.llm.secret_scan import secret_spans
 from rollbook.llm.sharding import with_shards
@@ -34,7 +34,7 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     documents, held_out = table(spark, source, "documents"), fold("doc_id", 4) == 2
     model = fit_quality(documents, table(spark, source, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), quality_score("text", model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_GOOD_SCORE).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, source: str) -> DataFrame:

@@ -137,6 +137,12 @@ def test_seating_opens_as_many_tables_as_one_by_one():
     assert abs(tables.mean() - np.mean(plain)) < 0.25
 
 
+def test_pipeline_keeps_what_the_classifier_counts_as_good(spark, make, data_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "quality_score", lambda text, model: F.col(text).cast("double"))
+    kept = corpus_pipeline.keep_good(spark, make(["0.4", "0.6", "0.7", "0.9"]), str(data_dir / "sf0.001"))
+    assert sorted(row["text"] for row in kept.collect()) == ["0.7", "0.9"]
+
+
 def test_pipeline_keeps_columns_until_shards(spark, data_dir):
     source = str(data_dir / "sf0.001")
     documents = spark.read.parquet(f"{source}/documents.parquet")
