@@ -3,7 +3,9 @@
 A document's shares of character classes and of common words are compared with
 those of a known language by the Jensen-Shannon distance (0 to 1). The language is the
 one with the most common words in the text, so a wrong label does no harm. Each distance
-has a least length below which it says little and isn't used.
+has a least length below which it says little and isn't used. Texts mostly in
+another script than Latin have no word distance, as no known language fits them;
+other languages in Latin script are held against the nearest known one.
 
 Null and empty texts have no words and fail for being short. Each document is
 judged on its own, so ties and repeated rows need no care. Columns named like
@@ -34,6 +36,9 @@ MAX_WORD_DISTANCE, LEAST_WORDS = 0.29, 60
 #: Words in a run that shouldn't occur twice.
 RUN_WORDS = 8
 
+#: Letters and marks of scripts that none of the known languages use.
+OTHER_SCRIPTS = r"[\p{L}\p{M}&&[^\p{IsLatin}]]"
+
 WHITESPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -153,6 +158,8 @@ def with_quality_rules(documents: DataFrame) -> DataFrame:
     })
     for name in ("n_words", "word_chars", "n_repeat_words", "word_distance"):
         added = added.withColumn(name, F.col("measured")[name])
+    known_script = 2 * count_of(text, OTHER_SCRIPTS) <= F.col("word_chars")
+    added = added.withColumn("word_distance", F.when(known_script, F.col("word_distance")))
     distance = character_distance(text, F.col("n_symbols"), F.col("word_chars"))
     added = added.withColumn("character_distance", F.when(F.length(text) >= LEAST_CHARACTERS, distance))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
