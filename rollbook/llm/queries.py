@@ -1,6 +1,7 @@
 """Packaged jobs over a folder with the tables documents, labels and benchmark.
 
-Each takes (spark, source folder) and returns one row per document.
+Each takes (spark, source folder) and returns one row per document, but for
+`source_audit`, which compares sources.
 """
 
 from __future__ import annotations
@@ -9,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.decontamination import is_contaminated, with_benchmark_hits
+from rollbook.llm.divergence import source_divergence
 from rollbook.llm.language_model import fit_language_model, perplexity, score_documents
 from rollbook.llm.lines import LineIndex
 from rollbook.llm.mixing import with_copies, word_count
 from rollbook.llm.quality import LEAST_GOOD_SCORE, fit_quality, quality_score
+from rollbook.llm.resampling import fit_weights, with_draw
 from rollbook.llm.rules import with_quality_rules
 from rollbook.llm.secret_scan import secret_spans
 from rollbook.llm.sharding import with_shards
@@ -112,3 +115,15 @@ def text_probability(spark: SparkSession, source: str) -> DataFrame:
     return score_documents(documents, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", perplexity("score", "n_tokens").alias("perplexity"))
+
+
+def source_audit(spark: SparkSession, source: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each one apart."""
+    return source_divergence(table(spark, source, "documents"))
+
+
+def benchmark_like_draw(spark: SparkSession, source: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they read like the benchmark; the others have no rank."""
+    documents = table(spark, source, "documents")
+    weigh = fit_weights(documents, table(spark, source, "benchmark"))
+    return with_draw(documents.select("doc_id", weigh("text").alias("weighed")), percent=25)
