@@ -13,6 +13,7 @@ from rollbook.llm.decontamination import is_contaminated, with_benchmark_hits
 from rollbook.llm.divergence import source_divergence
 from rollbook.llm.language_model import fit_language_model, perplexity, score_documents
 from rollbook.llm.lines import LineIndex
+from rollbook.llm.minhash import similar_documents
 from rollbook.llm.mixing import with_copies, word_count
 from rollbook.llm.quality import LEAST_GOOD_SCORE, fit_quality, quality_score
 from rollbook.llm.resampling import fit_weights, with_draw
@@ -127,3 +128,9 @@ def benchmark_like_draw(spark: SparkSession, source: str) -> DataFrame:
     documents = table(spark, source, "documents")
     weigh = fit_weights(documents, table(spark, source, "benchmark"))
     return with_draw(documents.select("doc_id", weigh("text").alias("weighed")), percent=25)
+
+
+def similar_shingle_sets(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs; the first of each is kept."""
+    found = similar_documents(table(spark, source, "documents").select("doc_id", "text"), size=2)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
