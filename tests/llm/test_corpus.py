@@ -99,6 +99,23 @@ def test_shards_are_even_and_gapless(make, odd):
     assert with_shards(odd, shards=3).count() == len(ODD) and with_shards(odd.limit(0), shards=3).count() == 0
 
 
+def test_groups_that_fit_a_shard_stay_together(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = [(f"doc-{i}", f"{i} " * draw.randint(20, 60), "s", "kept", i) for i in range(400)]
+    even = sum(len(row[1]) + 1 for row in rows) / 3.2
+    rows += [(f"copy-{i}", "copy", "s", "kept", i) for i in range(int(0.8 * even / 5))]
+    documents = spark.createDataFrame(rows, "doc_id string, text string, source string, part string, text_key long")
+    for limit in (400_000, 50):
+        monkeypatch.setattr("rollbook.llm.sharding.TASK_TEXTS", limit)
+        found = with_shards(documents, shards=4).collect()
+        assert len({row["shard"] for row in found if row["text"] == "copy"}) == 1
+        assert sorted((*row[:5],) for row in found) == sorted(rows)
+        sizes = Counter()
+        for row in found:
+            sizes[row["shard"]] += row["size"]
+        assert len(sizes) == 4 and max(sizes.values()) < 1.1 * min(sizes.values())
+
+
 def test_language_model_beats_counts(make, odd):
     draw = random.Random(5)
     texts = [" ".join(draw.choices(["ab", "bc", "ca", "dd"], [8, 4, 2, 1], k=20)) for _ in range(60)]
