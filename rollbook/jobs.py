@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rollbook import schemas
 from rollbook.functions.classes import attendance_classes as _class_predicates
 from rollbook.functions.dates import academic_year_of
+from rollbook.functions.presence import STATE_FEEDS
 from rollbook.operators import calendar as cal
 from rollbook.operators import daily, metrics
 from rollbook.operators.dates import RunDates
@@ -199,9 +200,14 @@ def parse_sis_dates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ingest_sis_feeds(spark: SparkSession, source: str) -> DataFrame:
-    """Both state feeds in one typed table with parsed dates and presence."""
-    inputs = _inputs(spark, source)
-    return feed_io.ingest_sis_feeds(inputs.feeds).select(*feed_io.FEED_COLUMNS)
+    """Both state feeds in one typed table with parsed dates and presence.
+
+    Rows whose date doesn't parse are counted for each state while the table is
+    read; ``sources.feeds.read_feeds`` gives the counts to callers, and query
+    listeners see them too.
+    """
+    feeds = {code: feed_io.read_feed(spark, table_path(source, feed.table), feed) for code, feed in STATE_FEEDS.items()}
+    return feed_io.read_feeds(feeds).rows
 
 
 # --------------------------------------------------------------- calendar

@@ -79,156 +79,3 @@ JOIN latest m ON l.site_id = m.site_id AND l.school_date = m.last_school_day"""
 
 DELETE_DAY_SQL = f"""SELECT {BASE_COLUMNS} FROM attendance_history
 WHERE school_date <> DATE '2024-11-15'"""
-
-
-def _year(d: str) -> str:
-    return f"(year({d}) + CASE WHEN month({d}) >= 7 THEN 1 ELSE 0 END)"
-
-
-METRIC_SELECT = """
-    pt.num_periods_today, pt.num_periods_present_today, pt.num_periods_present_tardy_today,
-    pt.num_periods_present_not_tardy_today, pt.num_periods_absent_today,
-    pt.num_periods_absent_unreconciled_today, pt.num_periods_absent_excused_today,
-    pt.num_periods_absent_unexcused_today,
-    dr.pct_days_present_ytd, dr.pct_days_tardy_ytd,
-    dw.pct_days_present_prior_5_school_days, dw.pct_days_tardy_prior_5_school_days,
-    py.pct_periods_present_ytd, py.pct_periods_present_tardy_ytd, py.pct_periods_absent_ytd,
-    py.pct_periods_absent_excused_ytd, py.pct_periods_absent_unexcused_ytd,
-    pw.pct_periods_present_prior_5_school_days, pw.pct_periods_present_tardy_prior_5_school_days,
-    pw.pct_periods_absent_prior_5_school_days, pw.pct_periods_absent_excused_prior_5_school_days,
-    pw.pct_periods_absent_unexcused_prior_5_school_days"""
-
-def backfill_sql(start: str, end: str, seeded: bool) -> str:
-    """The history rows dated in [start, end] after loading every run date of the range in order.
-
-    Written by brute force: each run date is paired with every earlier row
-    of its students, and each run date with every school day before it for
-    the trailing cutoffs. ``seeded`` starts the table from the stored rows
-    (metrics NULL); otherwise it starts empty.
-    """
-    from rollbook.operators.reference import FEEDS, _pct
-
-    stored = ("SELECT student_id, site_id, school_date, academic_year, is_present, is_tardy "
-              "FROM attendance_history WHERE school_date NOT IN (SELECT run_date FROM run_dates)"
-              if seeded else
-              "SELECT student_id, site_id, school_date, academic_year, is_present, is_tardy "
-              "FROM attendance_history WHERE FALSE")
-    rates = [("present", "is_present"), ("present_tardy", "is_present AND is_tardy"),
-             ("absent", "NOT is_present"), ("absent_excused", "NOT is_present AND is_excused"),
-             ("absent_unexcused", "NOT is_present AND NOT is_excused")]
-    counts = [("present", "is_present"), ("present_tardy", "is_present AND is_tardy"),
-              ("present_not_tardy", "is_present AND (is_tardy IS NULL OR NOT is_tardy)"),
-              ("absent", "NOT is_present"),
-              ("absent_unreconciled", "NOT is_present AND is_unreconciled_absence"),
-              ("absent_excused", "NOT is_present AND is_excused"),
-              ("absent_unexcused", "NOT is_present AND NOT is_excused")]
-
-    def pct_cols(suffix: str) -> str:
-        return ", ".join(
-            _pct(f"COUNT(*) FILTER (WHERE {c})", "COUNT(*)") + f" AS pct_periods_{n}_{suffix}"
-            for n, c in rates)
-
-    in_range = f"school_date BETWEEN DATE '{start}' AND DATE '{end}'"
-    tail = (f"""UNION ALL
-SELECT {BASE_COLUMNS}, {NULL_METRICS} FROM attendance_history
-WHERE {in_range} AND school_date NOT IN (SELECT run_date FROM run_dates)""" if seeded else "")
-    return f"""WITH run_dates AS (
-    SELECT CAST(d AS DATE) AS run_date
-    FROM generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY) g(d)
-    WHERE isodow(d) NOT IN (6, 7)
-      AND EXISTS (SELECT 1 FROM school_terms t WHERE CAST(d AS DATE) BETWEEN t.start_date AND t.end_date)
-), {FEEDS}, sessions AS (
-    SELECT c.*, r.run_date FROM school_calendar c JOIN run_dates r ON c.calendar_date = r.run_date
-    WHERE c.is_school_day
-), open_sites AS (
-    SELECT DISTINCT site_id, run_date FROM sessions
-), students AS (
-    SELECT e.*, r.run_date FROM enrolment_roster e JOIN run_dates r ON e.school_date = r.run_date
-    WHERE e.state IN ('CA', 'WA')
-), first_period AS (
-    SELECT p.* FROM period_attendance p
-    JOIN open_sites o ON p.site_id = o.site_id AND p.school_date = o.run_date
-    WHERE p.period_order = 1
-), base AS (
-    SELECT DISTINCT s.run_date AS as_of, s.run_date AS school_date, s.student_id, s.site_id,
-        f.is_present, CAST(NULL AS BOOLEAN) AS is_unreconciled_absence,
-        CAST(NULL AS BOOLEAN) AS is_excused, fp.is_tardy, s.include_student, s.academic_year,
-        s.is_regular_year,
-        CASE WHEN s.school_type = 'middle_school' THEN c.is_ms_expeditions
-             ELSE c.is_hs_expeditions END AS is_expeditions,
-        s.state
-    FROM sessions c
-    JOIN students s ON c.site_id = s.site_id AND c.run_date = s.run_date
-    LEFT JOIN feeds f ON f.state = s.state AND f.sis_student_id = s.sis_student_id
-                     AND f.school_date = s.run_date
-    LEFT JOIN first_period fp ON fp.student_id = s.student_id AND fp.school_date = s.run_date
-), table_rows AS (
-    {stored}
-    UNION ALL
-    SELECT student_id, site_id, school_date, academic_year, is_present, is_tardy FROM base
-), school_days AS (
-    SELECT DISTINCT site_id, calendar_date FROM school_calendar WHERE is_school_day
-), cutoffs AS (
-    SELECT run_date, site_id, calendar_date AS cutoff_date FROM (
-        SELECT r.run_date, d.site_id, d.calendar_date,
-               row_number() OVER (PARTITION BY r.run_date, d.site_id ORDER BY d.calendar_date DESC) AS rn
-        FROM run_dates r JOIN school_days d ON d.calendar_date <= r.run_date) x
-    WHERE rn = 5
-), day_students AS (
-    SELECT DISTINCT school_date AS run_date, state, student_id FROM base WHERE student_id IS NOT NULL
-), day_rows AS (
-    SELECT school_date AS run_date, state, student_id, site_id, school_date, is_present, is_tardy
-    FROM base WHERE student_id IS NOT NULL
-    UNION ALL
-    SELECT d.run_date, d.state, t.student_id, t.site_id, t.school_date, t.is_present, t.is_tardy
-    FROM day_students d JOIN table_rows t
-      ON t.student_id = d.student_id AND t.school_date < d.run_date
-     AND t.academic_year = {_year("d.run_date")}
-), day_windowed AS (
-    SELECT r.*, (c.cutoff_date IS NULL OR r.school_date >= c.cutoff_date) AS in_window
-    FROM day_rows r LEFT JOIN cutoffs c ON c.run_date = r.run_date AND c.site_id = r.site_id
-), day_rates AS (
-    SELECT run_date, state, student_id,
-        {_pct("COUNT(*) FILTER (WHERE is_present)", "COUNT(*)")} AS pct_days_present_ytd,
-        {_pct("COUNT(*) FILTER (WHERE is_present AND is_tardy)", "COUNT(*)")} AS pct_days_tardy_ytd,
-        {_pct("COUNT(*) FILTER (WHERE in_window AND is_present)", "COUNT(*) FILTER (WHERE in_window)")}
-            AS pct_days_present_prior_5_school_days,
-        {_pct("COUNT(*) FILTER (WHERE in_window AND is_present AND is_tardy)", "COUNT(*) FILTER (WHERE in_window)")}
-            AS pct_days_tardy_prior_5_school_days
-    FROM day_windowed GROUP BY run_date, state, student_id
-), periods_today AS (
-    SELECT school_date AS run_date, student_id, COUNT(*) AS num_periods_today,
-        {", ".join(f"COUNT(*) FILTER (WHERE {c}) AS num_periods_{n}_today" for n, c in counts)}
-    FROM period_attendance
-    WHERE school_date IN (SELECT run_date FROM run_dates) AND student_id IS NOT NULL
-    GROUP BY school_date, student_id
-), rated_students AS (
-    SELECT DISTINCT school_date AS run_date, student_id FROM period_attendance
-    WHERE school_date IN (SELECT run_date FROM run_dates) AND student_id IS NOT NULL
-      AND academic_year = {_year("school_date")}
-), period_rows AS (
-    SELECT s.run_date, p.* FROM rated_students s JOIN period_attendance p
-      ON p.student_id = s.student_id AND p.school_date <= s.run_date
-     AND p.academic_year = {_year("s.run_date")}
-), period_windowed AS (
-    SELECT r.*, (c.cutoff_date IS NULL OR r.school_date >= c.cutoff_date) AS in_window
-    FROM period_rows r LEFT JOIN cutoffs c ON c.run_date = r.run_date AND c.site_id = r.site_id
-), periods_ytd AS (
-    SELECT run_date, student_id, {pct_cols("ytd")}
-    FROM period_windowed GROUP BY run_date, student_id
-), periods_window AS (
-    SELECT run_date, student_id, {pct_cols("prior_5_school_days")}
-    FROM period_windowed WHERE in_window GROUP BY run_date, student_id
-)
-SELECT {", ".join("b." + c.strip() for c in BASE_COLUMNS.split(","))}, {METRIC_SELECT}
-FROM base b
-LEFT JOIN periods_today pt ON pt.run_date = b.school_date AND pt.student_id = b.student_id
-LEFT JOIN day_rates dr ON dr.run_date = b.school_date AND dr.state = b.state AND dr.student_id = b.student_id
-LEFT JOIN day_rates dw ON dw.run_date = b.school_date AND dw.state = b.state AND dw.student_id = b.student_id
-LEFT JOIN periods_ytd py ON py.run_date = b.school_date AND py.student_id = b.student_id
-LEFT JOIN periods_window pw ON pw.run_date = b.school_date AND pw.student_id = b.student_id
-{tail}"""
-
-
-ATTENDANCE_BACKFILL_SQL = backfill_sql("2024-11-18", "2024-12-20", seeded=True)
-REBUILD_HISTORY_SQL = backfill_sql("2024-04-01", "2024-12-20", seeded=False)

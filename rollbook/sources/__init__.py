@@ -1,6 +1,6 @@
 """Readers for the attendance inputs and the history table."""
 
-from rollbook.sources.feeds import ingest_sis_feeds, read_feed
+from rollbook.sources.feeds import ingest_sis_feeds, read_feed, read_feeds
 from rollbook.sources.tables import (
     AttendanceInputs,
     SchemaMismatch,
@@ -21,6 +21,7 @@ __all__ = [
     "ingest_sis_feeds",
     "load_inputs",
     "read_feed",
+    "read_feeds",
     "read_table",
     "scan_attendance_history",
     "scan_enrolment_roster",

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import lenient_date
@@ -41,8 +44,29 @@ def ingest_sis_feeds(feeds: dict[str, DataFrame],
     return out
 
 
-def unparsed_dates_per_state(typed: DataFrame) -> DataFrame:
-    """Rows per state whose date text does not parse, for load monitoring."""
-    return (typed.groupBy("state")
-            .agg(F.count_if(F.col("school_date").isNull()).alias("n_unparsed_dates"),
-                 F.count(F.lit(1)).alias("n_rows")))
+@dataclass
+class FeedRead:
+    """Feed rows, with counts that Spark takes while it reads them.
+
+    The counts are there once a query over all of ``rows`` has run, and cost no
+    scan of their own. They belong to the first such query; asking before it
+    waits for one.
+    """
+
+    rows: DataFrame
+    observed: dict[str, Observation]
+
+    def counts(self) -> dict[str, dict[str, int]]:
+        """For each state, n_rows and n_unparsed_dates: rows whose date text isn't a date, NULL included."""
+        return {state: dict(observation.get) for state, observation in self.observed.items()}
+
+
+def read_feeds(feeds: dict[str, DataFrame], specs: dict[str, StateFeed] | None = None) -> FeedRead:
+    """All feed rows of every state in one table, with the rows whose date doesn't parse counted on the way."""
+    specs, observed, parts = specs or STATE_FEEDS, {}, []
+    for code, raw in feeds.items():
+        observed[code] = Observation(f"feed rows of {code}")
+        parts.append(typed_feed(raw, specs[code]).observe(
+            observed[code], F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(F.col("school_date").isNull()).alias("n_unparsed_dates")))
+    return FeedRead(reduce(DataFrame.unionByName, parts), observed)

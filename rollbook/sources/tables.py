@@ -1,8 +1,9 @@
 """Schema-checked Parquet readers for the attendance inputs.
 
-Each reader takes the file's own schema, checks every declared column is there
-with the declared type, and selects exactly the declared columns. A mismatch is
-an error: a column of another type is never silently coerced.
+Each reader checks that every file of a table has every declared column with the
+declared type, and selects exactly the declared columns. A mismatch is an error:
+a column of another type is never silently coerced, and one that a file lacks is
+never silently read as NULL.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollbook import schemas
+from rollbook.sources.footers import file_schemas
 
 
 class SchemaMismatch(ValueError):
@@ -41,11 +43,25 @@ def validate_schema(actual: T.StructType, declared: T.StructType, what: str) ->
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
+def validate_files(spark: SparkSession, files: list[str], declared: T.StructType, what: str) -> None:
+    """Raise SchemaMismatch unless every file of a table has the declared columns.
+
+    Columns that stand in a file's path as partition values aren't in the file.
+    The schema of a table with a single file is that file's, so it needs no further look.
+    """
+    if len(files) < 2:
+        return
+    for schema, example, number in file_schemas(spark, files):
+        stored = T.StructType([field for field in declared.fields if f"/{field.name}=" not in example])
+        validate_schema(schema, stored, f"{what}, {number} of {len(files)} files like {example}")
+
+
 def read_table(spark: SparkSession, path: str, declared: T.StructType,
                what: str | None = None) -> DataFrame:
     """Read Parquet at ``path`` and return exactly the declared columns."""
     df = spark.read.parquet(path)
     validate_schema(df.schema, declared, what or path)
+    validate_files(spark, df.inputFiles(), declared, what or path)
     return df.select(*declared.fieldNames())
 
 

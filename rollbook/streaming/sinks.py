@@ -1,9 +1,9 @@
-"""Idempotent sinks for streaming aggregates written with ``foreachBatch``.
+"""Idempotent sinks for streams written with ``foreachBatch``.
 
-Streaming aggregations run in update mode: each micro-batch carries the new
-totals of the keys it changed, and Spark keeps the running state in the
-query's checkpoint. Writing those totals over the stored ones is idempotent,
-so a micro-batch replayed after a failure or restart leaves the same table.
+Counts are written batch by batch and added up on reading, so a stream keeps no
+state however many keys it meets. Small tables are kept as snapshots. A
+micro-batch replayed after a failure or restart has the same number and rows as
+before, and leaves the same table.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.session import materialise, remove_made
+from rollbook.session import remove_made
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -20,34 +20,51 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def upsert_partitioned(batch: DataFrame, path: str, keys: list[str], partition: str) -> None:
-    """Write ``batch`` over the rows with the same keys, rewriting only the touched partitions.
+def finished(spark: SparkSession, path: str, kind: str) -> list[int]:
+    """Numbers of the completely written folders ``<kind>=<number>`` under ``path``, in order."""
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [status.getPath() for status in fs.listStatus(jpath) if status.getPath().getName().startswith(f"{kind}=")]
+    return sorted(int(folder.getName().split("=", 1)[1]) for folder in folders
+                  if fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
 
-    Each touched partition is rebuilt from its stored rows without the
-    batch's keys plus the batch rows, and swapped in by a dynamic partition
-    overwrite; other partitions are not read or written.
+
+class SummedBatches:
+    """A table of counts by key at ``path``: one folder for each batch, summed on reading.
+
+    After every ``compact_every`` batches, their sum goes into one folder, which
+    readers use in place of the batches up to it; so they open at most that many
+    folders and one more. Folders that this object has written are removed one
+    compaction later, when readers that had listed them are done.
     """
-    spark = batch.sparkSession
-    made: list[str] = []
-    staged = materialise(spark, batch, "stream-batch", made)
-    touched = [r[0] for r in staged.select(partition).distinct().collect()]
-    if not touched:
-        remove_made(spark, made)
-        return
-    merged = staged
-    if _exists(spark, path):
-        stored = spark.read.schema(staged.schema).parquet(path)
-        in_touched = F.col(partition).isin([t for t in touched if t is not None])
-        if None in touched:
-            in_touched = in_touched | F.col(partition).isNull()
-        changed = staged.select(*[F.col(k).alias(f"changed_{k}") for k in keys])
-        same = [F.col(k).eqNullSafe(F.col(f"changed_{k}")) for k in keys]  # a NULL key is a key as well
-        kept = stored.where(in_touched).join(changed, same, "left_anti")
-        merged = kept.unionByName(staged)
-    (materialise(spark, merged, "stream-merged", made)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
-    remove_made(spark, made)
+
+    def __init__(self, path: str, keys: list[str], compact_every: int = 50):
+        self.path, self.keys, self.compact_every = path, keys, compact_every
+        self.covered: list[str] = []
+        self.written: list[str] = []
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Each key once, with its counts over all batches. A NULL key is a key as well."""
+        sums = finished(spark, self.path, "through")[-1:]
+        batches = [number for number in finished(spark, self.path, "batch") if not sums or number > sums[0]]
+        folders = [f"{self.path}/through={number}" for number in sums] + [f"{self.path}/batch={number}" for number in batches]
+        rows = spark.read.parquet(*folders)
+        return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in self.keys])
+
+    def write(self, counts: DataFrame, batch_id: int) -> None:
+        """Store one batch's counts; writing a batch again replaces it."""
+        spark, folder = counts.sparkSession, f"{self.path}/batch={batch_id}"
+        counts.write.mode("overwrite").parquet(folder)
+        self.written.append(folder)
+        last = (finished(spark, self.path, "through") or [-1])[-1]
+        if batch_id - last >= self.compact_every:
+            folder = f"{self.path}/through={batch_id}"
+            self.read(spark).write.mode("overwrite").parquet(folder)
+            remove_made(spark, self.covered)
+            self.covered, self.written = self.written, [folder]
 
 
 def upsert_snapshot(batch: DataFrame, path: str, keys: list[str], batch_id: int) -> None:
@@ -67,18 +84,5 @@ def upsert_snapshot(batch: DataFrame, path: str, keys: list[str], batch_id: int)
 
 def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
     """The newest snapshot written by ``upsert_snapshot`` (optionally older than a batch)."""
-    if not _exists(spark, path):
-        return None
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    ids = [i for i in ids if before is None or i < before]
-    if not ids:
-        return None
-    return spark.read.parquet(f"{path}/batch={max(ids)}")
+    ids = [number for number in finished(spark, path, "batch") if before is None or number < before]
+    return spark.read.parquet(f"{path}/batch={ids[-1]}") if ids else None

@@ -1,6 +1,7 @@
 """Streaming tallies over files that land in two waves, with a restart in between."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from rollbook.plans.backfill import backfill
 from rollbook.sources.tables import load_inputs
 from rollbook.streaming import tallies
 from rollbook.streaming.loads import daily_attendance_stream
-from rollbook.streaming.sinks import upsert_partitioned
+from rollbook.streaming.sinks import SummedBatches, finished
 
 from tests.compare import normalise
 
@@ -34,12 +35,21 @@ def test_counts_survive_a_restart(spark, data_dir):
     assert _run_two_waves(spark, periods) == want
 
 
-def test_new_totals_replace_old_ones_of_a_null_key(spark):
-    path = work_area(spark, "test-upsert") + "/table"
-    for total in (1, 2):
-        batch = spark.createDataFrame([("CA", None, total), ("WA", "2024-09-02", total)], "state string, day string, n long")
-        upsert_partitioned(batch, path, ["state", "day"], "day")
-    assert sorted(r.n for r in spark.read.parquet(path).collect()) == [2, 2]
+def test_replayed_late_and_compacted_batches_count_once(spark):
+    path = work_area(spark, "test-sums") + "/table"
+    sums = SummedBatches(path, ["state", "day"], compact_every=3)
+    expected = Counter()
+    for number in range(8):
+        rows = [("CA", None, 1), ("WA", "2024-09-02", number), (f"S{number % 2}", "2024-09-03", 10)]
+        batch = spark.createDataFrame(rows, "state string, day string, n long")
+        sums.write(batch, number)
+        if number in (2, 3, 6):  # written again after a restart, also when it was compacted
+            sums = SummedBatches(path, ["state", "day"], compact_every=3)
+            sums.write(batch, number)
+        for state, day, n in rows:
+            expected[state, day] += n
+        assert {(row.state, row.day): row.n for row in sums.read(spark).collect()} == expected
+    assert finished(spark, path, "through") == [2, 5] and finished(spark, path, "batch")[-2:] == [6, 7]
 
 
 def test_halves_and_late_corrections_end_as_one_backfill(spark, data_dir):
