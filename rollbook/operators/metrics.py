@@ -66,12 +66,12 @@ def trailing_school_days_filter(periods: DataFrame, calendar: DataFrame,
     return with_cutoffs(ytd, calendar, run_date).where(F.col("in_window")).select(*cols)
 
 
-def _count_columns(prefix: str) -> list[Column]:
+def count_columns(prefix: str) -> list[Column]:
     return [F.col(f"{prefix}_n").alias("num_periods_today")] + [
         F.col(f"{prefix}_{c}").alias(f"num_periods_{c}_today") for c in PERIOD_CLASSES]
 
 
-def _rate_columns(prefix: str, suffix: str, guard: Column | None = None) -> list[Column]:
+def rate_columns(prefix: str, suffix: str, guard: Column | None = None) -> list[Column]:
     def rate(c: str) -> Column:
         pct = rounded_percent(f"{prefix}_{c}", f"{prefix}_n")
         return pct if guard is None else F.when(guard, pct)
@@ -83,7 +83,7 @@ def period_counts_today(periods: DataFrame, run_date: dt.date) -> DataFrame:
     today = periods.where((F.col("school_date") == F.lit(run_date))
                           & F.col("student_id").isNotNull())
     agg = today.groupBy("student_id").agg(*class_counts("d"))
-    return agg.select("student_id", *_count_columns("d"))
+    return agg.select("student_id", *count_columns("d"))
 
 
 def period_rates_ytd(periods: DataFrame, run_date: dt.date) -> DataFrame:
@@ -92,7 +92,7 @@ def period_rates_ytd(periods: DataFrame, run_date: dt.date) -> DataFrame:
     agg = ytd.groupBy("student_id").agg(
         *class_counts("y", classes=RATE_CLASSES),
         _count(f"school_date = DATE '{run_date}'", "on_day"))
-    return agg.where(F.col("on_day") > 0).select("student_id", *_rate_columns("y", "ytd"))
+    return agg.where(F.col("on_day") > 0).select("student_id", *rate_columns("y", "ytd"))
 
 
 def period_rates_trailing(periods: DataFrame, calendar: DataFrame,
@@ -104,7 +104,7 @@ def period_rates_trailing(periods: DataFrame, calendar: DataFrame,
         *class_counts("w", classes=RATE_CLASSES),
         _count(f"school_date = DATE '{run_date}'", "on_day"))
     return agg.where(F.col("on_day") > 0).select(
-        "student_id", *_rate_columns("w", "prior_5_school_days"))
+        "student_id", *rate_columns("w", "prior_5_school_days"))
 
 
 def period_metrics(periods: DataFrame, calendar: DataFrame, run_date: dt.date,
@@ -139,9 +139,9 @@ def period_metrics(periods: DataFrame, calendar: DataFrame, run_date: dt.date,
         _count(f"{in_year} AND {on_day}", "year_on_day"))
     rated = F.col("year_on_day") > 0
     return agg.where(F.col("d_n") > 0).select(
-        "student_id", *_count_columns("d"),
-        *_rate_columns("y", "ytd", rated),
-        *_rate_columns("w", "prior_5_school_days", rated))
+        "student_id", *count_columns("d"),
+        *rate_columns("y", "ytd", rated),
+        *rate_columns("w", "prior_5_school_days", rated))
 
 
 def union_today_with_history(base: DataFrame, history: DataFrame, run_date: dt.date) -> DataFrame:

@@ -38,6 +38,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def partition_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the folders right under a table, such as ``school_date=2024-09-02``; none if it does not exist."""
+    fs, table = _fs_path(spark, path)
+    return {status.getPath().getName() for status in fs.listStatus(table)} if fs.exists(table) else set()
+
+
 def with_null_metrics(base_rows: DataFrame) -> DataFrame:
     """Twelve base columns widened to the 34-column layout with NULL metrics."""
     metric_fields = schemas.HISTORY.fields[len(schemas.BASE_COLUMNS):]
@@ -108,8 +114,7 @@ def delete_days(spark: SparkSession, path: str, dates: list[dt.date]) -> None:
     overwrite, which empties exactly that date; deleting a date with no rows
     changes nothing.
     """
-    fs, table = _fs_path(spark, path)
-    stored = {status.getPath().getName() for status in fs.listStatus(table)} if fs.exists(table) else set()
+    stored = partition_names(spark, path)
     dates = [day for day in sorted(set(dates)) if f"{PARTITION_COLUMN}={day}" in stored]
     if not dates:
         return

@@ -13,6 +13,7 @@ from rollbook.operators.daily import FED_STATES, sites_without_periods
 from rollbook.operators.dates import RunDates
 from rollbook.plans import history as hist
 from rollbook.plans.snapshot import daily_attendance
+from rollbook.plans.totals import add_loads, read_totals
 from rollbook.sources.tables import AttendanceInputs
 
 
@@ -37,7 +38,8 @@ def daily_attendance_run(spark: SparkSession, inputs: AttendanceInputs, table: s
                          view_name: str = hist.LATEST_VIEW,
                          states: tuple[str, ...] = FED_STATES,
                          skip_weekdays: tuple[int, ...] = WEEKEND,
-                         wait_for_periods: bool = False) -> RunOutcome:
+                         wait_for_periods: bool = False,
+                         period_totals: str | None = None) -> RunOutcome:
     """Load one run date into the history table at ``table``.
 
     Outside the school year or on a skipped weekday nothing changes.
@@ -46,7 +48,9 @@ def daily_attendance_run(spark: SparkSession, inputs: AttendanceInputs, table: s
     no school in session ends up empty), and the latest-day view is replaced.
     Day rates read the table's own earlier rows. With ``wait_for_periods``
     nothing changes until every school with enrolled students in session has
-    class-period rows for the date.
+    class-period rows for the date. ``period_totals`` names a table in which
+    class-period totals are kept from load to load, so that a load reads only
+    period rows that it hasn't counted yet.
     """
     if not is_run_date(inputs.terms, run_date, skip_weekdays):
         return RunOutcome(run_date, False, "not a run date")
@@ -57,7 +61,11 @@ def daily_attendance_run(spark: SparkSession, inputs: AttendanceInputs, table: s
             return RunOutcome(run_date, False, f"no class periods yet from schools {sites}")
     hist.create_history_table(spark, table)
     stored = hist.read_history_base(spark, table)
-    rows = daily_attendance(inputs.with_history(stored), run_date, as_of=as_of, states=states)
+    totals = None
+    if period_totals:
+        add_loads(inputs.periods, period_totals)
+        totals = read_totals(spark, period_totals)
+    rows = daily_attendance(inputs.with_history(stored), run_date, as_of=as_of, states=states, period_totals=totals)
     hist.replace_days(spark, rows, table, [run_date])
     hist.publish_view(spark, table, view_name)
     return RunOutcome(run_date, True, "loaded")
