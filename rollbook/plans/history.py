@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from rollbook import schemas
 from rollbook.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
 from rollbook.operators.latest import HIDDEN_SITES, exclude_sites
-from rollbook.session import work_area
+from rollbook.plans.site_dates import note_sites, notes_exist, notes_path
+from rollbook.session import materialise, work_area
 
 PARTITION_COLUMN = "school_date"
 UNDATED = f"{PARTITION_COLUMN}=__HIVE_DEFAULT_PARTITION__"
@@ -80,9 +81,17 @@ def create_history_table(spark: SparkSession, path: str,
             else spark.createDataFrame([], schemas.HISTORY))
     _write_partitions(rows, path, "errorifexists")
     spark.createDataFrame([], schemas.HISTORY).drop(PARTITION_COLUMN).write.mode("append").parquet(f"{path}/{UNDATED}")
+    note_all_sites(spark, path)
     return True
 
 
+def note_all_sites(spark: SparkSession, path: str) -> None:
+    """Note the schools of every stored date, for a table that has no notes yet."""
+    dates = [name.split("=", 1)[1] for name in partition_names(spark, path) if name.startswith(f"{PARTITION_COLUMN}=")]
+    dates = [dt.date.fromisoformat(day) for day in dates if day[0].isdigit()]
+    note_sites(read_history(spark, path), path, dates or [dt.date(1970, 1, 1)])
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """All 34 columns of the table, in declared order; empty if it does not exist."""
     if not table_exists(spark, path):
@@ -124,11 +133,18 @@ def delete_days(spark: SparkSession, path: str, dates: list[dt.date]) -> None:
     for day in dates:
         spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION_COLUMN} = DATE '{day}') "
                   f"SELECT {empty} WHERE 1 = 0")
+    note_sites(spark.createDataFrame([], schemas.HISTORY), path, dates)
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
-    """Append rows to the table without touching or deduplicating existing rows."""
+    """Append rows to the table without touching or deduplicating existing rows.
+
+    Stage rows that are costly to compute, as their dates are looked up first.
+    """
+    dates = [row[0] for row in rows.select(PARTITION_COLUMN).distinct().collect() if row[0] is not None]
     _write_partitions(rows, path, "append")
+    if dates:
+        note_sites(rows, path, dates, keep=True)
 
 
 def stage_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
@@ -168,17 +184,20 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str,
     delete_days(spark, path, [d for d in dates if d not in written])
     if written:
         _write_partitions(staged, path, "overwrite")
+        note_sites(staged, path, sorted(written))
     _remove_own(spark, staging)
 
 
 def latest_rows(history: DataFrame, hidden_sites: tuple[int, ...] = HIDDEN_SITES) -> DataFrame:
     """Every row of each visible site's latest school date (ties and repeats kept).
 
-    The latest dates, one row per school, are broadcast after a check of their
-    number, so the stored rows themselves are not shuffled.
+    The latest dates, one row per school, are found in one scan of two columns
+    and written down, then broadcast after a check of their number, so the
+    stored rows themselves are not shuffled.
     """
     visible = exclude_sites(history, hidden_sites)
     latest = visible.groupBy("site_id").agg(F.max("school_date").alias("school_date"))
+    latest = materialise(history.sparkSession, latest, "latest-dates")
     return visible.join(checked_broadcast(latest), ["site_id", "school_date"], "left_semi").select(*history.columns)
 
 
@@ -188,18 +207,20 @@ def publish_view(spark: SparkSession, path: str, name: str = LATEST_VIEW,
 
     The view is defined over the table's location, so every query against it
     lists the files again and sees the table as it is when read, in any session
-    that shares the catalog. The table is created if it is absent. The latest
-    dates are broadcast to readers if the table's schools are few enough.
+    that shares the catalog. The latest dates come from the notes that every
+    write keeps, and only files of those dates are opened. The table is created
+    if it is absent.
     """
     create_history_table(spark, path)
-    sites = read_history(spark, path).select("site_id").distinct()
-    few = sites.limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
+    if not notes_exist(spark, path):
+        note_all_sites(spark, path)
+    few = spark.read.parquet(notes_path(path)).select("site_id").distinct().limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
     hidden = ", ".join(str(int(s)) for s in hidden_sites)
     columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.HISTORY.fields)
     visible = "site_id IS NOT NULL" + (f" AND site_id NOT IN ({hidden})" if hidden else "")
     spark.sql(f"""CREATE OR REPLACE VIEW {name} AS
         WITH visible AS (SELECT {columns} FROM parquet.`{path}` WHERE {visible}),
-             latest AS (SELECT site_id, MAX(school_date) AS school_date FROM visible GROUP BY site_id)
+             latest AS (SELECT site_id, MAX(school_date) AS school_date FROM parquet.`{notes_path(path)}` WHERE {visible} GROUP BY site_id)
         SELECT {"/*+ BROADCAST(latest) */" if few else ""} visible.*
         FROM visible LEFT SEMI JOIN latest
           ON visible.site_id = latest.site_id AND visible.school_date = latest.school_date""")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rollbook import schemas, work_area
 from rollbook.plans import history as hist
+from rollbook.plans.site_dates import read_site_dates
 
 D1, D2, D3 = dt.date(2024, 3, 4), dt.date(2024, 3, 5), dt.date(2024, 3, 6)
 
@@ -92,3 +93,33 @@ def test_view_reflects_the_table_when_read(spark):
     assert sorted(r.student_id for r in spark.table("test_latest").collect()) == [3]
     hist.append_rows(_rows(spark, [(D3, 9, 2), (D3, 8, 5)]), path)
     assert sorted(r.student_id for r in spark.table("test_latest").collect()) == [8, 9]
+
+
+def test_view_opens_only_files_of_latest_dates(spark):
+    path = _table(spark, [(D1, 1, 2), (D2, 2, 2), (D2, 3, 1), (D3, 4, 1)])
+    hist.publish_view(spark, path, "test_pruned")
+    plan = spark.table("test_pruned")._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan
+    assert [r.student_id for r in spark.table("test_pruned").collect()] == [2]
+    hist.delete_days(spark, path, [D2])
+    assert [r.student_id for r in spark.table("test_pruned").collect()] == [1]
+    hist.replace_days(spark, _rows(spark, [(D3, 8, 3)]), path, [D1, D3])
+    assert [r.student_id for r in spark.table("test_pruned").collect()] == [8]
+
+
+def test_notes_of_schools_follow_every_write(spark):
+    path = _table(spark, [(D1, 1, 2), (D2, 2, 2), (D2, 3, None)])
+
+    def agree():
+        noted = {(r.school_date, r.site_id) for r in read_site_dates(spark, path).collect()}
+        stored = {(r.school_date, r.site_id) for r in hist.read_history(spark, path).collect() if r.site_id is not None}
+        return noted == stored
+
+    assert agree()
+    april = dt.date(2024, 4, 1)
+    hist.append_rows(_rows(spark, [(D2, 4, 5), (april, 4, 5)]), path)
+    assert agree()
+    hist.replace_days(spark, _rows(spark, [(D2, 4, 6)]), path, [D1, D2])
+    assert agree()
+    hist.delete_days(spark, path, [april])
+    assert agree() and hist.read_history(spark, path).count() == 1
