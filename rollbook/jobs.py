@@ -26,9 +26,10 @@ from rollbook.operators import daily, metrics
 from rollbook.operators.dates import RunDates
 from rollbook import session
 from rollbook.functions import dates as dates_fn
-from rollbook.operators import absence, latest, quality, risk, summaries
+from rollbook.operators import absence, enrolment, latest, quality, risk, summaries
 from rollbook.plans import backfill as bf
 from rollbook.plans import history as hist
+from rollbook.plans import repair
 from rollbook.plans import run as runs
 from rollbook.plans.snapshot import daily_attendance as _daily_attendance
 from rollbook.sources import feeds as feed_io
@@ -536,3 +537,40 @@ def history_backfill_audit(spark: SparkSession, source: str, start: dt.date = SP
     inputs = _inputs(spark, source)
     return absence.backfill_audit(rebuild_history(spark, source, start, end), inputs.roster, inputs.calendar,
                                   inputs.terms, start, end, list(inputs.feeds))
+
+
+def absence_surges(spark: SparkSession, source: str) -> DataFrame:
+    """Days on which unusually many students of a school were absent."""
+    return absence.absence_surges(_history_source(spark, source))
+
+
+# --------------------------------------------------- enrolment and repairs
+
+def enrolment_spells(spark: SparkSession, source: str) -> DataFrame:
+    """From when to when each student was on each school's roll."""
+    inputs = _inputs(spark, source)
+    return enrolment.enrolment_spells(inputs.roster, inputs.calendar)
+
+
+def skipped_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Class periods that students skip without excuse on days they are at school."""
+    return enrolment.skipped_classes(scan_period_attendance(spark, table_path(source, "period_attendance")))
+
+
+def repair_history(spark: SparkSession, source: str) -> DataFrame:
+    """The stored history after surplus rows of repeated loads were moved to a table of their own."""
+    area = session.work_area(spark, "repair")
+    hist.create_history_table(spark, f"{area}/history", seed=_history_source(spark, source))
+    repair.repair_history(spark, f"{area}/history", f"{area}/surplus")
+    return hist.read_history_base(spark, f"{area}/history")
+
+
+def late_correction_reload(spark: SparkSession, source: str, load_date: dt.date = dt.date(2024, 11, 16),
+                           last_run: dt.date = dt.date(2024, 11, 9)) -> DataFrame:
+    """The history after the days that new class periods can have changed were loaded again."""
+    inputs = _inputs(spark, source)
+    table = session.work_area(spark, "corrections") + "/history"
+    hist.create_history_table(spark, table, seed=inputs.history)
+    for day, sites in repair.reload_corrected_days(spark, inputs, table, load_date, last_run).items():
+        print(f"{day} waits for class periods of schools {sites}")
+    return hist.read_history(spark, table)

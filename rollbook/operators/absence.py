@@ -112,3 +112,25 @@ def backfill_audit(written: DataFrame, roster: DataFrame, calendar: DataFrame, t
         F.count_if(F.col("is_present").isNull()).alias("n_unknown"))
     return grid.join(enrolled, ["run_date", "state"], "left").join(counts, ["run_date", "state"], "left").na.fill(
         0, ["n_enrolled", "n_rows", "n_students", "n_unknown"])
+
+
+def absence_surges(history: DataFrame, earlier_dates: int = 20, deviations: int = 3) -> DataFrame:
+    """Dates on which more students of a school were absent than chance explains.
+
+    The usual share of absent students is taken over the school's latest earlier
+    dates; schools with fewer of those have no surges yet. The deviation is
+    compared in whole numbers, multiplied by the students counted on the earlier dates.
+    """
+    known = history.where("student_id IS NOT NULL AND site_id IS NOT NULL AND is_present IS NOT NULL")
+    students = known.groupBy("site_id", "school_date", "student_id").agg(F.bool_or("is_present").alias("present"))
+    days = students.groupBy("site_id", "school_date").agg(
+        F.count("*").alias("n_students"), F.count_if(~F.col("present")).alias("n_absent"))
+    earlier = Window.partitionBy("site_id").orderBy("school_date").rowsBetween(-earlier_dates, -1)
+    days = days.select("*", F.count("*").over(earlier).alias("dates"), F.sum("n_students").over(earlier).alias("seen"),
+                       F.sum("n_absent").over(earlier).alias("missed")).where(F.col("dates") == earlier_dates)
+    wide = {name: F.col(name).cast("decimal(18, 0)") for name in ("n_students", "n_absent", "seen", "missed")}
+    above = (wide["n_absent"] * wide["seen"] - wide["n_students"] * wide["missed"]).cast("decimal(19, 0)")
+    variance = (wide["missed"] * (wide["seen"] - wide["missed"])).cast("decimal(19, 0)") * wide["n_students"]
+    return days.where((above > 0) & (above * above > deviations**2 * variance)).select(
+        "site_id", "school_date", "n_students", "n_absent",
+        (F.col("n_students") * (F.col("missed") / F.col("seen"))).alias("expected_absent"))

@@ -147,3 +147,63 @@ SELECT site_id, academic_year, COUNT(*) AS n_students,
     COUNT(*) FILTER (WHERE k * 100 < n * 90) AS n_chronic,
     {_pct("COUNT(*) FILTER (WHERE k * 100 < n * 90)", "COUNT(*)")} AS pct_chronic
 FROM per_student GROUP BY site_id, academic_year"""
+
+ENROLMENT_SPELLS_SQL = """WITH owners AS (
+    SELECT sis_student_id, any_value(student_id) AS owner FROM enrolment_roster
+    WHERE sis_student_id IS NOT NULL AND student_id IS NOT NULL
+    GROUP BY 1 HAVING count(DISTINCT student_id) = 1
+), days AS (
+    SELECT DISTINCT coalesce(student_id, owner) AS student_id, site_id, school_date
+    FROM enrolment_roster LEFT JOIN owners USING (sis_student_id)
+    WHERE coalesce(student_id, owner) IS NOT NULL
+), gaps AS (
+    SELECT *, lag(school_date) OVER (PARTITION BY student_id, site_id ORDER BY school_date) AS before FROM days
+), starts AS (
+    SELECT student_id, site_id, school_date, before IS NULL OR EXISTS (
+        SELECT 1 FROM school_calendar c WHERE c.site_id = gaps.site_id AND c.is_school_day
+            AND c.calendar_date > gaps.before AND c.calendar_date < gaps.school_date) AS is_start
+    FROM gaps
+), numbered AS (
+    SELECT *, count(*) FILTER (WHERE is_start) OVER (PARTITION BY student_id, site_id ORDER BY school_date) AS spell
+    FROM starts
+)
+SELECT student_id, site_id, min(school_date) AS first_date, max(school_date) AS last_date, count(*) AS n_days,
+    max(school_date) = (SELECT max(school_date) FROM enrolment_roster) AS is_current
+FROM numbered GROUP BY student_id, site_id, spell"""
+
+SKIPPED_CLASSES_SQL = """WITH slots AS (
+    SELECT student_id, school_date, period_order,
+        CASE WHEN count(*) FILTER (WHERE is_present) > 0 THEN 'attended'
+             WHEN count(*) FILTER (WHERE NOT is_present AND is_excused) > 0 THEN 'excused'
+             WHEN count(*) FILTER (WHERE NOT is_present AND NOT is_excused) > 0 THEN 'skipped' END AS outcome
+    FROM period_attendance
+    WHERE student_id IS NOT NULL AND school_date IS NOT NULL AND period_order IS NOT NULL
+    GROUP BY ALL
+)
+SELECT student_id, CAST(year(school_date + INTERVAL 6 MONTH) AS BIGINT) AS academic_year, period_order,
+    count(*) FILTER (WHERE outcome = 'attended') AS n_attended,
+    count(*) FILTER (WHERE outcome = 'skipped') AS n_skipped,
+    max(school_date) FILTER (WHERE outcome = 'skipped') AS last_skipped
+FROM slots
+WHERE (student_id, school_date) IN (SELECT (student_id, school_date) FROM slots WHERE outcome = 'attended')
+GROUP BY ALL HAVING count(*) FILTER (WHERE outcome = 'skipped') > 0"""
+
+REPAIR_HISTORY_SQL = """SELECT DISTINCT * FROM attendance_history h
+WHERE student_id IS NULL OR site_id IS NULL OR NOT EXISTS (
+    SELECT 1 FROM attendance_history n
+    WHERE n.student_id = h.student_id AND n.site_id = h.site_id AND n.school_date = h.school_date AND n.as_of > h.as_of)"""
+
+ABSENCE_SURGES_SQL = """WITH students AS (
+    SELECT site_id, school_date, student_id, max(is_present::INT) AS present FROM attendance_history
+    WHERE site_id IS NOT NULL AND student_id IS NOT NULL AND is_present IS NOT NULL GROUP BY ALL
+), days AS (
+    SELECT site_id, school_date, count(*) AS n_students, count(*) - sum(present)::BIGINT AS n_absent,
+        row_number() OVER (PARTITION BY site_id ORDER BY school_date) AS place
+    FROM students GROUP BY site_id, school_date
+), compared AS (
+    SELECT d.site_id, d.school_date, d.n_students, d.n_absent, sum(e.n_absent)::DOUBLE / sum(e.n_students)::DOUBLE AS p
+    FROM days d JOIN days e ON e.site_id = d.site_id AND e.place BETWEEN d.place - 20 AND d.place - 1
+    GROUP BY ALL HAVING count(*) = 20
+)
+SELECT site_id, school_date, n_students, n_absent, n_students * p AS expected_absent FROM compared
+WHERE n_absent - n_students * p > 3 * sqrt(n_students * p * (1 - p))"""

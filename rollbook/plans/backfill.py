@@ -304,24 +304,30 @@ def _record(spark: SparkSession, table: str, start: dt.date, end: dt.date,
 
 
 def _replace_dates(spark: SparkSession, inputs: AttendanceInputs, table: str, dates: list[dt.date],
-                   states: tuple[str, ...] = FED_STATES, period_parts: DataFrame | None = None) -> None:
-    """Replace the rows of ascending run dates, all at once; intermediate tables go even after a failure."""
+                   states: tuple[str, ...] = FED_STATES, period_parts: DataFrame | None = None,
+                   as_of: dt.date | None = None) -> None:
+    """Replace the rows of ascending run dates, all at once; intermediate tables go even after a failure.
+
+    Rows are stamped with ``as_of``, or with their own date.
+    """
     stored = hist.read_history_base(spark, table)
     made: list[str] = []
     try:
         rows = attendance_for_dates(inputs.with_history(stored), date_table(spark, dates), dates[0], dates[-1],
                                     states, spark, made, period_parts)
+        if as_of is not None:
+            rows = rows.withColumn("as_of", F.lit(as_of))
         hist.replace_days(spark, rows, table, dates)
     finally:
         remove_made(spark, made)
 
 
 def load_ready_dates(spark: SparkSession, inputs: AttendanceInputs, table: str, start: dt.date, end: dt.date,
-                     skip_weekdays: tuple[int, ...] = WEEKEND) -> dict[dt.date, list[int]]:
+                     skip_weekdays: tuple[int, ...] = WEEKEND, as_of: dt.date | None = None) -> dict[dt.date, list[int]]:
     """Load the run dates in [start, end] whose schools have all sent class periods.
 
     Other dates keep their stored rows. Returns each of those with the schools
-    it waits for.
+    it waits for. Rows are stamped with ``as_of``, or with their own date.
     """
     hist.create_history_table(spark, table)
     dates = sorted(row.run_date for row in
@@ -333,7 +339,7 @@ def load_ready_dates(spark: SparkSession, inputs: AttendanceInputs, table: str,
     for row in missing.orderBy("school_date", "site_id").collect():  # at most one row per school and date
         waiting.setdefault(row.school_date, []).append(row.site_id)
     if ready := [day for day in dates if day not in waiting]:
-        _replace_dates(spark, inputs, table, ready)
+        _replace_dates(spark, inputs, table, ready, as_of=as_of)
     return waiting
 
 

@@ -9,7 +9,7 @@ never silently read as NULL.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,8 +122,10 @@ class AttendanceInputs:
     history: DataFrame
 
     def with_history(self, history: DataFrame) -> "AttendanceInputs":
-        return AttendanceInputs(self.calendar, self.terms, self.roster, self.periods,
-                                self.feeds, history)
+        return replace(self, history=history)
+
+    def with_periods(self, periods: DataFrame) -> "AttendanceInputs":
+        return replace(self, periods=periods)
 
 
 def load_inputs(spark: SparkSession, source: str) -> AttendanceInputs:
