@@ -136,15 +136,15 @@ def is_contaminated(least_share: float = 0.05) -> Column:
 
 def remove_documents(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, least_share: float = 0.05) -> DataFrame:
     """The documents that aren't contaminated, unchanged."""
-    kept = with_benchmark_hits(documents, benchmark, window).where(~is_contaminated(least_share))
-    return kept.select([name for name in documents.columns if name in kept.columns])
+    rows = documents.select(F.struct("*").alias("document"), "text")
+    return with_benchmark_hits(rows, benchmark, window).where(~is_contaminated(least_share)).select("document.*")
 
 
 def remove_runs(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """All documents, without the words that were hit and what stands between them."""
-    hit = with_benchmark_hits(documents, benchmark, window)
+    hit = with_benchmark_hits(documents.select(F.struct("*").alias("document"), "text"), benchmark, window)
     texts = F.when(F.col("n_hit") > 0, cut_runs()("text", "runs")).otherwise(F.col("text"))
-    return hit.withColumn("text", texts).select([name for name in documents.columns if name in hit.columns])
+    return hit.withColumn("text", texts).select(["text" if name == "text" else F.col("document")[name].alias(name) for name in documents.columns])
 
 
 def cut_runs():

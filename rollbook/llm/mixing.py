@@ -10,7 +10,7 @@ whose words come closest to its target, so reruns agree.
 
 Documents without a source form a source of their own, last in order. Null and
 empty texts have size 0. Rows with equal ids and sources are taken equally
-often. Columns named like the added ones are replaced.
+often. `with_copies` replaces columns named like those it adds.
 """
 
 from __future__ import annotations
@@ -26,8 +26,6 @@ SEEDS = 16
 #: More sources than this are joined by a shuffle instead of being sent to all tasks.
 MAX_SENT_SOURCES = 100_000
 
-ADDED = ["size", "source_size", "target", "copies"]
-
 
 def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -86,7 +84,7 @@ def with_copies(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repeats: int = 3) -> DataFrame:
-    """The mix itself: each document as often as it is taken, with the columns it had."""
-    names = [name for name in documents.columns if name not in ADDED]
-    counted = with_copies(documents.select(names), weights, max_repeats).where("copies > 0")
-    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(names)
+    """The mix itself: each document as often as it is taken, with all the columns it had."""
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", "source", word_count("text").alias("size"))
+    taken = with_copies(rows, weights, max_repeats).where("copies > 0")
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
