@@ -14,7 +14,7 @@ from rollbook.llm.quality import LEAST_GOOD_SCORE, fit_quality, quality_score
 from rollbook.llm.queries import table
 from rollbook.llm.sharding import with_shards
 from rollbook.llm.simhash import remove_near_duplicates
-from rollbook.session import materialise
+from rollbook.session import materialise, remove_made
 
 SHARD_BYTES = 64 << 20
 
@@ -55,8 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, source: str) -> DataFrame:
-    """Apply all stages to the documents of a source folder, each written before the next reads it."""
-    documents = table(spark, source, "documents")
+    """Apply all stages to the documents of a source folder, each written before the next reads it.
+
+    What a stage wrote is removed once the next one has read it; the last is left for the result.
+    """
+    documents, read = table(spark, source, "documents"), []
     for _, stage in STAGES[:-1]:
-        documents = materialise(spark, stage(spark, documents, source), "pipeline-stage")
+        written: list[str] = []
+        documents = materialise(spark, stage(spark, documents, source), "pipeline-stage", written)
+        remove_made(spark, read)
+        read = written
     return STAGES[-1][1](spark, documents, source)
