@@ -267,7 +267,7 @@ def _seeded_table(spark: SparkSession, source: str, label: str) -> str:
 def daily_attendance_run(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Run the daily load into a history table seeded from the stored rows; the run date's rows after it."""
     table = _seeded_table(spark, source, "daily-run")
-    runs.daily_attendance_run(spark, _inputs(spark, source), table, run_date, as_of=run_date)
+    runs.daily_attendance_run(spark, _inputs(spark, source), table, run_date, as_of=run_date, wait_for_periods=False)
     return hist.read_history(spark, table).where(F.col("school_date") == F.lit(run_date))
 
 
@@ -276,8 +276,8 @@ def reload_attendance_day(spark: SparkSession, source: str,
     """Run the daily load twice for the same date; the whole table afterwards."""
     table = _seeded_table(spark, source, "reload")
     inputs = _inputs(spark, source)
-    runs.daily_attendance_run(spark, inputs, table, run_date, as_of=run_date)
-    runs.daily_attendance_run(spark, inputs, table, run_date, as_of=run_date)
+    for _ in range(2):
+        runs.daily_attendance_run(spark, inputs, table, run_date, as_of=run_date, wait_for_periods=False)
     return hist.read_history(spark, table)
 
 
@@ -286,7 +286,7 @@ def publish_view(spark: SparkSession, source: str, run_date: dt.date = RUN_DATE)
     table = _seeded_table(spark, source, "view")
     view = "daily_attendance_latest_" + table.rsplit("-", 1)[-1].split("/")[0]
     runs.daily_attendance_run(spark, _inputs(spark, source), table, run_date, as_of=run_date,
-                              view_name=view)
+                              view_name=view, wait_for_periods=False)
     return spark.table(view)
 
 

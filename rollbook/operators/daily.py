@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook import schemas
+from rollbook.functions.dates import as_of_date
 from rollbook.functions.presence import STATE_FEEDS
 from rollbook.functions.rates import conditional_value
 from rollbook.operators.calendar import RunCalendar
@@ -108,11 +109,7 @@ def attach_first_period(roster: DataFrame, calendar: DataFrame, periods: DataFra
 def _as_of_column(as_of: dt.date | str | None) -> Column:
     if as_of is None:
         return F.col("school_date")
-    if as_of == "yesterday":
-        return F.date_sub(F.current_date(), 1)
-    if isinstance(as_of, str):
-        as_of = dt.date.fromisoformat(as_of)
-    return F.lit(as_of)
+    return as_of_date(None if as_of == "yesterday" else as_of)
 
 
 def daily_base(inputs: AttendanceInputs, dates: RunDates,

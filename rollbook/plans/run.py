@@ -34,11 +34,11 @@ def is_run_date(terms: DataFrame, day: dt.date,
 
 
 def daily_attendance_run(spark: SparkSession, inputs: AttendanceInputs, table: str,
-                         run_date: dt.date, as_of: dt.date | str | None = None,
+                         run_date: dt.date, as_of: dt.date | str | None = "yesterday",
                          view_name: str = hist.LATEST_VIEW,
                          states: tuple[str, ...] = FED_STATES,
                          skip_weekdays: tuple[int, ...] = WEEKEND,
-                         wait_for_periods: bool = False,
+                         wait_for_periods: bool = True,
                          period_totals: str | None = None) -> RunOutcome:
     """Load one run date into the history table at ``table``.
 
@@ -46,8 +46,9 @@ def daily_attendance_run(spark: SparkSession, inputs: AttendanceInputs, table: s
     Otherwise the table is created if absent, the date's rows for every state
     are replaced by the snapshot of all fed states in one write (a date with
     no school in session ends up empty), and the latest-day view is replaced.
-    Day rates read the table's own earlier rows. With ``wait_for_periods``
-    nothing changes until every school with enrolled students in session has
+    Day rates read the table's own earlier rows. Rows are stamped with the day
+    before the load, so a rerun shows when it was loaded; ``as_of`` gives another
+    date, and None each row's own. Unless ``wait_for_periods`` is off, nothing changes until every school with enrolled students in session has
     class-period rows for the date. ``period_totals`` names a table in which
     class-period totals are kept from load to load, so that a load reads only
     period rows that it hasn't counted yet.

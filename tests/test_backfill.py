@@ -30,7 +30,7 @@ def test_backfill_equals_date_by_date_replay(spark, data_dir):
     replay = _seeded(spark, inputs, "bf-replay")
     day = START
     while day <= END:
-        daily_attendance_run(spark, inputs, replay, day, as_of=day, view_name="replay_latest")
+        daily_attendance_run(spark, inputs, replay, day, as_of=day, view_name="replay_latest", wait_for_periods=False)
         day += dt.timedelta(days=1)
     assert _all(spark, once) == _all(spark, replay)
 

@@ -44,13 +44,13 @@ def test_run_replaces_the_day_and_publishes_the_view(spark):
     inputs = golden_inputs(spark)
     table = work_area(spark, "golden") + "/history"
     hist.create_history_table(spark, table, seed=inputs.history)
-    outcome = daily_attendance_run(spark, inputs, table, RUN_DATE, as_of=RUN_DATE,
+    outcome = daily_attendance_run(spark, inputs, table, RUN_DATE, as_of=RUN_DATE, wait_for_periods=False,
                                    view_name="golden_latest")
     assert outcome.loaded
     latest = {(r.student_id, r.school_date.day) for r in spark.table("golden_latest").collect()}
     assert latest == {(10, 16), (11, 16), (12, 16), (15, 16), (13, 12)}
     # Rerunning must not duplicate the day.
-    daily_attendance_run(spark, inputs, table, RUN_DATE, as_of=RUN_DATE, view_name="golden_latest")
+    daily_attendance_run(spark, inputs, table, RUN_DATE, as_of=RUN_DATE, wait_for_periods=False, view_name="golden_latest")
     day = hist.read_history(spark, table).where(F.col("school_date") == RUN_DATE)
     assert day.count() == len(EXPECTED)
 

@@ -53,7 +53,8 @@ def test_daily_loads_with_totals_write_the_same_rows(spark, data_dir):
     for name, totals in (("plain", None), ("totals", f"{area}/period-totals")):
         hist.create_history_table(spark, f"{area}/{name}", seed=inputs.history)
         for day in (RUN_DATE, dt.date(2024, 11, 19)):
-            assert daily_attendance_run(spark, inputs, f"{area}/{name}", day, view_name=f"view_{name}", period_totals=totals).loaded
+            assert daily_attendance_run(spark, inputs, f"{area}/{name}", day, as_of=day, view_name=f"view_{name}", wait_for_periods=False,
+                                        period_totals=totals).loaded
     plain, stored = (rows(hist.read_history(spark, f"{area}/{name}").where(F.col("school_date") >= F.lit(RUN_DATE)))
                      for name in ("plain", "totals"))
     assert plain == stored
