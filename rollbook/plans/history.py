@@ -81,15 +81,16 @@ def create_history_table(spark: SparkSession, path: str,
             else spark.createDataFrame([], schemas.HISTORY))
     _write_partitions(rows, path, "errorifexists")
     spark.createDataFrame([], schemas.HISTORY).drop(PARTITION_COLUMN).write.mode("append").parquet(f"{path}/{UNDATED}")
-    note_all_sites(spark, path)
+    note_all_sites(rows, path)
     return True
 
 
-def note_all_sites(spark: SparkSession, path: str) -> None:
-    """Note the schools of every stored date, for a table that has no notes yet."""
+def note_all_sites(rows: DataFrame, path: str) -> None:
+    """Note the schools of all rows of a table that has no notes yet."""
+    spark = rows.sparkSession
     dates = [name.split("=", 1)[1] for name in partition_names(spark, path) if name.startswith(f"{PARTITION_COLUMN}=")]
     dates = [dt.date.fromisoformat(day) for day in dates if day[0].isdigit()]
-    note_sites(read_history(spark, path), path, dates or [dt.date(1970, 1, 1)])
+    note_sites(rows, path, dates or [dt.date(1970, 1, 1)])
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -213,7 +214,7 @@ def publish_view(spark: SparkSession, path: str, name: str = LATEST_VIEW,
     """
     create_history_table(spark, path)
     if not notes_exist(spark, path):
-        note_all_sites(spark, path)
+        note_all_sites(read_history(spark, path), path)
     few = spark.read.parquet(notes_path(path)).select("site_id").distinct().limit(DEFAULT_BROADCAST_ROWS + 1).count() <= DEFAULT_BROADCAST_ROWS
     hidden = ", ".join(str(int(s)) for s in hidden_sites)
     columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.HISTORY.fields)

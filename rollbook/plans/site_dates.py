@@ -14,8 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.session import materialise, remove_made
-
 NOTED = "month string, school_date date, site_id bigint"
 
 
@@ -38,7 +36,7 @@ def note_sites(rows: DataFrame, table: str, dates: list[dt.date], keep: bool = F
     Months are rewritten as a whole. Each has one row without a school, so that a
     month that has lost all its rows is replaced as well.
     """
-    spark, made = rows.sparkSession, []
+    spark = rows.sparkSession
     day, months = F.col("school_date"), _months(dates)
     found = rows.where(day.isin(dates)).select(F.date_format(day, "yyyy-MM").alias("month"), "school_date", "site_id")
     marks = spark.createDataFrame([(month, None, None) for month in months], NOTED)
@@ -46,9 +44,9 @@ def note_sites(rows: DataFrame, table: str, dates: list[dt.date], keep: bool = F
     if notes_exist(spark, table):
         stored = read_site_dates(spark, table).where(F.col("month").isin(months))
         found = found.unionByName(stored if keep else stored.where(~day.isin(dates)))
-    (materialise(spark, found.distinct(), "site-dates", made).coalesce(1)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(notes_path(table)))
-    remove_made(spark, made)
+    # New files replace a month's old ones only after all have been written, so the old ones can be read until then.
+    (found.distinct().coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(notes_path(table)))
 
 
 def notes_exist(spark: SparkSession, table: str) -> bool:
