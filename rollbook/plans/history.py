@@ -1,12 +1,12 @@
 """The attendance history table: a Parquet table partitioned by ``school_date``.
 
-Writes replace whole dates. New rows are first staged under the shared
-checkpoint folder, so the rows are fully computed (and their lineage cut)
-before the table changes; each date is then swapped in by a dynamic
-partition overwrite, and dates that received no rows are emptied through a
-static partition overwrite. Readers list the files on every read, so a view
-over the table always shows its current contents. Plain Parquet has no
-transactions: run one writer per table at a time.
+Writes replace whole dates. New rows are first written beside the table, so
+they are fully computed (and their lineage cut) before it changes; then all
+dates switch at once for ``read_history`` (see ``reloads``). Behind the switch
+each date is swapped in by a dynamic partition overwrite, and dates that
+received no rows are emptied through a static partition overwrite. Readers list
+the files on every read, so a view over the table always shows its current
+contents. Run one writer per table at a time.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rollbook import schemas
 from rollbook.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
 from rollbook.operators.latest import HIDDEN_SITES, exclude_sites
+from rollbook.plans.reloads import Reload, read_reloaded, unfinished_reload
 from rollbook.plans.site_dates import note_sites, notes_exist, notes_path
 from rollbook.session import materialise, work_area
 
@@ -71,11 +72,13 @@ def create_history_table(spark: SparkSession, path: str,
                          seed: DataFrame | None = None) -> bool:
     """Create the 34-column table at ``path`` if it is absent; True if it was created.
 
-    An existing table is never altered. ``seed`` (twelve base columns) fills a
+    The rows of an existing table are never altered, but a reload that stopped
+    partway is finished. ``seed`` (twelve base columns) fills a
     new table with stored day rows whose metrics are unknown. A file without
     rows keeps the columns readable while the table holds no dates.
     """
     if table_exists(spark, path):
+        finish_reload(spark, path)
         return False
     rows = (with_null_metrics(seed.select(*schemas.BASE_COLUMNS)) if seed is not None
             else spark.createDataFrame([], schemas.HISTORY))
@@ -97,7 +100,11 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     """All 34 columns of the table, in declared order; empty if it does not exist."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schemas.HISTORY)
-    return spark.read.schema(schemas.HISTORY).parquet(path).select(*schemas.HISTORY_COLUMNS)
+
+    def read(files: str) -> DataFrame:
+        return spark.read.schema(schemas.HISTORY).parquet(files).select(*schemas.HISTORY_COLUMNS)
+
+    return read_reloaded(spark, path, read)
 
 
 def read_history_base(spark: SparkSession, path: str) -> DataFrame:
@@ -124,6 +131,11 @@ def delete_days(spark: SparkSession, path: str, dates: list[dt.date]) -> None:
     overwrite, which empties exactly that date; deleting a date with no rows
     changes nothing.
     """
+    finish_reload(spark, path)
+    _empty_days(spark, path, dates)
+
+
+def _empty_days(spark: SparkSession, path: str, dates: list[dt.date]) -> None:
     stored = partition_names(spark, path)
     dates = [day for day in sorted(set(dates)) if f"{PARTITION_COLUMN}={day}" in stored]
     if not dates:
@@ -143,6 +155,7 @@ def append_rows(rows: DataFrame, path: str) -> None:
     Stage rows that are costly to compute, as their dates are looked up first.
     """
     dates = [row[0] for row in rows.select(PARTITION_COLUMN).distinct().collect() if row[0] is not None]
+    finish_reload(rows.sparkSession, path)
     _write_partitions(rows, path, "append")
     if dates:
         note_sites(rows, path, dates, keep=True)
@@ -154,18 +167,13 @@ def stage_rows(spark: SparkSession, rows: DataFrame) -> DataFrame:
     Writing before changing the table cuts the rows' lineage, so a later
     write never re-reads a table it is changing.
     """
-    return _stage(spark, rows)[0]
-
-
-def _stage(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, str]:
     staging = work_area(spark, "staging")
-    rows.select(*schemas.HISTORY_COLUMNS).write.parquet(staging)
-    return spark.read.schema(schemas.HISTORY).parquet(staging), staging
+    _write_staged(rows, staging)
+    return spark.read.schema(schemas.HISTORY).parquet(staging)
 
 
-def _remove_own(spark: SparkSession, staging: str) -> None:
-    fs, jpath = _fs_path(spark, staging)
-    fs.delete(jpath, True)
+def _write_staged(rows: DataFrame, staging: str) -> None:
+    rows.select(*schemas.HISTORY_COLUMNS).write.parquet(staging)
 
 
 def replace_days(spark: SparkSession, rows: DataFrame, path: str,
@@ -173,20 +181,34 @@ def replace_days(spark: SparkSession, rows: DataFrame, path: str,
     """Make each listed date hold exactly ``rows`` of that date; other dates keep theirs.
 
     Rows dated outside the list are ignored. A listed date with no new rows
-    ends up empty. The rows are computed and staged before the table changes,
-    so they may be derived from the table itself.
+    ends up empty. The rows are computed before the table changes, so they may
+    be derived from the table itself. Readers see all dates change at once, and
+    a failure leaves either the old rows or the new ones, never some of each.
     """
     dates = sorted(set(dates))
     if not dates:
         return
-    listed = rows.where(F.col(PARTITION_COLUMN).isin(dates))
-    staged, staging = _stage(spark, listed)
-    written = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
-    delete_days(spark, path, [d for d in dates if d not in written])
+    reload = Reload.new(path)
+    _write_staged(rows.where(F.col(PARTITION_COLUMN).isin(dates)), reload.rows_path)
+    finish_reload(spark, path)
+    reload.switch(spark, dates)
+    finish_reload(spark, path)
+    files, own_rows = _fs_path(spark, reload.rows_path)
+    files.delete(own_rows, True)
+
+
+def finish_reload(spark: SparkSession, path: str) -> None:
+    """Put the rows of a reload that readers see already into the table's own files; can be repeated after a failure."""
+    reload = unfinished_reload(spark, path)
+    if not reload:
+        return
+    staged = spark.read.schema(schemas.HISTORY).parquet(reload.rows_path)
+    written = {row[0] for row in staged.select(PARTITION_COLUMN).distinct().collect()}
+    _empty_days(spark, path, [day for day in reload.dates(spark) if day not in written])
     if written:
         _write_partitions(staged, path, "overwrite")
         note_sites(staged, path, sorted(written))
-    _remove_own(spark, staging)
+    reload.finish(spark)
 
 
 def latest_rows(history: DataFrame, hidden_sites: tuple[int, ...] = HIDDEN_SITES) -> DataFrame:
@@ -209,8 +231,10 @@ def publish_view(spark: SparkSession, path: str, name: str = LATEST_VIEW,
     The view is defined over the table's location, so every query against it
     lists the files again and sees the table as it is when read, in any session
     that shares the catalog. The latest dates come from the notes that every
-    write keeps, and only files of those dates are opened. The table is created
-    if it is absent.
+    write keeps, and only files of those dates are opened. A new date shows once
+    it is noted, after all its rows are in place; a date that is reloaded while it
+    is the latest can be missing for the moment in which its files are swapped.
+    The table is created if it is absent.
     """
     create_history_table(spark, path)
     if not notes_exist(spark, path):

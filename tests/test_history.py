@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from rollbook import schemas, work_area
@@ -123,3 +124,39 @@ def test_notes_of_schools_follow_every_write(spark):
     assert agree()
     hist.delete_days(spark, path, [april])
     assert agree() and hist.read_history(spark, path).count() == 1
+
+
+@pytest.mark.parametrize("step", ["_write_staged", "_empty_days", "_write_partitions", "note_sites"])
+def test_a_reload_that_fails_at_any_step_shows_all_its_dates_or_none(spark, monkeypatch, step):
+    path = _table(spark, [(D1, 1, 2), (D2, 1, 2), (D3, 3, 3)])
+    old, new = _keys(spark, path), [(D2, 7), (D3, 3)]
+    rows = _rows(spark, [(D2, 7, 2), (D3, 8, 2)])
+
+    def fail(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(hist, step, fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            hist.replace_days(spark, rows, path, [D1, D2])
+    assert _keys(spark, path) == (old if step == "_write_staged" else new)
+    # The next write finishes the reload first, so it lands in the table's own files, which the view reads.
+    hist.append_rows(_rows(spark, [(D1, 5, 2)]), path)
+    expected = sorted([*(old if step == "_write_staged" else new), (D1, 5)])
+    assert _keys(spark, path) == expected
+    assert sorted((r.school_date, r.student_id) for r in spark.read.schema(schemas.HISTORY).parquet(path).collect()) == expected
+
+
+def test_a_reload_can_use_rows_of_an_unfinished_one(spark, monkeypatch):
+    path = _table(spark, [(D1, 1, 2), (D2, 1, 2)])
+
+    def fail(*_, **__):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(hist, "_write_partitions", fail)
+        with pytest.raises(RuntimeError, match="stopped"):
+            hist.replace_days(spark, _rows(spark, [(D1, 4, 2), (D2, 5, 2)]), path, [D1, D2])
+    doubled = hist.read_history(spark, path).withColumn("student_id", F.col("student_id") * 10)
+    hist.replace_days(spark, doubled, path, [D2])
+    assert _keys(spark, path) == [(D1, 4), (D2, 50)]
