@@ -4,7 +4,9 @@ Patterns find assignments to names such as `password`, access key ids and long
 hexadecimal strings. Besides, every candidate string of one character class is
 read through a sliding window, whose Shannon entropy is kept up to date by
 counts as characters enter and leave; windows above the class's limit make a
-span. An allow-list keeps identifiers that only look random out of these spans.
+span. A name before the string, as in `name=string` or `name_string`, doesn't
+change its class. An allow-list keeps identifiers that only look random out of
+these spans.
 
 Positions are code points of the text, the end exclusive. Null and empty texts
 have no spans. Repeated rows are scanned alike.
@@ -40,7 +42,12 @@ CLASSES = {
     "single case": (re.compile(r"[A-Z0-9]+|[a-z0-9]+"), 3.4),
     "base64": (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.65),
 }
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+
+#: An equals sign ends a candidate: it pads one, or stands between a name and its value.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}=*")
+
+#: Long parts of a candidate between marks that join names to values.
+PART = re.compile(r"[A-Za-z0-9]{20,}")
 
 #: Strings that aren't secrets: words and names without digits, UUIDs, dates and times, paths of plain words.
 ALLOWED = [
@@ -83,14 +90,20 @@ def entropy_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the random parts of candidate strings that aren't allowed."""
     spans = []
     for match in CANDIDATE.finditer(text):
-        if any(pattern.fullmatch(match[0]) for pattern in ALLOWED):
-            continue
-        limit = next(limit for pattern, limit in CLASSES.values() if pattern.fullmatch(match[0]))
-        if found := random_span(match[0], limit):
-            spans.append((match.start() + found[0], match.start() + found[1], "entropy"))
+        found = judged_span(match[0])
+        pieces = [(match.start(), found)] if found else [
+            (match.start() + part.start(), judged_span(part[0])) for part in PART.finditer(match[0]) if part[0] != match[0]]
+        spans += [(start + span[0], start + span[1], "entropy") for start, span in pieces if span]
     return spans
 
 
+def judged_span(candidate: str) -> tuple[int, int] | None:
+    """The random part of a string by the limit of its character class; none if the string is allowed."""
+    if any(pattern.fullmatch(candidate) for pattern in ALLOWED):
+        return None
+    return random_span(candidate, next(limit for pattern, limit in CLASSES.values() if pattern.fullmatch(candidate)))
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """All spans by start, then kind as listed in KINDS."""
     return sorted(base_spans(text) + entropy_spans(text), key=lambda span: (span[0], KINDS.index(span[2])))
