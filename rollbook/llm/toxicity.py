@@ -1,10 +1,10 @@
 """Toxicity classifier: a factorization machine over hashed terms.
 
-A term is a run of four lower-cased bytes, so inflected and compounded insults
-share terms. Terms whose presence depends most on the label (by chi-squared)
-are kept; each gets a weight and a short vector, and the dot products of the
-vectors of all pairs of a text's terms add what a term means beside another,
-such as an insult beside the mention of a group.
+A term is a lower-cased word or its first four to eight bytes, so inflected and
+compounded insults share terms. All terms are kept whose presence depends on the
+label beyond chance (by chi-squared); each gets a weight and a short vector, and
+the dot products of the vectors of all pairs of a text's terms add what a term
+means beside another, such as an insult beside the mention of a group.
 
 Null and empty texts get the score of a text without any kept term. Repeated
 rows are scored alike. Without labels of both classes every score is about the
@@ -19,12 +19,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
-from rollbook.llm.labelled import MAX_ROWS, fit_on_sample, hashed_ngrams, sigmoid
-from rollbook.llm.words import byte_ngrams, text_pieces
+from rollbook.llm.labelled import MAX_ROWS, fit_on_sample, sigmoid
+from rollbook.llm.words import text_pieces, words_and_beginnings
 
-SIZE, BITS = 4, 18
-KEPT_TERMS, FACTORS, PASSES = 1024, 4, 6
+BEGINNINGS, BITS = range(4, 9), 18
+FACTORS, PASSES = 4, 6
+
+#: Chi-squared that one in a thousand terms reaches by chance.
+LEAST_DEPENDENCE = 10.8
 
 
 @dataclass(frozen=True)
@@ -36,17 +40,23 @@ class ToxicityModel:
     bias: float
 
 
-def telling_terms(terms: list[np.ndarray], targets: np.ndarray, kept: int = KEPT_TERMS) -> np.ndarray:
-    """The terms found in at least three documents whose presence depends most on the label."""
+@F.arrow_udf(ArrayType(IntegerType()))
+def hashed_terms(texts: pa.Array) -> pa.Array:
+    """The distinct hashed terms of each text."""
+    lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(terms)) for terms, bounds in (
+        words_and_beginnings(piece, BEGINNINGS, BITS) for piece in text_pieces(texts))]
+    return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+
+
+def telling_terms(terms: list[np.ndarray], targets: np.ndarray) -> np.ndarray:
+    """The terms found in at least three documents whose presence depends on the label."""
     counts = np.zeros((2, 1 << BITS))
     for found, target in zip(terms, targets, strict=True):
         counts[target, found] += 1
     total = counts.sum(axis=0)
     expected = np.outer([1 - targets.mean(), targets.mean()], total)
     dependence = ((counts - expected) ** 2 / np.maximum(expected, 1e-9)).sum(axis=0)
-    dependence[total < 3] = 0
-    best = np.argsort(-dependence, kind="stable")[:kept]
-    return np.sort(best[dependence[best] > 0])
+    return np.flatnonzero((total >= 3) & (dependence >= LEAST_DEPENDENCE))
 
 
 def _scores(table: np.ndarray, bias: float, rows: np.ndarray) -> tuple[float, float, np.ndarray, np.ndarray]:
@@ -85,7 +95,7 @@ def fit_arrays(terms: list[np.ndarray], targets: np.ndarray) -> list[bytes]:
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = MAX_ROWS) -> ToxicityModel:
     """Learn from about `max_rows` of the documents that `labels` (doc_id, label 0 or 1) covers."""
-    arrays = fit_on_sample(documents, labels, label, hashed_ngrams(SIZE, BITS, lower=True), fit_arrays, max_rows)
+    arrays = fit_on_sample(documents, labels, label, hashed_terms, fit_arrays, max_rows)
     if arrays is None:
         return ToxicityModel(np.full(1 << BITS, -1, np.int32), np.zeros((0, 1 + FACTORS), np.float32), 0.0)
     table = np.frombuffer(arrays[1], np.float32).reshape(-1, 1 + FACTORS)
@@ -94,7 +104,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
 
 def score_texts(model: ToxicityModel, texts: list[bytes]) -> np.ndarray:
     """The probability of each text to be toxic."""
-    terms, bounds = byte_ngrams(texts, SIZE, BITS, lower=True)
+    terms, bounds = words_and_beginnings(texts, BEGINNINGS, BITS)
     slots = model.slots[terms]
     known = slots >= 0
     text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))[known]

@@ -18,6 +18,9 @@ PIECE_BYTES = 1 << 20
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITESPACE = b" \t\n\v\f\r"
 
+#: ASCII without its letters.
+NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
+
 _RANDOM = np.random.default_rng(20240601)
 _BYTE_VALUES = _RANDOM.integers(1, 1 << 62, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -129,3 +132,17 @@ def byte_ngrams(texts: list[bytes], size: int, bits: int, lower: bool = False) -
     keys.sort()
     keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
     return (keys & ((1 << bits) - 1)).astype(np.int32), np.searchsorted(keys >> bits, np.arange(len(texts) + 1))
+
+
+def words_and_beginnings(texts: list[bytes], lengths: range, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of letters in each text and their first bytes, for each of the lengths, hashed to `bits` bits.
+
+    Results are laid out like those of byte_ngrams.
+    """
+    words = Words(texts, NOT_LETTERS)
+    values = _BYTE_VALUES[words.data]
+    keys = [words.hashes()]
+    keys += [mix(_range_hashes(values, words.starts, np.minimum(words.ends, words.starts + length)) + np.uint64(length)) for length in lengths]
+    found = np.concatenate([(words.text_of << bits) | (part >> np.uint64(64 - bits)).astype(np.int64) for part in keys])
+    found = np.unique(found)
+    return (found & ((1 << bits) - 1)).astype(np.int32), np.searchsorted(found >> bits, np.arange(len(texts) + 1))
