@@ -70,7 +70,7 @@ class CuckooFilter:
 
 
 class ShardedFilters:
-    """Filters of all shards side by side, probed together. A key's shard is its last byte modulo their number."""
+    """Filters of all shards side by side, probed together. A key's shard is its last four bytes modulo their number."""
 
     def __init__(self, filters: dict[int, np.ndarray], shards: int):
         none = np.zeros((1, SLOTS), np.uint16)
@@ -81,7 +81,7 @@ class ShardedFilters:
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key may be in its shard's filter."""
-        shards = (keys[:, 1] >> np.uint64(56)).astype(np.int64) % len(self.masks)
+        shards = (keys[:, 1] >> np.uint64(32)).astype(np.uint32).byteswap().astype(np.int64) % len(self.masks)
         marks, first, second = _places(keys, self.masks[shards])
         found = np.zeros(len(keys), bool)
         for bucket in (first, second):

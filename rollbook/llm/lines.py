@@ -5,7 +5,10 @@ filters, one for each shard of the lines, hold the lines that have reached the
 limit. Adding documents raises counts, removing them lowers counts, and lines
 that cross the limit are inserted into or deleted from their shard's filter,
 so removing a batch undoes its addition. The filters find the few lines worth
-looking up; the exact table then decides, so false hits drop nothing.
+looking up; the exact table then decides, so false hits drop nothing. Small
+filters are sent to the tasks that read the texts; once they are large, lines are
+sent to their shard's filter instead. The number of shards grows with the lines
+they hold.
 
 Lines are compared without surrounding whitespace and with A-Z lower-cased. A
 null text counts as one empty line and stays null; empty lines are never
@@ -20,7 +23,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructType
 
@@ -28,12 +31,17 @@ from rollbook.llm.cuckoo import CuckooFilter, ShardedFilters
 from rollbook.llm.words import text_pieces
 from rollbook.session import materialise
 
-SHARDS = 64
+#: Least number of shards, and frequent lines of one shard from which there are more.
+SHARDS, SHARD_LINES = 64, 500_000
 
-#: Filters of more bytes than this aren't sent to the tasks; all lines are then looked up in the exact table.
+#: Filters of more bytes than this aren't sent to the tasks that read the texts.
 MAX_FILTER_BYTES = 64 << 20
 
+#: Tasks among which the lines of one shard are spread, as one line may be in a large part of all documents.
+SPREAD = 8
+
 KEYS = ArrayType(BinaryType())
+FILTERS = "shard int, cells binary"
 REST = StructType().add("text", StringType()).add("n_lines", LongType()).add("n_dropped", LongType())
 
 
@@ -61,19 +69,20 @@ def as_numbers(keys: list[bytes]) -> np.ndarray:
 class LineIndex:
     """How many documents have each line, with filters for the lines that `min_documents` or more share.
 
-    counts: (shard, key, documents). filters: (shard, cells), a row for each
-    shard. add() and remove() return a new index and leave this one as it is.
+    counts: (key, documents). filters: (shard, cells), a row for each of the
+    `shards` that has such lines. add() and remove() return a new index and leave
+    this one as it is.
     """
 
-    def __init__(self, counts: DataFrame, filters: DataFrame, min_documents: int):
-        self.counts, self.filters, self.min_documents = counts, filters, min_documents
+    def __init__(self, counts: DataFrame, filters: DataFrame, min_documents: int, shards: int):
+        self.counts, self.filters, self.min_documents, self.shards = counts, filters, min_documents, shards
 
     @classmethod
     def of(cls, documents: DataFrame, min_documents: int) -> LineIndex:
         spark = documents.sparkSession
-        counts = spark.createDataFrame([], "shard int, key binary, documents long")
-        filters = spark.createDataFrame([], "shard int, cells binary")
-        return cls(counts, filters, min_documents).add(documents)
+        counts = spark.createDataFrame([], "key binary, documents long")
+        filters = spark.createDataFrame([], FILTERS)
+        return cls(counts, filters, min_documents, SHARDS).add(documents)
 
     def add(self, documents: DataFrame) -> LineIndex:
         return self._changed(documents, 1)
@@ -84,24 +93,31 @@ class LineIndex:
 
     def _changed(self, documents: DataFrame, sign: int) -> LineIndex:
         spark, limit = documents.sparkSession, self.min_documents
-        shard = F.conv(F.hex(F.substring("key", 16, 1)), 16, 10).cast("int") % SHARDS
         fresh = documents.select(F.explode(line_keys("text")).alias("key")).groupBy("key").agg(F.count("*").alias("fresh"))
         before = self.counts.select("key", F.col("documents").alias("before"), F.lit(0).cast("long").alias("fresh"))
         both = before.unionByName(fresh.select("key", F.lit(0).cast("long").alias("before"), (sign * F.col("fresh")).alias("fresh")))
         totals = both.groupBy("key").agg(F.sum("before").alias("before"), F.sum(F.col("before") + F.col("fresh")).alias("documents"))
-        totals = materialise(spark, totals.select(shard.alias("shard"), "key", "before", "documents"), "line-counts")
+        totals = materialise(spark, totals, "line-counts")
         frequent, was_frequent = F.col("documents") >= limit, F.col("before") >= limit
-        touched = totals.where(frequent | was_frequent).select("shard", "key", frequent.alias("frequent"), was_frequent.alias("was"))
-        filters = self.filters.groupBy("shard").cogroup(touched.groupBy("shard")).applyInArrow(_refresh, "shard int, cells binary")
-        counts = totals.where("documents > 0").select("shard", "key", "documents")
-        return LineIndex(counts, materialise(spark, filters, "line-filters"), limit)
+        shards, filters = self.shards, self.filters
+        if totals.where(frequent).count() > shards * SHARD_LINES:
+            # All filters are built anew over more shards.
+            shards, filters = 2 * totals.where(frequent).count() // SHARD_LINES, spark.createDataFrame([], FILTERS)
+            was_frequent = F.lit(False)
+        touched = totals.where(frequent | was_frequent).select(
+            shard_of("key", shards).alias("shard"), "key", frequent.alias("frequent"), was_frequent.alias("was"))
+        filters = filters.groupBy("shard").cogroup(touched.groupBy("shard")).applyInArrow(_refresh, FILTERS)
+        counts = totals.where("documents > 0").select("key", "documents")
+        return LineIndex(counts, materialise(spark, filters, "line-filters"), limit, shards)
 
     def drop_shared_lines(self, documents: DataFrame) -> DataFrame:
         """The documents without the lines that reached the limit, and how many lines they had (n_lines) and lost (n_dropped)."""
         size = self.filters.agg(F.sum(F.length("cells"))).first()[0] or 0
         shared = self.counts.where(F.col("documents") >= self.min_documents).select("key")
-        suspects = suspect_keys(self._sharded_filters()) if size <= MAX_FILTER_BYTES else line_keys
-        hits = documents.select("doc_id", F.explode(suspects("text")).alias("key")).join(shared, "key")
+        small = size <= MAX_FILTER_BYTES
+        keys = suspect_keys(self._sharded_filters()) if small else line_keys
+        suspects = documents.select("doc_id", F.explode(keys("text")).alias("key"))
+        hits = (suspects if small else self._suspects_by_shard(suspects)).join(shared, "key")
         dropped = hits.groupBy(F.col("doc_id").alias("hit_doc_id")).agg(F.collect_set("key").alias("hit_keys"))
         joined = documents.join(dropped, documents["doc_id"].eqNullSafe(dropped["hit_doc_id"]), "left")
         rest = without_lines(documents["text"], F.col("hit_keys"))
@@ -110,7 +126,37 @@ class LineIndex:
         return joined.withColumn("rest", rest).select(*kept, "rest.n_lines", "rest.n_dropped")
 
     def _sharded_filters(self) -> ShardedFilters:
-        return ShardedFilters({row["shard"]: _cells(row["cells"]) for row in self.filters.toLocalIterator()}, SHARDS)
+        return ShardedFilters({row["shard"]: _cells(row["cells"]) for row in self.filters.collect()}, self.shards)
+
+    def _suspects_by_shard(self, lines: DataFrame) -> DataFrame:
+        """The lines (doc_id, key) that their shard's filter may hold. Each task reads a filter, then the lines that go with it."""
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(SPREAD)).cast("int")
+        lines = lines.select("doc_id", "key", shard_of("key", self.shards).alias("shard"), part.alias("part"), F.lit(None).cast("binary").alias("cells"))
+        filters = self.filters.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        both = lines.unionByName(filters, allowMissingColumns=True).repartition("shard", "part")
+        both = both.sortWithinPartitions("shard", "part", F.col("cells").isNull())
+        return both.mapInArrow(_held_lines, both.schema).select("doc_id", "key")
+
+
+def shard_of(key: Column | str, shards: int) -> Column:
+    """The last four bytes of a key modulo the number of shards."""
+    return (F.conv(F.hex(F.substring(key, 13, 4)), 16, 10).cast("long") % shards).cast("int")
+
+
+def _held_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shard, held = None, None
+    for batch in batches:
+        shards, kept = batch["shard"].to_numpy(), np.zeros(batch.num_rows, bool)
+        filters = np.flatnonzero(batch["cells"].is_valid().to_numpy(zero_copy_only=False))
+        for start, end in zip([-1, *filters.tolist()], [*filters.tolist(), batch.num_rows], strict=True):
+            if start >= 0:
+                shard, held = shards[start], ShardedFilters({0: _cells(batch["cells"][start].as_py())}, 1)
+            # A shard without a filter has no frequent lines.
+            lines = np.arange(start + 1, end)
+            lines = lines[shards[lines] == shard]
+            if len(lines):
+                kept[lines] = held.holds(as_numbers(batch["key"].take(pa.array(lines)).to_pylist()))
+        yield batch.filter(pa.array(kept))
 
 
 def _cells(packed: bytes) -> np.ndarray:

@@ -39,6 +39,22 @@ def test_line_index_is_reversible(make):
     assert lines(both)[2][2] == 0  # twice in one document counts once
 
 
+def test_line_filters_of_every_size_give_the_same_texts(make, monkeypatch):
+    texts = [f"shared {i % 7}\nshared {i % 11}\nown {i}\neverywhere" for i in range(60)] + ODD
+    expected = LineIndex.of(make(texts), min_documents=4).drop_shared_lines(make(texts))
+    expected = {tuple(row) for row in expected.collect()}
+    assert sum(row[-1] for row in expected) == 180
+    monkeypatch.setattr("rollbook.llm.lines.MAX_FILTER_BYTES", 0)
+    monkeypatch.setattr("rollbook.llm.lines.SHARDS", 1)
+    for shard_lines in (500_000, 1):
+        monkeypatch.setattr("rollbook.llm.lines.SHARD_LINES", shard_lines)
+        few = LineIndex.of(make(texts[:20]), min_documents=4)
+        index = few.add(make(texts[20:]))
+        assert index._suspects_by_shard(make([]).select("doc_id", F.lit(b"0" * 16).alias("key"))).count() == 0
+        assert {tuple(row) for row in index.drop_shared_lines(make(texts)).collect()} == expected
+        assert index.remove(make(texts[20:])).counts.count() == few.counts.count()
+
+
 def test_trie_join_finds_all_close_values():
     draw = np.random.default_rng(1)
     centres = draw.integers(0, 1 << 63, 40).astype(np.uint64)
