@@ -76,10 +76,14 @@ def upsert_snapshot(batch: DataFrame, path: str, keys: list[str], batch_id: int)
     """
     spark = batch.sparkSession
     previous = latest_snapshot(spark, path, before=batch_id)
-    merged = batch
+    merged = batch = batch.persist()
     if previous is not None:
         merged = previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    merged.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    # One file, through a shuffle: with coalesce, one task would also do all the work behind these rows.
+    try:
+        merged.repartition(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    finally:
+        batch.unpersist()
 
 
 def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:

@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rollbook import work_area
@@ -12,7 +13,7 @@ from rollbook.plans.backfill import backfill
 from rollbook.sources.tables import load_inputs
 from rollbook.streaming import tallies
 from rollbook.streaming.loads import daily_attendance_stream
-from rollbook.streaming.sinks import SummedBatches, finished
+from rollbook.streaming.sinks import SummedBatches, finished, latest_snapshot, upsert_snapshot
 
 from tests.compare import normalise
 
@@ -74,3 +75,15 @@ def test_halves_and_late_corrections_end_as_one_backfill(spark, data_dir):
     streamed, whole = (normalise(tuple(r) for r in hist.read_history(spark, f"{area}/{table}").collect())
                        for table in ("streamed", "whole"))
     assert streamed == whole
+
+
+def test_a_snapshot_leaves_the_work_behind_its_rows_to_many_tasks(spark):
+    path = work_area(spark, "test-snapshot") + "/table"
+    task = F.udf(lambda _site: TaskContext.get().partitionId(), "int")
+    for batch_id, first in enumerate((0, 10)):
+        batch = spark.range(first, first + 20, numPartitions=4).select(F.col("id").alias("site_id"), task("id").alias("task"))
+        upsert_snapshot(batch, path, ["site_id"], batch_id)
+        assert batch.sparkSession.read.parquet(f"{path}/batch={batch_id}").rdd.getNumPartitions() == 1
+    rows = latest_snapshot(spark, path).collect()
+    assert sorted(row.site_id for row in rows) == list(range(30))
+    assert {row.task for row in rows if row.site_id >= 10} == {0, 1, 2, 3}
