@@ -52,10 +52,11 @@ def skipped_classes(periods: DataFrame) -> DataFrame:
     """Periods that students skip on days on which they attend others, by student, academic year and period.
 
     A period is attended if any of its rows says so, at any school. Otherwise it
-    is skipped if it was missed without excuse and no row excuses it.
+    is skipped if it was missed without excuse and no row excuses it. Rows are
+    shuffled once, by student, which serves every later step.
     """
     slot = ["student_id", "school_date", "period_order"]
-    known = periods.where(" AND ".join(f"{name} IS NOT NULL" for name in slot))
+    known = periods.where(" AND ".join(f"{name} IS NOT NULL" for name in slot)).repartition("student_id")
 
     def some(condition: str):
         return F.coalesce(F.bool_or(F.expr(condition)), F.lit(False))

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rollbook import schemas, work_area
-from rollbook.operators import absence
+from rollbook.operators import absence, enrolment
 from rollbook.plans import history as hist
 from rollbook.plans.backfill import load_ready_dates
 from rollbook.plans.run import daily_attendance_run
@@ -72,3 +72,13 @@ def test_dates_without_class_periods_keep_their_rows(spark, data_dir):
     assert not outcome.loaded and "no class periods yet" in outcome.reason
     assert late in load_ready_dates(spark, inputs, table, early, late)
     assert before and sorted(map(str, hist.read_history(spark, table).where(F.col("school_date") == F.lit(late)).collect())) == before
+
+
+def test_skipped_classes_are_found_with_one_shuffle(spark):
+    rows = [(1, MON, 1, True, False), (1, MON, 2, False, False), (1, MON, 3, False, True), (1, TUE, 2, False, False),
+            (1, WED, 1, True, False), (1, WED, 2, True, False), (2, MON, 1, True, False), (None, MON, 2, False, False)]
+    columns = "student_id long, school_date date, period_order long, is_present boolean, is_excused boolean"
+    found = enrolment.skipped_classes(spark.createDataFrame(rows * 2, columns))
+    assert [tuple(row) for row in found.collect()] == [(1, 2025, 2, 1, 1, MON)]
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange ") == 1
