@@ -45,7 +45,8 @@ def note_sites(rows: DataFrame, table: str, dates: list[dt.date], keep: bool = F
         stored = read_site_dates(spark, table).where(F.col("month").isin(months))
         found = found.unionByName(stored if keep else stored.where(~day.isin(dates)))
     # New files replace a month's old ones only after all have been written, so the old ones can be read until then.
-    (found.distinct().coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Each month's few rows go to one task; with coalesce, that task would also compare the rows of all dates.
+    (found.distinct().repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(notes_path(table)))
 
 
