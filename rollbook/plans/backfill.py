@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -115,14 +116,13 @@ _DAY_YTD = _sums("dy", DAY_CLASSES)
 _DAY_WIN = _sums("dw", DAY_CLASSES)
 _PER_YTD = _sums("py", RATE_CLASSES)
 _PER_WIN = _sums("pw", RATE_CLASSES)
-_MEASURES = _DAY_YTD + _DAY_WIN + _PER_YTD + _PER_WIN
 
 
-def _event(df: DataFrame, date_col: Column, order: int,
+def _event(df: DataFrame, date_col: Column, order: int, measures: list[str],
            values: dict[str, Column]) -> DataFrame:
     cols = [F.col("student_id"), F.col("academic_year"), date_col.alias("event_date"),
             F.lit(order).alias("event_order")]
-    cols += [values.get(m, F.lit(0)).cast("long").alias(m) for m in _MEASURES]
+    cols += [values.get(m, F.lit(0)).cast("long").alias(m) for m in measures]
     return df.select(*cols)
 
 
@@ -203,26 +203,33 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
     readings = (base.where(F.col("student_id").isNotNull())
                 .select("student_id", "school_date").distinct()
                 .withColumn("academic_year", academic_year("school_date")))
-    events = (
-        _event(day_parts, F.col("school_date"), _DAY,
+
+    def running_totals(measures: list[str], *changes: DataFrame) -> DataFrame:
+        """Sums of the measures over a student's year so far, read at each run date."""
+        running = (Window.partitionBy("student_id", "academic_year")
+                   .orderBy("event_date", "event_order")
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        events = reduce(DataFrame.unionByName, changes, _event(readings, F.col("school_date"), _READ, measures, {}))
+        return (events.select("student_id", "event_date", "event_order",
+                              *[F.sum(m).over(running).alias(m) for m in measures])
+                .where(F.col("event_order") == _READ)
+                .select("student_id", F.col("event_date").alias("school_date"), *measures))
+
+    # Days and periods are summed apart, so neither sorts the other's rows.
+    day_totals = running_totals(
+        _DAY_YTD + _DAY_WIN,
+        _event(day_parts, F.col("school_date"), _DAY, _DAY_YTD + _DAY_WIN,
                {**{f"dy_{k}": v for k, v in day_vals.items()},
-                **{f"dw_{k}": v for k, v in day_vals.items()}})
-        .unionByName(_event(day_parts.where(leaving), F.col("window_end"), _LEAVE,
-                            {f"dw_{k}": -v for k, v in day_vals.items()}))
-        .unionByName(_event(period_parts, F.col("school_date"), _PERIOD,
-                            {**{f"py_{k}": v for k, v in per_vals.items()},
-                             **{f"pw_{k}": v for k, v in per_vals.items()}}))
-        .unionByName(_event(period_parts.where(leaving), F.col("window_end"), _LEAVE,
-                            {f"pw_{k}": -v for k, v in per_vals.items()}))
-        .unionByName(_event(readings, F.col("school_date"), _READ, {}))
-    )
-    running = (Window.partitionBy("student_id", "academic_year")
-               .orderBy("event_date", "event_order")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = (events.select("student_id", "event_date", "event_order",
-                            *[F.sum(m).over(running).alias(m) for m in _MEASURES])
-              .where(F.col("event_order") == _READ)
-              .select("student_id", F.col("event_date").alias("school_date"), *_MEASURES))
+                **{f"dw_{k}": v for k, v in day_vals.items()}}),
+        _event(day_parts.where(leaving), F.col("window_end"), _LEAVE, _DAY_YTD + _DAY_WIN,
+               {f"dw_{k}": -v for k, v in day_vals.items()}))
+    period_totals = running_totals(
+        _PER_YTD + _PER_WIN,
+        _event(period_parts, F.col("school_date"), _PERIOD, _PER_YTD + _PER_WIN,
+               {**{f"py_{k}": v for k, v in per_vals.items()},
+                **{f"pw_{k}": v for k, v in per_vals.items()}}),
+        _event(period_parts.where(leaving), F.col("window_end"), _LEAVE, _PER_YTD + _PER_WIN,
+               {f"pw_{k}": -v for k, v in per_vals.items()}))
 
     # Period counts of each run date, and whether a row of the date carries its year.
     per_day = (period_parts.groupBy("student_id", "school_date")
@@ -232,8 +239,7 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
 
     own = (base.where(F.col("student_id").isNotNull())
            .groupBy("state", "student_id", "school_date").agg(*_counts(DAY_CLASSES)))
-    day = own.join(totals.select("student_id", "school_date", *_DAY_YTD, *_DAY_WIN),
-                   ["student_id", "school_date"], "left")
+    day = own.join(day_totals, ["student_id", "school_date"], "left")
 
     def day_rate(prefix: str, cls: str) -> Column:
         k = F.col(cls) + F.coalesce(F.col(f"{prefix}_{cls}"), F.lit(0))
@@ -247,8 +253,7 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
         day_rate("dw", "present").alias("pct_days_present_prior_5_school_days"),
         day_rate("dw", "present_tardy").alias("pct_days_tardy_prior_5_school_days"))
 
-    per = per_day.join(totals.select("student_id", "school_date", *_PER_YTD, *_PER_WIN),
-                       ["student_id", "school_date"], "left")
+    per = per_day.join(period_totals, ["student_id", "school_date"], "left")
     rated = F.col("year_on_day") > 0
     per = per.select(
         "student_id", "school_date",
