@@ -14,10 +14,14 @@ which customers come back would else matter. After the first sweeps, predictive
 probabilities are averaged over the rest. A pair of words seen once has one
 table in every seating, so sweeps pass over pairs seen more often only.
 
-Pairs, words and contexts stay in tables that grow with the corpus, one row for
-each, so a context with very many followers is spread over many tasks. Only a
-bounded number of frequent pairs is sent to the tasks that read the texts; the
-other tokens are looked up by joins.
+Pairs are kept in shares: ranges of the words' hashes, whose number grows with
+the texts, so that a share stays small. A share holds all of its words' tables;
+those of a context are added up over all shares in each sweep.
+
+Texts are scored in blocks of many. A block asks for each of its words and pairs
+once, and the shares answer; only a bounded number of frequent pairs is sent to
+all blocks instead. Questions go out in several rounds, by share, so that few of
+them take up disk at a time.
 
 A text's tokens are its words, A-Z lower-cased, and one end, so null and empty
 texts have one token; a text's first token follows an end. Repeated rows count
@@ -26,14 +30,16 @@ and score as often as they occur.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.packing import pack, share_bounds, share_of, unpack
 from rollbook.llm.words import Words, mix, text_pieces
 from rollbook.session import materialise, remove_made
 
@@ -42,20 +48,26 @@ END = np.uint64(1)
 SWEEPS, DISCARDED = 4, 1
 STRENGTH = 1.0
 
-#: Pairs of words whose probabilities are sent to all tasks.
+#: Pairs of words whose counts are sent to all tasks.
 MAX_SENT_PAIRS = 500_000
 
-#: Rows of totals up to which they are broadcast to a join.
-MAX_BROADCAST_ROWS = 500_000
+#: Tokens that a task holds at a time, and bytes of text for each share of the pairs.
+BLOCK_TOKENS, SHARE_BYTES = 1_500_000, 12_000_000
+
+#: Rounds in which texts ask for pairs and words.
+ROUNDS = 2
 
+PACKED = "share long, columns array<binary>"
+ASKED = "share long, kind string, block long, keys binary, found binary"
+ANSWERED = "block long, kind string, share long, found binary"
 
-def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashed tokens, their contexts, and the position of each one's text."""
+
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed tokens of all texts, and how many each text has. Each token's context is the one before it, or an end."""
     words = Words(texts)
-    text_of = words.text_of
     found = np.full(len(words) + len(texts), END)
-    found[np.arange(len(words)) + text_of] = words.hashes()
-    return found, np.concatenate(([END], found[:-1])), np.repeat(np.arange(len(texts)), words.counts + 1)
+    found[np.arange(len(words)) + words.text_of] = words.hashes()
+    return found, words.counts + 1
 
 
 def pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
@@ -63,30 +75,131 @@ def pair_keys(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     return mix(words + mix(contexts))
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word follows each context, added up over many texts at a time."""
-    def added(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
-        words, contexts, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
-        order = np.argsort(pair_keys(words, contexts))
-        words, contexts, counts = words[order], contexts[order], counts[order]
-        new = np.flatnonzero(np.concatenate(([True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1]))))
-        return words[new], contexts[new], np.add.reduceat(counts, new)
-
-    def batch(part: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-        words, contexts, counts = part
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(contexts.view(np.int64)), pa.array(counts)],
-                                          ["word", "context", "n"])
-
-    parts, held = [], 0
-    for texts in (piece for found in batches for piece in text_pieces(found.column(0))):
-        words, contexts, _ = tokens(texts)
-        parts.append(added([(words, contexts, np.ones(len(words), np.int64))]))
-        held += len(parts[-1][0])
-        if held > 1_500_000:
-            yield batch(added(parts))
-            parts, held = [], 0
+@dataclass(frozen=True)
+class Block:
+    """Texts as places in their sorted distinct tokens."""
+
+    known: np.ndarray
+    places: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, parts: list[tuple[np.ndarray, np.ndarray]]) -> Block:
+        found, lengths = (np.concatenate(column) for column in zip(*parts, strict=True))
+        return cls(*np.unique(found, return_inverse=True), lengths)
+
+    def pairs(self, **wanted: bool) -> tuple[np.ndarray, ...]:
+        """Places of the word and the context of each distinct pair, by word, and what else np.unique is asked for."""
+        end = np.searchsorted(self.known, END)
+        found = np.unique(self.places << 32 | np.concatenate(([end], self.places[:-1])), **wanted)
+        both, *more = found if wanted else (found,)
+        return both >> 32, both & 0xFFFFFFFF, *more
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.Array]]:
+    """Blocks of the texts in the last column, each with the values of the first one."""
+    parts, firsts, held = [], [], 0
+    for found in batches:
+        start = 0
+        for texts in text_pieces(found.column(found.num_columns - 1)):
+            parts.append(tokens(texts))
+            firsts.append(found.column(0).slice(start, len(texts)))
+            start += len(texts)
+            held += len(parts[-1][0])
+            if held >= BLOCK_TOKENS:
+                yield Block.of(parts), pa.concat_arrays(firsts)
+                parts, firsts, held = [], [], 0
     if parts:
-        yield batch(added(parts))
+        yield Block.of(parts), pa.concat_arrays(firsts)
+
+
+def _packed(rows: list[tuple[int, list[bytes]]]) -> pa.Table:
+    return pa.table({"share": pa.array([share for share, _ in rows], pa.int64()),
+                     "columns": pa.array([columns for _, columns in rows], pa.list_(pa.binary()))})
+
+
+def _count_pairs(shares: int):
+    """How often each word follows each context in a block, by share of the words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _ in _blocks(batches):
+            words, contexts, n = block.pairs(return_counts=True)
+            words, contexts = block.known[words], block.known[contexts]
+            yield from _packed([(share, [pack(column[a:b]) for column in (words, contexts, n)]) for share, a, b in share_bounds(words, shares)]).to_batches()
+
+    return count
+
+
+class Share:
+    """All pairs of some words, in packed columns that are unpacked when asked for.
+
+    words, contexts: hashes; count, customers: how often each one stands here;
+    word_once, context_once: its pairs seen once. Pairs have the places of
+    their word and context: `once_word` and `once_context` if seen once, else
+    `word` and `context`, with their count `n` and their `tables`. Columns after
+    these are the tables in the seatings kept.
+    """
+
+    NAMES = ["words", "contexts", "count", "customers", "word_once", "context_once", "once_word", "once_context", "word", "context", "n", "tables"]
+
+    def __init__(self, columns: list[bytes]):
+        self.columns = columns
+
+    def __getattr__(self, name: str) -> np.ndarray:
+        if name not in self.NAMES:
+            raise AttributeError(name)
+        found = unpack(self.columns[self.NAMES.index(name)], np.uint64 if name in ("words", "contexts") else np.int64)
+        setattr(self, name, found)
+        return found
+
+    @cached_property
+    def kept(self) -> list[np.ndarray]:
+        return [unpack(column, np.int64) for column in self.columns[len(self.NAMES):]]
+
+    def word_tables(self, tables: np.ndarray) -> np.ndarray:
+        """Tables of each word in this share; a pair seen once has one."""
+        return self.word_once + np.bincount(self.word, tables, len(self.word_once))
+
+    def context_tables(self, tables: np.ndarray) -> np.ndarray:
+        return self.context_once + np.bincount(self.context, tables, len(self.context_once))
+
+    def seen(self, discount: float) -> np.ndarray:
+        """What each pair seen more than once has in its context, less the mean discount."""
+        return self.n - discount * sum(self.kept) / max(len(self.kept), 1)
+
+    def keys(self) -> np.ndarray:
+        return pair_keys(self.words[self.word], self.contexts[self.context])
+
+    def once_keys(self) -> np.ndarray:
+        return pair_keys(self.words[self.once_word], self.contexts[self.once_context])
+
+
+def _add_pairs(table: pa.Table) -> pa.Table:
+    """All pairs of a share, each once."""
+    words, contexts, n = (np.concatenate([unpack(row[place]) for row in table["columns"].to_pylist()]) for place in range(3))
+    (words, word), (contexts, context) = (np.unique(hashes, return_inverse=True) for hashes in (words, contexts))
+    both, places = np.unique(word << 32 | context, return_inverse=True)
+    n = np.bincount(places, n).astype(np.int64)
+    word, context, once = both >> 32, both & 0xFFFFFFFF, n == 1
+    columns = [words, contexts]
+    columns += [np.bincount(places, weights, size).astype(np.int64) for weights in (n, once) for places, size in ((word, len(words)), (context, len(contexts)))]
+    columns += [word[once], context[once], word[~once], context[~once], n[~once], np.ones(np.count_nonzero(~once), np.int64)]
+    return _packed([(table["share"][0].as_py(), [pack(column) for column in columns])])
+
+
+def _numbers(shares: DataFrame, numbers: Callable[[Share], list], schema: str) -> DataFrame:
+    """A row for each number that `numbers` finds in a share."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [column.split()[0] for column in schema.split(", ")]
+        for columns in (row for batch in batches for row in batch.column(0).to_pylist()):
+            yield pa.RecordBatch.from_arrays([column if isinstance(column, pa.Array) else pa.array(column) for column in numbers(Share(columns))], names)
+
+    return shares.select("columns").mapInArrow(rows, schema)
+
+
+def _lists(columns: np.ndarray) -> pa.Array:
+    """Columns of whole numbers as one column of lists."""
+    width, rows = columns.shape
+    return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), pa.array(columns.T.astype(np.int64).ravel()))
 
 
 def seat(customers: np.ndarray, others: np.ndarray, weight: np.ndarray, discount: float, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -103,53 +216,111 @@ def seat(customers: np.ndarray, others: np.ndarray, weight: np.ndarray, discount
         new = weight[active] * np.maximum(others[active] + tables[active] - discount, 1e-9)
         total = seated - discount * tables[active] + new
         odds[active] += coming * np.log(total)
-        tables[active] += draw.binomial(coming, np.clip(new / total, 0, 1))
+        chance = new / total
+        tables[active] += draw.random(len(active)) < chance if seated < 64 else draw.binomial(coming, np.clip(chance, 0, 1))
         seated += max(1, seated // 32)
         active = active[customers[active] > seated]
     return tables, odds
 
 
-def _seat_anew(discount: float, parent: float, sweep: int):
-    """A column function: new tables of each pair, given its count, its word's other tables and all tables of its context."""
-
-    @F.arrow_udf("long")
-    def tables(word: pa.Array, n: pa.Array, others: pa.Array, held: pa.Array) -> pa.Array:
-        if not len(n):
-            return pa.array([], pa.int64())
-        draw = np.random.default_rng([sweep, word[0].as_py() % (1 << 63), len(n)])
-        weight = (STRENGTH + discount * held.to_numpy(zero_copy_only=False)) / parent
-        seats = (n.to_numpy(zero_copy_only=False), others.to_numpy(zero_copy_only=False), weight, discount, draw)
+def _seat_anew(discount: float, parent: float, sweep: int) -> Callable:
+    """Give the pairs of a share new tables, by their counts, their words' tables elsewhere and all tables of their contexts."""
+    def anew(shares: pa.Table, answers: pa.Table) -> pa.Table:
+        number, share = shares["share"][0].as_py(), Share(shares["columns"][0].as_py())
+        held = np.concatenate([unpack(row["found"], np.int64) for row in sorted(answers.to_pylist(), key=lambda row: row["share"])])
+        last, often, draw = len(share.NAMES) - 1, len(share.n), np.random.default_rng([sweep, number])
+        others = share.word_tables(share.tables)[share.word] - share.tables
+        seats = (share.n, others, (STRENGTH + discount * held[share.context]) / parent, discount, draw)
         found, odds = seat(*seats)
         for _ in range(2):
             other, other_odds = seat(*seats)
-            better = np.log(draw.random(len(n))) < other_odds - odds
+            better = np.log(draw.random(often)) < other_odds - odds
             found, odds = np.where(better, other, found), np.where(better, other_odds, odds)
-        return pa.array(found)
+        tables = pack(found)
+        return _packed([(number, [*share.columns[:last], tables, *share.columns[last + 1:], *[tables] * (sweep >= DISCARDED)])])
+
+    return anew
+
+
+def _context_parts(numbers: Callable[[Share], list[np.ndarray]], shares: int) -> Callable:
+    """Numbers of each context in a share, for the share that adds them up."""
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, columns in (row.values() for batch in batches for row in batch.to_pylist()):
+            share = Share(columns)
+            yield from _shared("context", number, share.contexts, np.stack(numbers(share), 1).astype(np.int64), shares)
+
+    return parts
+
+
+def _add_up(table: pa.Table) -> tuple[list[dict], np.ndarray, np.ndarray, np.ndarray]:
+    """The rows, their distinct keys, the sums of each number, and the place of every key."""
+    rows = table.to_pylist()
+    parts = [unpack(row["keys"]) for row in rows]
+    keys, places = np.unique(np.concatenate(parts), return_inverse=True)
+    found = np.concatenate([unpack(row["found"], np.int64).reshape(-1, len(part)) for row, part in zip(rows, parts)], 1)
+    return rows, keys, np.stack([np.bincount(places, values, len(keys)) for values in found]).astype(np.int64), places
+
 
-    return tables
+def _answer_sums(table: pa.Table) -> pa.Table:
+    """The sum for each key, sent back to all that have it."""
+    rows, _, sums, places = _add_up(table)
+    ends = np.cumsum([len(unpack(row["keys"])) for row in rows])
+    found = [pack(sums[0][part]) for part in np.split(places, ends[:-1])]
+    return pa.table({"block": pa.array([row["block"] for row in rows], pa.int64()), "kind": [row["kind"] for row in rows],
+                     "share": [row["share"] for row in rows], "found": found})
+
+
+def _sums(table: pa.Table) -> pa.Table:
+    """The sums for each key, as an offer to all."""
+    rows, keys, sums, _ = _add_up(table)
+    return pa.table({"share": [rows[0]["share"]], "kind": [rows[0]["kind"]], "block": pa.array([None], pa.int64()),
+                     "keys": [pack(keys)], "found": [pack(sums.ravel())]})
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """What is known of words, contexts and pairs, for each of the seatings kept.
 
-    words: (word, count, known), known being its tables in all contexts.
-    contexts: (context, customers, held), held being all its tables.
-    pairs: (word, context, n, seen), seen being n less the mean discount.
+    shares: the pairs, in packed shares; totals: customers and tables of each context, packed too.
+    made: folders that hold all this, for `remove_made` once no text is left to score.
     parents: the parent's customers and strength.
     """
 
-    words: DataFrame
-    contexts: DataFrame
-    pairs: DataFrame
+    shares: DataFrame
+    totals: DataFrame
+    made: list[str]
+    n_shares: int
     parents: list[float]
     discount: float
     tokens: int
     n_words: int
 
-    def base(self, count: Column):
-        """The chance of a word by its count alone, with one added to each."""
-        return (count + 1) / float(self.tokens + self.n_words + 1)
+    @property
+    def words(self) -> DataFrame:
+        """(word, count, known), known being its tables in all contexts."""
+        return _numbers(self.shares, lambda share: [share.words.view(np.int64), share.count, _lists(np.stack([
+            share.word_tables(tables) for tables in share.kept]))], "word long, count long, known array<long>")
+
+    @property
+    def contexts(self) -> DataFrame:
+        """(context, customers, held), held being all its tables."""
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                keys = unpack(row["keys"], np.int64)
+                customers, *held = unpack(row["found"], np.int64).reshape(-1, len(keys))
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(customers.astype(np.int64)), _lists(np.stack(held))], ["context", "customers", "held"])
+
+        return self.totals.mapInArrow(rows, "context long, customers long, held array<long>")
+
+    @property
+    def pairs(self) -> DataFrame:
+        """(word, context, n, seen), seen being n less the mean discount."""
+        discount = self.discount
+        return _numbers(self.shares, lambda share: [
+            share.words[np.append(share.word, share.once_word)].view(np.int64),
+            share.contexts[np.append(share.context, share.once_context)].view(np.int64),
+            np.append(share.n, np.ones_like(share.once_word)), np.append(share.seen(discount), np.full(len(share.once_word), 1 - discount))],
+            "word long, context long, n long, seen double")
 
     def chance(self) -> Column:
         """The chance of a word in its context, from the columns of all three tables; null where one has no row."""
@@ -163,116 +334,184 @@ class LanguageModel:
         return (F.coalesce("seen", F.lit(0.0)) + from_parent) / customers
 
 
-def _totals(pairs: DataFrame, key: str, total: str) -> DataFrame:
-    """For each word or context: its count, its pairs seen once and those seen more often."""
-    once, more = F.count_if(F.col("n") == 1), F.count_if(F.col("n") > 1)
-    return pairs.groupBy(key).agg(F.sum("n").alias(total), once.alias(f"{key}_once"), more.alias("more"))
-
-
 def fit_language_model(documents: DataFrame) -> LanguageModel:
     """Learn from all given texts."""
     spark, made = documents.sparkSession, []
-    pairs = documents.select("text").mapInArrow(_count_pairs, "word long, context long, n long")
-    pairs = materialise(spark, pairs.groupBy("word", "context").agg(F.sum("n").alias("n")), "word-pairs")
-    words = materialise(spark, _totals(pairs, "word", "count"), "words")
-    contexts = materialise(spark, _totals(pairs, "context", "customers"), "contexts")
-    n_words, n_tokens, once, again = words.agg(F.count("*"), F.sum("count"), F.sum("word_once"), F.count_if(F.col("more") > 0)).first()
-    twice = pairs.where("n = 2").count()
-    discount = float(np.clip((once or 0) / max((once or 0) + 2 * twice, 1), 0.1, 0.9))
-    small = {"word": again <= MAX_BROADCAST_ROWS, "context": contexts.where("more > 0").count() <= MAX_BROADCAST_ROWS}
-
-    def joined(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
-        return rows.join(F.broadcast(totals) if small[key] else totals, key)
-
-    rows = pairs.where("n > 1")
-    for key, totals in (("word", words), ("context", contexts)):
-        rows = joined(rows, totals.where("more > 0").select(key, f"{key}_once"), key)
-    rows = materialise(spark, rows.withColumns({"tables": F.lit(1).cast("long"), "kept": F.array().cast("array<long>")}), "seating", made)
+    n_shares = 1 + (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARE_BYTES
+    counted = documents.select("text").mapInArrow(_count_pairs(n_shares), PACKED)
+    shares = materialise(spark, counted.groupBy("share").applyInArrow(_add_pairs, PACKED), "word-pairs", made)
+
+    def added(numbers: Callable[[Share], list], names: str) -> list[int]:
+        """Sums over all shares."""
+        found = _numbers(shares, lambda share: [[int(number)] for number in numbers(share)], ", ".join(f"{name} long" for name in names.split()))
+        return [number or 0 for number in found.agg(*(F.sum(name) for name in names.split())).first()]
+
+    n_words, n_tokens, once, twice = added(lambda share: [
+        len(share.words), share.count.sum(), len(share.once_word), (share.n == 2).sum()], "words tokens once twice")
+    discount = float(np.clip(once / max(once + 2 * twice, 1), 0.1, 0.9))
     parents = []
-    for sweep in range(SWEEPS):
-        parent = STRENGTH + (once or 0) + (rows.agg(F.sum("tables")).first()[0] or 0)
+    for sweep in range(SWEEPS + 1):
+        parent = STRENGTH + once + added(lambda share: [share.tables.sum()], "tables")[0]
         if sweep > DISCARDED:
             parents.append(parent)
-        seated = rows
-        for key, name in (("word", "known"), ("context", "held")):
-            totals = rows.groupBy(key).agg((F.sum("tables") + F.first(f"{key}_once")).alias(name))
-            seated = joined(seated, totals, key)
-        seated = seated.withColumn("tables", _seat_anew(discount, parent, sweep)("word", "n", F.col("known") - F.col("tables"), "held"))
-        if sweep >= DISCARDED:
-            seated = seated.withColumn("kept", F.concat("kept", F.array("tables")))
+        if sweep == SWEEPS:
+            break
+        parts = shares.mapInArrow(_context_parts(lambda share: [share.context_tables(share.tables)], n_shares), ASKED)
+        held = parts.groupBy("share").applyInArrow(_answer_sums, ANSWERED)
+        seated = shares.groupBy("share").cogroup(held.groupBy("block")).applyInArrow(_seat_anew(discount, parent, sweep), PACKED)
         old, made = made, []
-        rows = materialise(spark, seated.select(rows.columns), "seating", made)
+        shares = materialise(spark, seated, "seating", made)
         remove_made(spark, old)
-    parents.append(STRENGTH + (once or 0) + (rows.agg(F.sum("tables")).first()[0] or 0))
-
-    def with_tables(totals: DataFrame, key: str, name: str, total: str) -> DataFrame:
-        sums = rows.groupBy(key).agg(*(F.sum(F.col("kept")[place]).alias(f"kept_{place}") for place in range(len(parents))))
-        tables = [F.col(f"{key}_once") + F.coalesce(f"kept_{place}", F.lit(0)) for place in range(len(parents))]
-        return materialise(spark, totals.join(sums, key, "left").select(key, total, F.array(*tables).alias(name)), name)
+    parts = shares.mapInArrow(_context_parts(lambda share: [share.customers, *map(share.context_tables, share.kept)], n_shares), ASKED)
+    totals = materialise(spark, parts.groupBy("share").applyInArrow(_sums, ASKED), "contexts", made)
+    return LanguageModel(shares, totals, made, n_shares, parents, discount, n_tokens, n_words)
 
-    mean = F.aggregate("kept", F.lit(0).cast("long"), lambda total, tables: total + tables) / len(parents)
-    seen = rows.select("word", "context", "n", (F.col("n") - discount * mean).alias("seen"))
-    seen = seen.unionByName(pairs.where("n = 1").withColumn("seen", F.lit(1 - discount)))
-    return LanguageModel(with_tables(words, "word", "known", "count"), with_tables(contexts, "context", "held", "customers"),
-                         seen, parents, discount, n_tokens or 0, n_words)
 
+def _sent_pairs(model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the most frequent pairs, and what each one has seen."""
+    def size(share: Share) -> np.ndarray:
+        return np.floor(np.log2(share.n) * 4).astype(np.int64)
 
-def _sent_pairs(model: LanguageModel) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """The least count of the pairs sent, their sorted keys, and log10 of their words' base chances and of their own."""
-    size = F.floor(F.log2("n") * 4)
-    sizes = dict(model.pairs.where("n > 1").groupBy(size.alias("size")).count().collect())
+    found = _numbers(model.shares, lambda share: list(np.unique(size(share), return_counts=True)), "size long, pairs long")
+    sizes = dict(found.groupBy("size").agg(F.sum("pairs")).collect())
     least, pairs = max(sizes, default=4) + 1, 0
     while least > 4 and pairs + sizes.get(least - 1, 0) <= MAX_SENT_PAIRS:
         least -= 1
         pairs += sizes.get(least, 0)
-    limit = int(np.ceil(2 ** (least / 4) - 1e-9))
-    sent = model.pairs.where(F.col("n") >= limit).join(model.words, "word").join(model.contexts, "context").select(
-        "word", "context", F.log10(model.base(F.col("count"))).alias("base"), F.log10(model.chance()).alias("chance")).toArrow()
-    word, context, base, chance = (column.to_numpy() for column in sent.columns)
-    keys = pair_keys(word.view(np.uint64), context.view(np.uint64))
+    discount = model.discount
+
+    def frequent(share: Share) -> list[np.ndarray]:
+        chosen = np.flatnonzero(size(share) >= least)
+        return [share.keys()[chosen].view(np.int64), share.seen(discount)[chosen]]
+
+    keys, seen = (column.to_numpy() for column in _numbers(model.shares, frequent, "key long, seen double").toArrow().columns)
+    keys = keys.view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], seen[order]
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of wanted keys among sorted ones, and whether they are there."""
+    places = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+    return places, keys[places] == wanted if len(keys) else np.zeros(len(wanted), bool)
+
+
+def _shared(kind: str, block: int | None, keys: np.ndarray, found: np.ndarray | None, shares: int, turn: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Keys, and what is known of each, in rows for all shares or those whose turn it is."""
+    wanted = slice(None) if turn is None else share_of(keys, shares) % ROUNDS == turn
+    keys, found = keys[wanted], None if found is None else found[wanted]
     order = np.argsort(keys)
-    return limit, keys[order], base[order], chance[order]
+    keys, found = keys[order], None if found is None else found[order]
+    rows = [(share, kind, block, pack(keys[a:b]), None if found is None else pack(found[a:b].T.ravel())) for share, a, b in share_bounds(keys, shares)]
+    if rows:
+        types = pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.binary()
+        yield pa.RecordBatch.from_arrays([pa.array(column, of) for column, of in zip(zip(*rows), types)], ["share", "kind", "block", "keys", "found"])
+
+
+def _offered(shares: int, turn: int) -> Callable:
+    """What shares know of their words, and of each pair its count and all its tables in the seatings kept."""
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in (row for batch in batches for row in batch.column(0).to_pylist()):
+            share = Share(columns)
+            yield from _shared("pair", None, share.keys(), np.stack([share.n, sum(share.kept)], 1), shares, turn)
+            once = share.once_keys()
+            yield from _shared("pair", None, once, np.tile([1, len(share.kept)], (len(once), 1)), shares, turn)
+            yield from _shared("word", None, share.words, np.stack([share.count, *map(share.word_tables, share.kept)], 1).astype(np.int64), shares, turn)
+
+    return offer
+
+
+def _answer(facts: int) -> Callable:
+    """What a share knows of the keys each block asks for, or zeros: `facts` numbers for words and contexts, two for pairs."""
+    def answer(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        width = 2 if rows[0]["kind"] == "pair" else facts
+        offers = [(unpack(row["keys"]), unpack(row["found"], np.int64).reshape(width, -1)) for row in rows if row["block"] is None]
+        # The last column stands for keys that aren't known.
+        keys = np.concatenate([np.zeros(0, np.uint64), *(part for part, _ in offers)])
+        found = np.concatenate([*(values for _, values in offers), np.zeros((width, 1), np.int64)], 1)
+        order = np.argsort(keys)
+        keys, order = keys[order], np.append(order, -1)
+        answers = [row for row in rows if row["block"] is not None]
+        for row in answers:
+            places, there = _find(keys, unpack(row["keys"]))
+            row["found"] = pack(found[:, np.where(there, order[places], -1)].ravel())
+        return pa.table({name: pa.array([row[name] for row in answers], of) for name, of in (
+            ("block", pa.int64()), ("kind", pa.string()), ("share", pa.int64()), ("found", pa.binary()))})
+
+    return answer
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """One row for each document: doc_id, n_tokens, n_known, base_score and score (log10 of the text's probability)."""
-    spark = documents.sparkSession
-    limit, *frequent = _sent_pairs(model)
-    sent = spark.sparkContext.broadcast(frequent)
-
-    @F.arrow_udf("n_tokens long, n_known long, base_score double, score double, rest array<struct<word: long, context: long>>")
-    def partly(texts: pa.Array) -> pa.Array:
-        keys, bases, chances = sent.value
-        parts = []
-        for piece in text_pieces(texts):
-            words, contexts, text_of = tokens(piece)
-            wanted = pair_keys(words, contexts)
-            rows = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-            known = keys[rows] == wanted if len(keys) else np.zeros(len(words), bool)
-            sums = [np.bincount(text_of[known], values, len(piece)) for values in (None, bases[rows[known]], chances[rows[known]])] if len(
-                keys) else [np.zeros(len(piece))] * 3
-            left = pa.StructArray.from_arrays([pa.array(part[~known].view(np.int64)) for part in (words, contexts)], ["word", "context"])
-            ends = np.concatenate(([0], np.cumsum(np.bincount(text_of[~known], minlength=len(piece)))))
-            columns = [pa.array(np.bincount(text_of, minlength=len(piece))), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]),
-                       pa.array(sums[2]), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), left)]
-            parts.append(pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "base_score", "score", "rest"]))
-        return pa.concat_arrays(parts)
-
-    # Rows are numbered, as ids may repeat.
-    scored = documents.select("doc_id", partly("text").alias("part")).select(F.monotonically_increasing_id().alias("row"), "doc_id", "part.*")
-    scored = materialise(spark, scored, "partly-scored")
-    left = scored.select("row", F.explode("rest").alias("token")).select("row", "token.*")
-    left = left.join(model.pairs.where(F.col("n") < limit).select("word", "context", "seen"), ["word", "context"], "left")
-    left = left.join(model.words, "word", "left").join(model.contexts, "context", "left")
-    sums = left.groupBy("row").agg(
-        F.count("count").alias("more_known"), F.sum(F.log10(model.base(F.coalesce("count", F.lit(0))))).alias("more_base"),
-        F.sum(F.log10(model.chance())).alias("more_score"))
-
-    def total(name: str, more: str) -> Column:
-        return (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
-
-    return scored.join(sums, "row", "left").select(
-        "doc_id", "n_tokens", total("n_known", "more_known"), total("base_score", "more_base"), total("score", "more_score"))
+    spark, shares, made = documents.sparkSession, model.n_shares, []
+    sent = spark.sparkContext.broadcast(_sent_pairs(model))
+    parents, discount, n_words, n_tokens = np.array(model.parents), model.discount, model.n_words, model.tokens
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, ids in _blocks(batches):
+            columns = [pack(column) for column in (block.known, block.places, block.lengths)]
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                                              pa.array([columns], pa.list_(pa.binary()))], ["ids", "columns"])
+
+    coded = documents.select("doc_id", "text").mapInArrow(blocks, f"ids array<{id_type}>, columns array<binary>")
+    coded = materialise(spark, coded.select(F.monotonically_increasing_id().alias("block"), "*"), "coded-texts", made)
+
+    def unpacked(columns: list[bytes]) -> Block:
+        return Block(unpack(columns[0]), *(unpack(column, np.int64) for column in columns[1:]))
+
+    def asked(turn: int) -> Callable:
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, columns in (row.values() for batch in batches for row in batch.to_pylist()):
+                block = unpacked(columns)
+                words, contexts = block.pairs()
+                keys = pair_keys(block.known[words], block.known[contexts])
+                keys = np.sort(keys[share_of(keys, shares) % ROUNDS == turn])
+                yield from _shared("pair", number, keys[~_find(sent.value[0], keys)[1]], None, shares, turn)
+                for kind in ("word", "context"):
+                    yield from _shared(kind, number, block.known, None, shares, turn)
+
+        return ask
+
+    answers = None
+    for turn in range(ROUNDS):
+        rows = coded.select("block", "columns").mapInArrow(asked(turn), ASKED)
+        rows = rows.unionByName(model.shares.select("columns").mapInArrow(_offered(shares, turn), ASKED))
+        rows = rows.unionByName(model.totals.where(F.col("share") % ROUNDS == turn))
+        found = rows.groupBy("share", "kind").applyInArrow(_answer(1 + len(parents)), ANSWERED)
+        found = materialise(spark, found, "answers", made)
+        answers = found if answers is None else answers.unionByName(found)
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block = unpacked(texts["columns"][0].as_py())
+        found = {"pair": [], "word": [], "context": []}
+        for row in sorted(answers.to_pylist(), key=lambda row: row["share"]):
+            found[row["kind"]].append(unpack(row["found"], np.int64).reshape(2 if row["kind"] == "pair" else 1 + len(parents), -1))
+
+        words, contexts, places = block.pairs(return_inverse=True)
+        keys = pair_keys(block.known[words], block.known[contexts])
+        order = np.argsort(keys)
+        rows, frequent = _find(sent.value[0], keys[order])
+        seen = np.zeros(len(keys))
+        seen[order[frequent]] = sent.value[1][rows[frequent]]
+        if not frequent.all():
+            n, tables = np.concatenate(found["pair"], 1)
+            seen[order[~frequent]] = n - discount * tables / len(parents)
+        (count, *known), (customers, *held) = (np.concatenate(found[kind], 1) for kind in ("word", "context"))
+        from_parent = np.zeros(len(keys))
+        for parent, tables, own in zip(parents, known, held):
+            tables = np.where(count > 0, tables - discount, STRENGTH + discount * n_words)
+            from_parent += (STRENGTH + discount * own)[contexts] * tables[words] / parent / len(parents)
+        chance = np.log10((seen + from_parent) / (STRENGTH + customers[contexts]))
+        base = np.log10((count + 1) / (n_tokens + n_words + 1))
+        text_of = np.repeat(np.arange(len(block.lengths)), block.lengths)
+        sums = [np.bincount(text_of, values, len(block.lengths)) for values in ((count > 0)[block.places], base[block.places], chance[places])]
+        return pa.table({"doc_id": texts["ids"].combine_chunks().flatten(), "n_tokens": block.lengths, "n_known": sums[0].astype(np.int64),
+                         "base_score": sums[1], "score": sums[2]})
+
+    return coded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        score, f"doc_id {id_type}, n_tokens long, n_known long, base_score double, score double")
 
 
 def perplexity(score: Column | str, n_tokens: Column | str) -> Column:

@@ -22,6 +22,7 @@ from rollbook.llm.secret_scan import secret_spans
 from rollbook.llm.sharding import with_shards
 from rollbook.llm.simhash import near_duplicates
 from rollbook.llm.toxicity import fit_toxicity, toxicity_score
+from rollbook.session import remove_made
 
 
 def table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -113,7 +114,9 @@ def text_probability(spark: SparkSession, source: str) -> DataFrame:
     """Log10 probability of every document under a language model learnt from those not held out."""
     documents, held_out = table(spark, source, "documents").select("doc_id", "text"), fold("doc_id", 7) == 2
     model = fit_language_model(documents.where(~held_out))
-    return score_documents(documents, model).select(
+    scored = score_documents(documents, model)
+    remove_made(spark, model.made)
+    return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score", perplexity("score", "n_tokens").alias("perplexity"))
 

@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Spark's setting that removes a query's shuffle files when it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def get_or_create_session(master: str | None = None, app_name: str = "rollbook",
                           shuffle_partitions: int | None = None,
@@ -70,11 +73,19 @@ def materialise(spark: SparkSession, df: DataFrame, label: str,
 
     Cuts the lineage (a lost executor recomputes from the written files, not
     from the original inputs) and lets several later branches share one
-    computation. The folder is appended to ``made`` so the caller can remove
+    computation. Shuffle files are removed once the rows are written. The folder is appended to ``made`` so the caller can remove
     it with ``remove_made`` once everything reading it has run.
     """
     path = work_area(spark, label)
-    df.write.parquet(path)
+    kept = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if kept is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, kept)
     if made is not None:
         made.append(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -12,6 +12,7 @@ from rollbook.llm.cuckoo import CuckooFilter, ShardedFilters
 from rollbook.llm.language_model import fit_language_model, score_documents, seat
 from rollbook.llm.lines import LineIndex
 from rollbook.llm.mixing import mix_sources, with_copies
+from rollbook.llm.packing import pack, unpack
 from rollbook.llm.sharding import with_shards
 from rollbook.llm.simhash import near_duplicates, remove_near_duplicates, trie_self_join
 
@@ -183,3 +184,9 @@ def test_pipeline_keeps_columns_until_shards(spark, data_dir):
     assert kept.columns == documents.columns
     result = corpus_pipeline.run(spark, source)
     assert {*documents.columns, "shard", "slot", "size"} == set(result.columns) and result.agg(F.count("*")).first()[0] > 0
+
+
+def test_packed_numbers_stay_the_same():
+    for values in ([], [0, 0], [1, 255, 256, 0], [-1, 5], [1 << 62, 3]):
+        assert unpack(pack(np.array(values, np.int64)), np.int64).tolist() == values
+    assert len(pack(np.ones(100_000, np.int64))) < 1000
