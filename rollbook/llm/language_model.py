@@ -52,7 +52,7 @@ STRENGTH = 1.0
 MAX_SENT_PAIRS = 500_000
 
 #: Tokens that a task holds at a time, and bytes of text for each share of the pairs.
-BLOCK_TOKENS, SHARE_BYTES = 1_500_000, 12_000_000
+BLOCK_TOKENS, SHARE_BYTES = 1_000_000, 8_000_000
 
 #: Rounds in which texts ask for pairs and words.
 ROUNDS = 2
