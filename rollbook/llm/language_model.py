@@ -91,9 +91,9 @@ class Block:
     def pairs(self, **wanted: bool) -> tuple[np.ndarray, ...]:
         """Places of the word and the context of each distinct pair, by word, and what else np.unique is asked for."""
         end = np.searchsorted(self.known, END)
-        found = np.unique(self.places << 32 | np.concatenate(([end], self.places[:-1])), **wanted)
-        both, *more = found if wanted else (found,)
-        return both >> 32, both & 0xFFFFFFFF, *more
+        # Counts are always asked for: without them np.unique fills a hash table, which takes far longer than sorting.
+        both, *more = np.unique(self.places << 32 | np.concatenate(([end], self.places[:-1])), **wanted or {"return_counts": True})
+        return both >> 32, both & 0xFFFFFFFF, *more[:len(wanted)]
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, pa.Array]]:

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from timeit import repeat
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from rollbook.llm.components import connected_components
 from rollbook.llm.cuckoo import CuckooFilter, ShardedFilters
-from rollbook.llm.language_model import fit_language_model, score_documents, seat
+from rollbook.llm.language_model import Block, fit_language_model, score_documents, seat
 from rollbook.llm.lines import LineIndex
 from rollbook.llm.mixing import mix_sources, with_copies
 from rollbook.llm.packing import pack, unpack
@@ -158,6 +159,13 @@ def test_language_model_learns_which_word_follows_which(make, monkeypatch):
     assert len(sums) == 7 and all(abs(row["chance"] - 1) < 1e-9 for row in sums)
 
 
+def test_distinct_pairs_cost_no_more_than_counted_ones():
+    places = np.random.default_rng(0).integers(0, 1000, 1_000_000)
+    block = Block(np.arange(1000, dtype=np.uint64), places, np.array([len(places)]))
+    assert all((found == counted).all() for found, counted in zip(block.pairs(), block.pairs(return_counts=True)))
+    assert min(repeat(block.pairs, number=1, repeat=3)) < 4 * min(repeat(lambda: block.pairs(return_counts=True), number=1, repeat=3))
+
+
 def test_seating_opens_as_many_tables_as_one_by_one():
     many, draw = np.full(4000, 60), np.random.default_rng(6)
     tables, _ = seat(many, np.full(4000, 5.0), np.full(4000, 0.2), 0.5, draw)
