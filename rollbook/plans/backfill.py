@@ -142,8 +142,7 @@ def period_partials(periods: DataFrame, calendar: DataFrame, start: dt.date, end
     """Period rows that run dates from ``start`` to ``end`` need, reduced to class counts per student, site, date and year,
     with the date each contribution leaves the trailing window.
 
-    They depend only on the period table, so one backfill computes them once
-    for all of its chunks.
+    They depend only on the period table and the calendar.
     """
     rc = run_calendar or RunCalendar(calendar, RunDates.one(end))
     needed = _of_run_years(start, end) | (F.col("school_date") >= F.lit(start))
@@ -154,19 +153,62 @@ def period_partials(periods: DataFrame, calendar: DataFrame, start: dt.date, end
                            rc.mark(site_window_bounds(calendar)))
 
 
+def _running_totals(readings: DataFrame, measures: list[str], *changes: DataFrame) -> DataFrame:
+    """Sums of the measures over a student's year so far, at each (student_id, school_date) of ``readings``."""
+    running = (Window.partitionBy("student_id", "academic_year")
+               .orderBy("event_date", "event_order")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    readings = readings.withColumn("academic_year", academic_year("school_date"))
+    events = reduce(DataFrame.unionByName, changes, _event(readings, F.col("school_date"), _READ, measures, {}))
+    return (events.select("student_id", "event_date", "event_order",
+                          *[F.sum(m).over(running).alias(m) for m in measures])
+            .where(F.col("event_order") == _READ)
+            .select("student_id", F.col("event_date").alias("school_date"), *measures))
+
+
+def period_metrics(parts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Class counts and rates of every student and date in [start, end] with period rows, from ``period_partials``.
+
+    Like the partials, they don't depend on the table or on how run dates are cut into chunks.
+    """
+    per_vals = {"n": F.col("n"), **{c: F.col(c) for c in RATE_CLASSES}}
+    # Period counts of each date, and whether a row of the date carries its year.
+    per_day = (parts.where(F.col("school_date").between(F.lit(start), F.lit(end)))
+               .groupBy("student_id", "school_date")
+               .agg(*[F.sum(c).cast("long").alias(f"t_{c}") for c in ["n", *PERIOD_CLASSES]],
+                    F.sum(F.when(F.col("academic_year") == academic_year("school_date"),
+                                 F.col("n")).otherwise(0)).alias("year_on_day")))
+    rated = F.col("year_on_day") > 0
+    totals = _running_totals(
+        per_day.where(rated).select("student_id", "school_date"), _PER_YTD + _PER_WIN,
+        _event(parts, F.col("school_date"), _PERIOD, _PER_YTD + _PER_WIN,
+               {**{f"py_{k}": v for k, v in per_vals.items()},
+                **{f"pw_{k}": v for k, v in per_vals.items()}}),
+        _event(parts.where(F.col("window_end").isNotNull()), F.col("window_end"), _LEAVE, _PER_YTD + _PER_WIN,
+               {f"pw_{k}": -v for k, v in per_vals.items()}))
+    return per_day.join(totals, ["student_id", "school_date"], "left").select(
+        "student_id", "school_date",
+        F.col("t_n").alias("num_periods_today"),
+        *[F.col(f"t_{c}").alias(f"num_periods_{c}_today") for c in PERIOD_CLASSES],
+        *[F.when(rated, rounded_percent(f"py_{c}", "py_n")).alias(f"pct_periods_{c}_ytd")
+          for c in RATE_CLASSES],
+        *[F.when(rated, rounded_percent(f"pw_{c}", "pw_n"))
+          .alias(f"pct_periods_{c}_prior_5_school_days") for c in RATE_CLASSES])
+
+
 def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
                          start: dt.date, end: dt.date,
                          states: tuple[str, ...] = FED_STATES,
                          spark: SparkSession | None = None,
                          made: list[str] | None = None,
-                         period_parts: DataFrame | None = None) -> DataFrame:
+                         periods: DataFrame | None = None) -> DataFrame:
     """The 34-column snapshot of every run date in ``run_dates`` (column ``run_date``).
 
     ``inputs.history`` holds the stored base rows; stored rows of the run
     dates themselves are treated as replaced. Each run date's rows carry the
     run date as ``as_of``. Equals loading the run dates in ascending order.
+    ``periods`` are the ``period_metrics`` of a range around the run dates, if they exist already.
     """
-    shared_periods = period_parts is not None
     dates = RunDates.table(run_dates, start, end)
     rc = RunCalendar(inputs.calendar, dates)
     base = daily_base(inputs, dates, as_of=None, states=states, run_calendar=rc)
@@ -187,55 +229,26 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
     ends = rc.mark(window_ends(inputs.calendar))
     bounds = rc.mark(site_window_bounds(inputs.calendar))
     day_parts = with_window_end(day_parts, ends, bounds)
-    if period_parts is None:
-        period_parts = period_partials(inputs.periods, inputs.calendar, start, end, rc)
+    # Each partial table feeds several branches (rows entering and leaving
+    # the window, the run date's own counts); writing them once keeps the
+    # scans and aggregations behind them from running again.
     if spark is not None:
-        # Each partial table feeds several branches (rows entering and leaving
-        # the window, the run date's own counts); writing them once keeps the
-        # scans and aggregations behind them from running again.
         day_parts = materialise(spark, day_parts, "backfill-day-parts", made)
-        if not shared_periods:
+    if periods is None:
+        period_parts = period_partials(inputs.periods, inputs.calendar, start, end, rc)
+        if spark is not None:
             period_parts = materialise(spark, period_parts, "backfill-period-parts", made)
+        periods = period_metrics(period_parts, start, end)
 
     day_vals = {"n": F.col("n"), **{c: F.col(c) for c in DAY_CLASSES}}
-    per_vals = {"n": F.col("n"), **{c: F.col(c) for c in RATE_CLASSES}}
-    leaving = F.col("window_end").isNotNull()
-    readings = (base.where(F.col("student_id").isNotNull())
-                .select("student_id", "school_date").distinct()
-                .withColumn("academic_year", academic_year("school_date")))
-
-    def running_totals(measures: list[str], *changes: DataFrame) -> DataFrame:
-        """Sums of the measures over a student's year so far, read at each run date."""
-        running = (Window.partitionBy("student_id", "academic_year")
-                   .orderBy("event_date", "event_order")
-                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        events = reduce(DataFrame.unionByName, changes, _event(readings, F.col("school_date"), _READ, measures, {}))
-        return (events.select("student_id", "event_date", "event_order",
-                              *[F.sum(m).over(running).alias(m) for m in measures])
-                .where(F.col("event_order") == _READ)
-                .select("student_id", F.col("event_date").alias("school_date"), *measures))
-
     # Days and periods are summed apart, so neither sorts the other's rows.
-    day_totals = running_totals(
-        _DAY_YTD + _DAY_WIN,
+    day_totals = _running_totals(
+        base.where(F.col("student_id").isNotNull()).select("student_id", "school_date").distinct(), _DAY_YTD + _DAY_WIN,
         _event(day_parts, F.col("school_date"), _DAY, _DAY_YTD + _DAY_WIN,
                {**{f"dy_{k}": v for k, v in day_vals.items()},
                 **{f"dw_{k}": v for k, v in day_vals.items()}}),
-        _event(day_parts.where(leaving), F.col("window_end"), _LEAVE, _DAY_YTD + _DAY_WIN,
+        _event(day_parts.where(F.col("window_end").isNotNull()), F.col("window_end"), _LEAVE, _DAY_YTD + _DAY_WIN,
                {f"dw_{k}": -v for k, v in day_vals.items()}))
-    period_totals = running_totals(
-        _PER_YTD + _PER_WIN,
-        _event(period_parts, F.col("school_date"), _PERIOD, _PER_YTD + _PER_WIN,
-               {**{f"py_{k}": v for k, v in per_vals.items()},
-                **{f"pw_{k}": v for k, v in per_vals.items()}}),
-        _event(period_parts.where(leaving), F.col("window_end"), _LEAVE, _PER_YTD + _PER_WIN,
-               {f"pw_{k}": -v for k, v in per_vals.items()}))
-
-    # Period counts of each run date, and whether a row of the date carries its year.
-    per_day = (period_parts.groupBy("student_id", "school_date")
-               .agg(*[F.sum(c).cast("long").alias(f"t_{c}") for c in ["n", *PERIOD_CLASSES]],
-                    F.sum(F.when(F.col("academic_year") == academic_year("school_date"),
-                                 F.col("n")).otherwise(0)).alias("year_on_day")))
 
     own = (base.where(F.col("student_id").isNotNull())
            .groupBy("state", "student_id", "school_date").agg(*_counts(DAY_CLASSES)))
@@ -253,19 +266,8 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
         day_rate("dw", "present").alias("pct_days_present_prior_5_school_days"),
         day_rate("dw", "present_tardy").alias("pct_days_tardy_prior_5_school_days"))
 
-    per = per_day.join(period_totals, ["student_id", "school_date"], "left")
-    rated = F.col("year_on_day") > 0
-    per = per.select(
-        "student_id", "school_date",
-        F.col("t_n").alias("num_periods_today"),
-        *[F.col(f"t_{c}").alias(f"num_periods_{c}_today") for c in PERIOD_CLASSES],
-        *[F.when(rated, rounded_percent(f"py_{c}", "py_n")).alias(f"pct_periods_{c}_ytd")
-          for c in RATE_CLASSES],
-        *[F.when(rated, rounded_percent(f"pw_{c}", "pw_n"))
-          .alias(f"pct_periods_{c}_prior_5_school_days") for c in RATE_CLASSES])
-
     with_days = left_join_nonnull(base, day, ["state", "student_id", "school_date"])
-    full = left_join_nonnull(with_days, per, ["student_id", "school_date"])
+    full = left_join_nonnull(with_days, periods, ["student_id", "school_date"])
     return full.select(*schemas.HISTORY_COLUMNS)
 
 
@@ -309,7 +311,7 @@ def _record(spark: SparkSession, table: str, start: dt.date, end: dt.date,
 
 
 def _replace_dates(spark: SparkSession, inputs: AttendanceInputs, table: str, dates: list[dt.date],
-                   states: tuple[str, ...] = FED_STATES, period_parts: DataFrame | None = None,
+                   states: tuple[str, ...] = FED_STATES, periods: DataFrame | None = None,
                    as_of: dt.date | None = None) -> None:
     """Replace the rows of ascending run dates, all at once; intermediate tables go even after a failure.
 
@@ -319,7 +321,7 @@ def _replace_dates(spark: SparkSession, inputs: AttendanceInputs, table: str, da
     made: list[str] = []
     try:
         rows = attendance_for_dates(inputs.with_history(stored), date_table(spark, dates), dates[0], dates[-1],
-                                    states, spark, made, period_parts)
+                                    states, spark, made, periods)
         if as_of is not None:
             rows = rows.withColumn("as_of", F.lit(as_of))
         hist.replace_days(spark, rows, table, dates)
@@ -373,10 +375,10 @@ def backfill(spark: SparkSession, inputs: AttendanceInputs, table: str,
     periods = None
     try:
         if len(todo) > size:
-            # Several chunks: the period partials do not depend on the table, so
-            # they are computed once for the whole range.
-            periods = materialise(spark, period_partials(inputs.periods, inputs.calendar, todo[0], todo[-1]),
-                                  "backfill-periods", shared)
+            # Several chunks: class periods are counted and summed once for the whole range.
+            parts = materialise(spark, period_partials(inputs.periods, inputs.calendar, todo[0], todo[-1]),
+                                "backfill-period-parts", shared)
+            periods = materialise(spark, period_metrics(parts, todo[0], todo[-1]), "backfill-periods", shared)
         for i in range(0, len(todo), size):
             chunk = todo[i:i + size]
             _replace_dates(spark, inputs, table, chunk, states, periods)

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from rollbook import work_area
+from rollbook.plans import backfill as plan
 from rollbook.plans import history as hist
 from rollbook.plans.backfill import backfill, completed_dates
 from rollbook.plans.run import daily_attendance_run
@@ -58,3 +59,17 @@ def test_stopped_backfill_resumes_to_the_same_table(spark, data_dir):
     assert _all(spark, resumed) == _all(spark, whole)
     # A finished job leaves no pending progress, so the same range can be loaded again.
     assert completed_dates(spark, resumed, START, END) == set()
+
+
+def test_class_periods_are_summed_once_for_all_chunks(spark, data_dir, monkeypatch):
+    inputs = load_inputs(spark, str(data_dir / "odd"))
+    summed, whole = [], plan._running_totals
+
+    def totals(readings, measures, *changes):
+        summed.append(measures[0])
+        return whole(readings, measures, *changes)
+
+    monkeypatch.setattr(plan, "_running_totals", totals)
+    written = backfill(spark, inputs, _seeded(spark, inputs, "bf-chunks"), START, END, dates_per_write=4, view_name=None)
+    assert len(written) == 7
+    assert sorted(summed) == ["dy_n", "dy_n", "py_n"]
