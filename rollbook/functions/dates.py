@@ -14,7 +14,7 @@ ROLLOVER = (7, 1)
 # Text layouts accepted for feed dates. Anything else reads as NULL.
 FEED_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 _FORMAT_SHAPES = {
-    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
     "yyyy-MM-dd HH:mm:ss": r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$",
 }
 
@@ -54,7 +54,8 @@ def lenient_date(text: Column | str, formats: tuple[str, ...] = FEED_DATE_FORMAT
         if "H" in fmt:
             parsed = F.to_date(F.try_to_timestamp(t, F.lit(fmt)))
         else:
-            parsed = F.try_to_date(t, fmt)
+            # Text of this shape casts to the same date, several times faster than a formatter reads it.
+            parsed = t.try_cast("date") if fmt == "yyyy-MM-dd" else F.try_to_date(t, fmt)
         if shape is not None:
             parsed = F.when(t.rlike(shape), parsed)
         result = parsed if result is None else F.coalesce(result, parsed)

@@ -121,7 +121,7 @@ def daily_base(inputs: AttendanceInputs, dates: RunDates,
     ``as_of`` is the load date stamped on the rows: a date, ``"yesterday"``
     for the wall-clock load date, or None for the run date itself.
 
-    Each side of the two left joins is reduced first to the distinct values
+    The right side of the two left joins is reduced first to the distinct values
     the output uses (presence per feed student and day, tardy flag per
     student and day), so a student with many repeated feed or period rows
     adds at most three variants per side instead of all pairs; the final
@@ -134,18 +134,17 @@ def daily_base(inputs: AttendanceInputs, dates: RunDates,
     students = enrolled.select(
         "student_id", "sis_student_id", "site_id", "state", "school_date",
         "include_student", "academic_year", "is_regular_year",
-        expeditions.alias("is_expeditions")).distinct()
+        expeditions.alias("is_expeditions"))
 
     presence = (sis_on_day(inputs.feeds, dates)
                 .select("state", "sis_student_id", "school_date", "is_present").distinct())
     tardy = (first_period_attendance(inputs.periods, inputs.calendar, dates, rc)
              .select("student_id", "school_date", "is_tardy").distinct())
 
-    with_presence = left_join_nonnull(students, presence,
-                                      ["state", "sis_student_id", "school_date"])
-    with_tardy = left_join_nonnull(with_presence, tardy, ["student_id", "school_date"])
-
     null_bool = F.lit(None).cast("boolean")
+    # Only columns of the result, so that equal rows also have an equal spread.
+    with_presence = left_join_nonnull(students, presence, ["state", "sis_student_id", "school_date"]).drop("sis_student_id")
+    with_tardy = left_join_nonnull(with_presence, tardy, ["student_id", "school_date"], keep_spread=True).distinct()
     return with_tardy.select(
         _as_of_column(as_of).alias("as_of"),
         "school_date",
@@ -160,4 +159,4 @@ def daily_base(inputs: AttendanceInputs, dates: RunDates,
         "is_regular_year",
         "is_expeditions",
         "state",
-    ).distinct()
+    )

@@ -28,7 +28,7 @@ NULL_KEY_BUCKETS = 1024
 
 
 def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str],
-                      buckets: int = NULL_KEY_BUCKETS, how: str = "left") -> DataFrame:
+                      buckets: int = NULL_KEY_BUCKETS, how: str = "left", keep_spread: bool = False) -> DataFrame:
     """Left join on ``keys`` that spreads rows with a NULL key over many tasks.
 
     A NULL key can match nothing, but a shuffled join hashes every such row
@@ -39,6 +39,8 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str],
     while NULL-key rows hash to up to ``buckets`` different partitions. The
     bucket is a hash of the row rather than a random number, so a recomputed
     task after an executor loss sends every row to the same place again.
+    With ``keep_spread`` the value stays as ``_spread``, so that grouping by it
+    and the keys needs no further shuffle.
     """
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     row_hash = F.expr("xxhash64(*)")
@@ -49,7 +51,8 @@ def left_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str],
     spread_right = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(1))
     lhs = left.withColumn("_spread", spread_left.cast("long"))
     rhs = right.where(all_set).withColumn("_spread", spread_right.cast("long"))
-    return lhs.join(rhs, [*keys, "_spread"], how).drop("_spread")
+    joined = lhs.join(rhs, [*keys, "_spread"], how)
+    return joined if keep_spread else joined.drop("_spread")
 
 
 def anti_join_nonnull(left: DataFrame, right: DataFrame, keys: list[str],

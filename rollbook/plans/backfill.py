@@ -7,11 +7,11 @@ function of the inputs. So the whole range can be computed at once:
 1. Build the base rows of every run date together.
 2. The table as each date sees it is the stored rows of dates that are not
    being loaded, plus the base rows of the loaded dates before it.
-3. Reduce stored rows, base rows and period rows to partial counts per
-   student, site, date and academic year.
+3. Reduce period rows to partial counts per student, site, date and academic
+   year, and bring each student's days and counts to one task.
 4. Year-to-date totals are running sums per student and academic year,
-   read off at each run date. Each partial also leaves the trailing window at
-   the fifth school day of its site after its date, so the window totals are
+   read off at each run date. Each day and count also leaves the trailing window
+   at the fifth school day of its site after its date, so the window totals are
    the same running sums with that contribution taken out again from then on.
 
 No step pairs run dates with rows; the only per-date tables are bounded by
@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,18 +41,17 @@ from rollbook.operators.calendar import (
 )
 from rollbook.operators.daily import FED_STATES, daily_base, sites_without_periods
 from rollbook.operators.dates import RunDates, date_table
-from rollbook.operators.joins import left_join_nonnull
+from rollbook.operators.joins import NULL_KEY_BUCKETS
 from rollbook.plans import history as hist
-from rollbook.session import materialise, remove_made
+from rollbook.session import ALL_JOIN_KEYS, SHUFFLE_CLEANUP, materialise, remove_made, setting
 from rollbook.sources.tables import AttendanceInputs
 
 TRAILING_SCHOOL_DAYS = 5
 PROGRESS_FOLDER = "_backfill_progress"
 
-# Event order among rows of the same date in the running sums: contributions
-# leaving the window first, then period rows (which count on their own date),
-# then the run-date reading, then day rows (which count only on later dates).
-_LEAVE, _PERIOD, _READ, _DAY = 0, 1, 2, 3
+# What a row does in the running sums of days: it reads them on its date,
+# counts on later dates, and leaves the window.
+_READ, _COUNT, _LEAVE = 0, 1, 2
 
 
 def window_ends(calendar: DataFrame, n: int = TRAILING_SCHOOL_DAYS) -> DataFrame:
@@ -117,13 +115,8 @@ _DAY_WIN = _sums("dw", DAY_CLASSES)
 _PER_YTD = _sums("py", RATE_CLASSES)
 _PER_WIN = _sums("pw", RATE_CLASSES)
 
-
-def _event(df: DataFrame, date_col: Column, order: int, measures: list[str],
-           values: dict[str, Column]) -> DataFrame:
-    cols = [F.col("student_id"), F.col("academic_year"), date_col.alias("event_date"),
-            F.lit(order).alias("event_order")]
-    cols += [values.get(m, F.lit(0)).cast("long").alias(m) for m in measures]
-    return df.select(*cols)
+_STUDENT = ["student_id", "_spread"]
+_DAY_COLUMNS = ["student_id", "site_id", "school_date", "academic_year", "is_present", "is_tardy"]
 
 
 def _counts(classes: list[str]) -> list[Column]:
@@ -153,17 +146,27 @@ def period_partials(periods: DataFrame, calendar: DataFrame, start: dt.date, end
                            rc.mark(site_window_bounds(calendar)))
 
 
-def _running_totals(readings: DataFrame, measures: list[str], *changes: DataFrame) -> DataFrame:
-    """Sums of the measures over a student's year so far, at each (student_id, school_date) of ``readings``."""
-    running = (Window.partitionBy("student_id", "academic_year")
-               .orderBy("event_date", "event_order")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    readings = readings.withColumn("academic_year", academic_year("school_date"))
-    events = reduce(DataFrame.unionByName, changes, _event(readings, F.col("school_date"), _READ, measures, {}))
-    return (events.select("student_id", "event_date", "event_order",
-                          *[F.sum(m).over(running).alias(m) for m in measures])
-            .where(F.col("event_order") == _READ)
-            .select("student_id", F.col("event_date").alias("school_date"), *measures))
+def _of_student(rows: DataFrame) -> DataFrame:
+    """Bring each student's rows to one task, where all later sums and joins by student run without another shuffle.
+
+    Rows without a student have nothing to be summed or joined; ``_spread`` deals them out over many tasks and is 0 for others.
+    """
+    buckets = F.when(F.col("student_id").isNull(), NULL_KEY_BUCKETS).otherwise(1)
+    return rows.withColumn("_spread", F.pmod(F.expr("xxhash64(*)"), buckets)).repartition(*_STUDENT)
+
+
+def _running_totals(events: DataFrame, measures: list[str]) -> DataFrame:
+    """Events with the sums of the measures over a student's year so far, all events of the same date and ``later`` included.
+
+    ``change`` is 1 for an event that counts, -1 for one that leaves the window and 0 for one that reads the sums.
+    """
+    running = Window.partitionBy(*_STUDENT, "sum_year").orderBy("event_date", "later")
+
+    def value(measure: str) -> Column:
+        kind, counted = measure.split("_", 1)
+        return F.col(counted) * (F.col("change") if kind.endswith("w") else F.greatest("change", F.lit(0)))
+
+    return events.select("*", *[F.sum(value(m)).over(running).alias(m) for m in measures])
 
 
 def period_metrics(parts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -171,36 +174,66 @@ def period_metrics(parts: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
     Like the partials, they don't depend on the table or on how run dates are cut into chunks.
     """
-    per_vals = {"n": F.col("n"), **{c: F.col(c) for c in RATE_CLASSES}}
-    # Period counts of each date, and whether a row of the date carries its year.
-    per_day = (parts.where(F.col("school_date").between(F.lit(start), F.lit(end)))
-               .groupBy("student_id", "school_date")
-               .agg(*[F.sum(c).cast("long").alias(f"t_{c}") for c in ["n", *PERIOD_CLASSES]],
-                    F.sum(F.when(F.col("academic_year") == academic_year("school_date"),
-                                 F.col("n")).otherwise(0)).alias("year_on_day")))
-    rated = F.col("year_on_day") > 0
-    totals = _running_totals(
-        per_day.where(rated).select("student_id", "school_date"), _PER_YTD + _PER_WIN,
-        _event(parts, F.col("school_date"), _PERIOD, _PER_YTD + _PER_WIN,
-               {**{f"py_{k}": v for k, v in per_vals.items()},
-                **{f"pw_{k}": v for k, v in per_vals.items()}}),
-        _event(parts.where(F.col("window_end").isNotNull()), F.col("window_end"), _LEAVE, _PER_YTD + _PER_WIN,
-               {f"pw_{k}": -v for k, v in per_vals.items()}))
-    return per_day.join(totals, ["student_id", "school_date"], "left").select(
-        "student_id", "school_date",
+    changes = F.when(F.col("window_end") <= F.lit(end), F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(1)))
+    events = _of_student(parts).select("*", F.explode(changes).alias("change")).select(
+        *_STUDENT, "school_date", "change", "n", *PERIOD_CLASSES, F.col("academic_year").alias("sum_year"),
+        F.when(F.col("change") == 1, F.col("school_date")).otherwise(F.col("window_end")).alias("event_date"),
+        F.lit(False).alias("later"))
+    summed = _running_totals(events, _PER_YTD + _PER_WIN)
+    # Rates are those of the date's own year, and unknown if no row of the date carries it.
+    own_year = F.col("sum_year") == academic_year("school_date")
+    per_day = (summed.where((F.col("change") == 1) & F.col("school_date").between(F.lit(start), F.lit(end)))
+               .groupBy(*_STUDENT, "school_date")
+               .agg(*[F.sum(c).alias(f"t_{c}") for c in ["n", *PERIOD_CLASSES]],
+                    *[F.max(F.when(own_year, F.col(m))).alias(m) for m in _PER_YTD + _PER_WIN]))
+    return per_day.select(
+        *_STUDENT, "school_date",
         F.col("t_n").alias("num_periods_today"),
         *[F.col(f"t_{c}").alias(f"num_periods_{c}_today") for c in PERIOD_CLASSES],
-        *[F.when(rated, rounded_percent(f"py_{c}", "py_n")).alias(f"pct_periods_{c}_ytd")
-          for c in RATE_CLASSES],
-        *[F.when(rated, rounded_percent(f"pw_{c}", "pw_n"))
-          .alias(f"pct_periods_{c}_prior_5_school_days") for c in RATE_CLASSES])
+        *[rounded_percent(f"py_{c}", "py_n").alias(f"pct_periods_{c}_ytd") for c in RATE_CLASSES],
+        *[rounded_percent(f"pw_{c}", "pw_n").alias(f"pct_periods_{c}_prior_5_school_days") for c in RATE_CLASSES])
+
+
+def _with_day_rates(base: DataFrame, stored: DataFrame, rc: RunCalendar, end: dt.date) -> DataFrame:
+    """Base rows with the day rates of their student, which build on ``stored`` rows and on base rows of earlier dates."""
+    row = F.struct(*[c for c in base.columns if c not in ("student_id", "school_date")]).alias("row")
+    rows = base.select(*_DAY_COLUMNS, row)
+    stored = stored.where(F.col("student_id").isNotNull()).select(
+        *_DAY_COLUMNS, F.lit(None).cast(rows.schema["row"].dataType).alias("row"))
+    rows = _of_student(with_window_end(rows.unionByName(stored), rc.mark(window_ends(rc.calendar)),
+                                       rc.mark(site_window_bounds(rc.calendar))))
+
+    first = F.when(F.col("row").isNull(), _COUNT).otherwise(_READ)
+    last = F.when(F.col("student_id").isNull(), _READ).when(F.col("window_end") <= F.lit(end), _LEAVE).otherwise(_COUNT)
+    step, classes = F.col("step"), attendance_classes()
+    events = rows.select("*", F.explode(F.sequence(first, last)).alias("step")).select(
+        *_STUDENT, "school_date", F.when(step == _READ, F.col("row")).alias("row"), F.lit(1).alias("n"),
+        *[F.when(classes[c], 1).otherwise(0).alias(c) for c in DAY_CLASSES],
+        F.when(step == _READ, 0).when(step == _COUNT, 1).otherwise(-1).alias("change"),
+        F.when(step == _READ, academic_year("school_date")).otherwise(F.col("academic_year")).alias("sum_year"),
+        F.when(step == _LEAVE, F.col("window_end")).otherwise(F.col("school_date")).alias("event_date"),
+        (step == _COUNT).alias("later"))
+    totals = _running_totals(events, _DAY_YTD + _DAY_WIN).where(F.col("change") == 0).select(
+        *_STUDENT, "school_date", "row.*", "n", *DAY_CLASSES, *_DAY_YTD, *_DAY_WIN)
+    # The date's own rows count in the rates of their state.
+    own = Window.partitionBy(*_STUDENT, "school_date", "state")
+    totals = totals.select(*base.columns, "_spread", *[
+        (F.col(m) + F.sum(m.split("_", 1)[1]).over(own)).alias(m) for m in _DAY_YTD + _DAY_WIN])
+
+    def rate(prefix: str, cls: str) -> Column:
+        return F.when(F.col("student_id").isNotNull(), rounded_percent(f"{prefix}_{cls}", f"{prefix}_n"))
+
+    return totals.select(
+        *base.columns, "_spread",
+        rate("dy", "present").alias("pct_days_present_ytd"),
+        rate("dy", "present_tardy").alias("pct_days_tardy_ytd"),
+        rate("dw", "present").alias("pct_days_present_prior_5_school_days"),
+        rate("dw", "present_tardy").alias("pct_days_tardy_prior_5_school_days"))
 
 
 def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
                          start: dt.date, end: dt.date,
                          states: tuple[str, ...] = FED_STATES,
-                         spark: SparkSession | None = None,
-                         made: list[str] | None = None,
                          periods: DataFrame | None = None) -> DataFrame:
     """The 34-column snapshot of every run date in ``run_dates`` (column ``run_date``).
 
@@ -212,63 +245,16 @@ def attendance_for_dates(inputs: AttendanceInputs, run_dates: DataFrame,
     dates = RunDates.table(run_dates, start, end)
     rc = RunCalendar(inputs.calendar, dates)
     base = daily_base(inputs, dates, as_of=None, states=states, run_calendar=rc)
-    if spark is not None:
-        # Base rows feed four branches below; computing them once and reading
-        # them back keeps the joins that build them from running four times.
-        base = materialise(spark, base, "backfill-base", made)
 
     run_set = dates.frame
     stored = inputs.history.where((F.col("school_date") <= F.lit(end)) & _of_run_years(start, end))
     kept = stored.join(run_set, stored["school_date"] == run_set["run_date"], "left_anti")
-    day_cols = ["student_id", "site_id", "school_date", "academic_year", "is_present", "is_tardy"]
-    day_rows = (kept.select(*day_cols).unionByName(base.select(*day_cols))
-                .where(F.col("student_id").isNotNull()))
-    day_parts = (day_rows.groupBy("student_id", "site_id", "school_date", "academic_year")
-                 .agg(*_counts(DAY_CLASSES)))
-
-    ends = rc.mark(window_ends(inputs.calendar))
-    bounds = rc.mark(site_window_bounds(inputs.calendar))
-    day_parts = with_window_end(day_parts, ends, bounds)
-    # Each partial table feeds several branches (rows entering and leaving
-    # the window, the run date's own counts); writing them once keeps the
-    # scans and aggregations behind them from running again.
-    if spark is not None:
-        day_parts = materialise(spark, day_parts, "backfill-day-parts", made)
+    with_days = _with_day_rates(base, kept, rc, end)
     if periods is None:
-        period_parts = period_partials(inputs.periods, inputs.calendar, start, end, rc)
-        if spark is not None:
-            period_parts = materialise(spark, period_parts, "backfill-period-parts", made)
-        periods = period_metrics(period_parts, start, end)
-
-    day_vals = {"n": F.col("n"), **{c: F.col(c) for c in DAY_CLASSES}}
-    # Days and periods are summed apart, so neither sorts the other's rows.
-    day_totals = _running_totals(
-        base.where(F.col("student_id").isNotNull()).select("student_id", "school_date").distinct(), _DAY_YTD + _DAY_WIN,
-        _event(day_parts, F.col("school_date"), _DAY, _DAY_YTD + _DAY_WIN,
-               {**{f"dy_{k}": v for k, v in day_vals.items()},
-                **{f"dw_{k}": v for k, v in day_vals.items()}}),
-        _event(day_parts.where(F.col("window_end").isNotNull()), F.col("window_end"), _LEAVE, _DAY_YTD + _DAY_WIN,
-               {f"dw_{k}": -v for k, v in day_vals.items()}))
-
-    own = (base.where(F.col("student_id").isNotNull())
-           .groupBy("state", "student_id", "school_date").agg(*_counts(DAY_CLASSES)))
-    day = own.join(day_totals, ["student_id", "school_date"], "left")
-
-    def day_rate(prefix: str, cls: str) -> Column:
-        k = F.col(cls) + F.coalesce(F.col(f"{prefix}_{cls}"), F.lit(0))
-        n = F.col("n") + F.coalesce(F.col(f"{prefix}_n"), F.lit(0))
-        return rounded_percent(k, n)
-
-    day = day.select(
-        "state", "student_id", "school_date",
-        day_rate("dy", "present").alias("pct_days_present_ytd"),
-        day_rate("dy", "present_tardy").alias("pct_days_tardy_ytd"),
-        day_rate("dw", "present").alias("pct_days_present_prior_5_school_days"),
-        day_rate("dw", "present_tardy").alias("pct_days_tardy_prior_5_school_days"))
-
-    with_days = left_join_nonnull(base, day, ["state", "student_id", "school_date"])
-    full = left_join_nonnull(with_days, periods, ["student_id", "school_date"])
-    return full.select(*schemas.HISTORY_COLUMNS)
+        periods = period_metrics(period_partials(inputs.periods, inputs.calendar, start, end, rc), start, end)
+    else:
+        periods = periods.where(F.col("school_date").between(F.lit(start), F.lit(end))).repartition(*_STUDENT)
+    return with_days.join(periods, [*_STUDENT, "school_date"], "left").select(*schemas.HISTORY_COLUMNS)
 
 
 def run_dates_between(spark: SparkSession, terms: DataFrame, start: dt.date, end: dt.date,
@@ -313,20 +299,17 @@ def _record(spark: SparkSession, table: str, start: dt.date, end: dt.date,
 def _replace_dates(spark: SparkSession, inputs: AttendanceInputs, table: str, dates: list[dt.date],
                    states: tuple[str, ...] = FED_STATES, periods: DataFrame | None = None,
                    as_of: dt.date | None = None) -> None:
-    """Replace the rows of ascending run dates, all at once; intermediate tables go even after a failure.
+    """Replace the rows of ascending run dates, all at once.
 
     Rows are stamped with ``as_of``, or with their own date.
     """
     stored = hist.read_history_base(spark, table)
-    made: list[str] = []
-    try:
-        rows = attendance_for_dates(inputs.with_history(stored), date_table(spark, dates), dates[0], dates[-1],
-                                    states, spark, made, periods)
-        if as_of is not None:
-            rows = rows.withColumn("as_of", F.lit(as_of))
+    rows = attendance_for_dates(inputs.with_history(stored), date_table(spark, dates), dates[0], dates[-1], states, periods)
+    if as_of is not None:
+        rows = rows.withColumn("as_of", F.lit(as_of))
+    # All is dealt out by student already, which is enough to join by student and date.
+    with setting(spark, ALL_JOIN_KEYS, "false"), setting(spark, SHUFFLE_CLEANUP, "true"):
         hist.replace_days(spark, rows, table, dates)
-    finally:
-        remove_made(spark, made)
 
 
 def load_ready_dates(spark: SparkSession, inputs: AttendanceInputs, table: str, start: dt.date, end: dt.date,

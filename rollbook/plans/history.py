@@ -55,12 +55,12 @@ def with_null_metrics(base_rows: DataFrame) -> DataFrame:
 
 
 def _write_partitions(rows: DataFrame, path: str, mode: str) -> None:
-    # Range partitioning on (date, site, student) gives tasks of even size: a
-    # large date is split over several tasks and small dates share one, so
-    # files stay few and none is oversized. Rows are written sorted by site
-    # and student within each date.
+    # Rebalancing by date gives tasks of even size: a large date is split over
+    # several tasks and small dates share one, so files stay few and none is
+    # oversized. Unlike range partitioning it doesn't read the rows once more to
+    # sample them. Rows are written sorted by site and student within each date.
     (rows.select(*schemas.HISTORY_COLUMNS)
-     .repartitionByRange(PARTITION_COLUMN, "site_id", "student_id")
+     .hint("rebalance", F.col(PARTITION_COLUMN))
      .sortWithinPartitions(PARTITION_COLUMN, "site_id", "student_id")
      .write.mode(mode)
      .option("partitionOverwriteMode", "dynamic")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,22 @@ RECOMMENDED_CONF = {
 
 #: Spark's setting that removes a query's shuffle files when it has ended.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Spark's setting that shuffles both sides of a join again unless they are dealt out by all of its keys.
+ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str):
+    """Let a Spark setting have a value for a while."""
+    kept = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if kept is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, kept)
 
 
 def get_or_create_session(master: str | None = None, app_name: str = "rollbook",
@@ -77,15 +94,8 @@ def materialise(spark: SparkSession, df: DataFrame, label: str,
     it with ``remove_made`` once everything reading it has run.
     """
     path = work_area(spark, label)
-    kept = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(spark, SHUFFLE_CLEANUP, "true"):
         df.write.parquet(path)
-    finally:
-        if kept is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP, kept)
     if made is not None:
         made.append(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -3,10 +3,12 @@
 import datetime as dt
 
 from rollbook import work_area
+from rollbook.operators.dates import date_table
 from rollbook.plans import backfill as plan
 from rollbook.plans import history as hist
 from rollbook.plans.backfill import backfill, completed_dates
 from rollbook.plans.run import daily_attendance_run
+from rollbook.session import ALL_JOIN_KEYS, setting
 from rollbook.sources.tables import load_inputs
 
 from tests.compare import normalise
@@ -73,3 +75,12 @@ def test_class_periods_are_summed_once_for_all_chunks(spark, data_dir, monkeypat
     written = backfill(spark, inputs, _seeded(spark, inputs, "bf-chunks"), START, END, dates_per_write=4, view_name=None)
     assert len(written) == 7
     assert sorted(summed) == ["dy_n", "dy_n", "py_n"]
+
+
+def test_sums_and_joins_by_student_share_their_shuffles(spark, data_dir):
+    inputs = load_inputs(spark, str(data_dir / "odd"))
+    with setting(spark, ALL_JOIN_KEYS, "false"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        rows = plan.attendance_for_dates(inputs, date_table(spark, [START, END]), START, END)
+        text = rows._jdf.queryExecution().executedPlan().toString()
+    # First periods and the roster (3), period counts (1), and all days and periods of a student (2).
+    assert text.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning(student_id") <= 6
