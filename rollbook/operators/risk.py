@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.calendar import school_days
 from rollbook.operators.joins import checked_broadcast
+from rollbook.session import work_area
 
 FEATURES = ["present_today", "tardy_today", "present_last5", "tardy_last5", "present_ytd",
             "absent_periods_today"]
@@ -83,6 +84,11 @@ def train(rows: DataFrame, split: dt.date, evaluate: bool = False) -> RiskModel:
     """Fit on feature rows dated before ``split``; with ``evaluate``, report the AUC on those from ``split`` on."""
     rows = rows.where(F.col("label").isNotNull())
     fitted = _pipeline().fit(rows.where(F.col("school_date") < F.lit(split)))
+    # A fresh fit keeps its training summary and with it the session, which can't be sent to tasks once
+    # the session has observed a query. The stored model has neither.
+    path = work_area(rows.sparkSession, "risk-model")
+    fitted.write().save(path)
+    fitted = PipelineModel.load(path)
     auc = None
     if evaluate:
         scored = fitted.transform(rows.where(F.col("school_date") >= F.lit(split)))
