@@ -54,7 +54,7 @@ def lenient_date(text: Column | str, formats: tuple[str, ...] = FEED_DATE_FORMAT
         if "H" in fmt:
             parsed = F.to_date(F.try_to_timestamp(t, F.lit(fmt)))
         else:
-            # Text of this shape casts to the same date, several times faster than a formatter reads it.
+            # Text of this shape casts to the same date, with less work than a formatter takes.
             parsed = t.try_cast("date") if fmt == "yyyy-MM-dd" else F.try_to_date(t, fmt)
         if shape is not None:
             parsed = F.when(t.rlike(shape), parsed)
